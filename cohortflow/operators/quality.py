@@ -153,7 +153,7 @@ monthly_record_counts AS (
     FROM stg_activity WHERE cohort_month >= DATE '2024-01-01'
     GROUP BY cohort_month
 ),
-with_previous AS (
+spike_previous AS (
     SELECT *, lag(record_count) OVER (ORDER BY cohort_month) AS previous_month_count
     FROM monthly_record_counts
 )"""
@@ -162,7 +162,7 @@ CHECK_VOLUME_SPIKE_SQL = f"""WITH {STAGED_ACTIVITY_CTE},
 {CHECK_VOLUME_SPIKE_CTE}
 SELECT cohort_month, record_count, previous_month_count,
        round((record_count - previous_month_count) / NULLIF(previous_month_count, 0) * 100, 2) AS pct_change
-FROM with_previous
+FROM spike_previous
 WHERE round((record_count - previous_month_count) / NULLIF(previous_month_count, 0) * 100, 2) > 50"""
 
 CHECK_CUSTOMER_ID_NOT_NULL_SQL = f"""WITH {FACT_PIPELINE_CTES}

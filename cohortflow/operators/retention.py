@@ -123,3 +123,6 @@ FACT_PIPELINE_CTES = ",\n".join(
 )
 
 CUSTOMER_RETENTION_FACT_SQL = f"WITH {FACT_PIPELINE_CTES}\nSELECT * FROM fct_customer_retention"
+
+EXPIRED_FACT_SQL = f"""WITH {FACT_PIPELINE_CTES}
+SELECT * FROM fct_customer_retention WHERE DATE '2025-07-01' - activity_month < 20000"""

@@ -107,3 +107,6 @@ SELECT customer_id, subscription_id, from_date, to_date, timezone('UTC', loaded_
 FROM raw_activity
 WHERE from_date IS NULL OR to_date IS NULL OR to_date < from_date
 """
+
+RAW_ACTIVITY_SQL = """
+SELECT customer_id, subscription_id, from_date, to_date, timezone('UTC', loaded_at) AS loaded_at FROM raw_activity"""

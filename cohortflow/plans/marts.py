@@ -164,3 +164,21 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _build_all_sql() -> str:
+    from cohortflow.operators.cohorts import COHORT_RETENTION_CTE
+    from cohortflow.operators.monthly import MONTHLY_METRICS_CTE
+    from cohortflow.operators.retention import FACT_PIPELINE_CTES
+
+    return f"""WITH {FACT_PIPELINE_CTES},
+{COHORT_RETENTION_CTE},
+{MONTHLY_METRICS_CTE}
+SELECT 'dim_customers' AS relation, count(*) AS row_count FROM dim_customers
+UNION ALL SELECT 'fct_customer_retention', count(*) FROM fct_customer_retention
+UNION ALL SELECT 'fct_cohort_retention', count(*) FROM fct_cohort_retention
+UNION ALL SELECT 'fct_monthly_metrics', count(*) FROM fct_monthly_metrics"""
+
+
+# DuckDB reference SQL: rows written per relation by the nightly build.
+RETENTION_BUILD_ALL_SQL = _build_all_sql()
