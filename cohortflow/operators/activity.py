@@ -72,3 +72,9 @@ CUSTOMER_ACTIVITY_MONTHLY_SQL = (
 CUSTOMER_ACTIVITY_FIRST_SQL = (
     f"WITH {STAGED_ACTIVITY_CTE},\n{ACTIVITY_FIRST_CTE}\nSELECT * FROM int_customer_activity_first"
 )
+
+MONTHLY_ACTIVE_COUNTS_SQL = f"""WITH {STAGED_ACTIVITY_CTE},
+{ACTIVITY_MONTHLY_CTE}
+SELECT activity_month, count(customer_id) AS active_customers
+FROM int_customer_activity_monthly WHERE customer_id IS NOT NULL
+GROUP BY activity_month"""

@@ -110,3 +110,12 @@ WHERE from_date IS NULL OR to_date IS NULL OR to_date < from_date
 
 RAW_ACTIVITY_SQL = """
 SELECT customer_id, subscription_id, from_date, to_date, timezone('UTC', loaded_at) AS loaded_at FROM raw_activity"""
+
+STAGE_ACTIVITY_WITH_LOAD_SQL = """
+SELECT customer_id, subscription_id, from_date, to_date,
+       CAST(to_date - from_date AS BIGINT) AS subscription_days,
+       CAST(date_trunc('month', from_date) AS DATE) AS cohort_month,
+       CAST(date_trunc('year', from_date) AS DATE) AS cohort_year,
+       timezone('UTC', loaded_at) AS loaded_at
+FROM raw_activity
+WHERE from_date IS NOT NULL AND to_date IS NOT NULL AND to_date >= from_date"""
