@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import profiling, staging
 from cohortflow.sources import new_run_dir, read_source
 from cohortflow.sources.catalog import table_catalog as catalog_of
-from cohortflow.sources.seeds import seed_values
+from cohortflow.sources.seeds import TAXONOMY_DISPLAY_ORDER, seed_values
 from cohortflow.sources.sinks import publish_table, write_table
 from cohortflow.sources.tables import table_path
 
@@ -80,7 +80,7 @@ def group_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _taxonomy(spark: SparkSession, data_dir: str) -> list[str]:
-    return seed_values(read_source(spark, data_dir, "taxonomy_business_category"), "business_group")
+    return seed_values(read_source(spark, data_dir, "taxonomy_business_category"), "business_group", TAXONOMY_DISPLAY_ORDER)
 
 
 def monthly_group_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

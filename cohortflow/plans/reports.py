@@ -8,7 +8,7 @@ from cohortflow.functions import months_since
 from cohortflow.operators import dimension, lifecycle, monthly, reports, staging
 from cohortflow.plans.marts import build_fact, stage_all
 from cohortflow.sources import read_source
-from cohortflow.sources.seeds import seed_values
+from cohortflow.sources.seeds import COUNTRY_DISPLAY_ORDER, seed_values
 
 RESTATEMENT_CUTOFF = "2025-01-01T00:00:00Z"
 
@@ -30,7 +30,7 @@ def retention_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention rate by month and accepted country."""
     trend = reports.retention_trend(_metrics(spark, data_dir), by=("customer_country",))
-    countries = seed_values(read_source(spark, data_dir, "customer_country"), "customer_country")
+    countries = seed_values(read_source(spark, data_dir, "customer_country"), "customer_country", COUNTRY_DISPLAY_ORDER)
     return reports.retention_heatmap(trend, countries)
 
 

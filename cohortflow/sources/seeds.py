@@ -15,7 +15,27 @@ def load_seed(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def seed_values(seed: DataFrame, column: str) -> list[str]:
-    """The entries of a lookup list in stored order (a handful of values)."""
-    ordered = seed.select(column, F.monotonically_increasing_id().alias("__pos")).orderBy("__pos")
-    return [r[0] for r in ordered.collect()]
+# Display order of the accepted business groups in reports.
+TAXONOMY_DISPLAY_ORDER = (
+    "Skin Care Group",
+    "Allergy Group",
+    "Nutrition Group",
+    "Vision Group",
+    "Dental Group",
+    "Fertility Group",
+    "General Group",
+)
+
+# Display order of the accepted countries in reports.
+COUNTRY_DISPLAY_ORDER = ("Portugal", "Ireland", "México")
+
+
+def seed_values(seed: DataFrame, column: str, display_order: tuple[str, ...] = ()) -> list[str]:
+    """Distinct non-NULL entries of a lookup list (a handful of values) in display order.
+
+    Entries named in ``display_order`` come first in that order, any others
+    follow alphabetically; the stored row order plays no part.
+    """
+    values = {r[0] for r in seed.select(column).where(F.col(column).isNotNull()).distinct().collect()}
+    rank = {v: i for i, v in enumerate(display_order)}
+    return sorted(values, key=lambda v: (rank.get(v, len(rank)), v))
