@@ -16,7 +16,7 @@ from cohortflow.schemas import (
     SEGMENT,
 )
 from cohortflow.sources import new_run_dir, read_source
-from cohortflow.sources.sinks import publish_table, publish_view, write_clustered
+from cohortflow.sources.sinks import publish_table, publish_view, shuffle_partitions, write_clustered
 
 
 @dataclass
@@ -97,14 +97,24 @@ def store_fact(spark: SparkSession, fact: DataFrame, run: str):
 def store_cohort_retention(spark: SparkSession, mart: DataFrame, run: str):
     """Write the cohort mart partitioned by cohort month, clustered by segment."""
     return write_clustered(
-        mart, f"{run}/fct_cohort_retention", "cohort_month", SEGMENT, schema=FCT_COHORT_RETENTION
+        mart,
+        f"{run}/fct_cohort_retention",
+        "cohort_month",
+        SEGMENT,
+        schema=FCT_COHORT_RETENTION,
+        writers=shuffle_partitions(spark),
     )
 
 
 def store_monthly_metrics(spark: SparkSession, mart: DataFrame, run: str):
     """Write the monthly mart partitioned by activity month, clustered by segment."""
     return write_clustered(
-        mart, f"{run}/fct_monthly_metrics", "activity_month", SEGMENT, schema=FCT_MONTHLY_METRICS
+        mart,
+        f"{run}/fct_monthly_metrics",
+        "activity_month",
+        SEGMENT,
+        schema=FCT_MONTHLY_METRICS,
+        writers=shuffle_partitions(spark),
     )
 
 

@@ -27,7 +27,7 @@ from cohortflow.schemas import (
 )
 from cohortflow.sources import StoredTable, new_run_dir, read_source
 from cohortflow.sources.delimited import scan_csv
-from cohortflow.sources.sinks import publish_table, write_table
+from cohortflow.sources.sinks import publish_table, shuffle_partitions, write_table
 
 EXPIRY_DAYS = 20000
 EXPIRY_AS_OF = "2025-07-01"
@@ -127,6 +127,7 @@ def publish_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Sto
             sort_by=cluster,
             column_comments=COLUMN_DOCS[name],
             table_comment=TABLE_DOCS[name],
+            writers=shuffle_partitions(spark),
         )
     return out
 

@@ -1,9 +1,17 @@
 """Writing marts and check failures, publishing views and catalogued tables.
 
-Marts are rebuilt in full on every run. Rows are rebalanced by the partition
-column before writing, so each month lands in few files and adaptive execution
-can split an oversized month or merge small ones; within files rows are sorted
-by the clustering columns so Parquet min/max statistics skip row groups.
+Marts are rebuilt in full on every run. Two layouts:
+
+* large tables (the customer fact) are rebalanced on the partition column, so
+  adaptive execution sizes the files: an oversized month is split over several
+  tasks and small months are merged into one;
+* small tables with many months (the cohort and monthly marts) are hashed on
+  the partition column into ``writers`` tasks, one file per month, so that
+  thousands of tiny month folders are created in parallel instead of by the
+  single task adaptive execution would merge them into.
+
+Within files rows are sorted by the clustering columns, so Parquet min/max
+statistics let readers skip row groups.
 """
 
 from __future__ import annotations
@@ -35,9 +43,22 @@ def write_partitioned(
     *,
     name: str | None = None,
     schema: T.StructType | None = None,
+    writers: int | None = None,
 ) -> StoredTable:
     """Replace the table at ``target`` with ``df`` partitioned by ``month_col``."""
-    return write_clustered(df, target, month_col, (), name=name, schema=schema)
+    return write_clustered(df, target, month_col, (), name=name, schema=schema, writers=writers)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, the cluster's sizing of parallel work."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(value) if value and value.isdigit() else spark.sparkContext.defaultParallelism
+
+
+def layout(df: DataFrame, month_col: str, cluster_by: Sequence[str], writers: int | None) -> DataFrame:
+    """Rows arranged for a month-partitioned write (see the module notes)."""
+    spread = df.hint("rebalance", month_col) if writers is None else df.repartition(writers, month_col)
+    return spread.sortWithinPartitions(month_col, *cluster_by)
 
 
 def write_clustered(
@@ -48,16 +69,15 @@ def write_clustered(
     *,
     name: str | None = None,
     schema: T.StructType | None = None,
+    writers: int | None = None,
 ) -> StoredTable:
-    """Replace the table at ``target``: partitioned by month, sorted by ``cluster_by`` in files."""
+    """Replace the table at ``target``: partitioned by month, sorted by ``cluster_by`` in files.
+
+    ``writers`` None rebalances by size (large tables); a number hashes months
+    over that many tasks (small tables with many months).
+    """
     df = _conform(df, schema)
-    (
-        df.hint("rebalance", month_col)
-        .sortWithinPartitions(month_col, *cluster_by)
-        .write.mode("overwrite")
-        .partitionBy(month_col)
-        .parquet(target)
-    )
+    layout(df, month_col, cluster_by, writers).write.mode("overwrite").partitionBy(month_col).parquet(target)
     return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, (month_col,))
 
 
@@ -93,6 +113,7 @@ def publish_table(
     sort_by: Sequence[str] = (),
     column_comments: Mapping[str, str] | None = None,
     table_comment: str | None = None,
+    writers: int | None = None,
 ) -> StoredTable:
     """Write ``df`` as catalogued table ``name`` at ``path``, with descriptions.
 
@@ -102,7 +123,9 @@ def publish_table(
     df = _conform(df, schema)
     for col, text in (column_comments or {}).items():
         df = df.withMetadata(col, {"comment": text})
-    if partition_by:
+    if len(partition_by) == 1:
+        df = layout(df, partition_by[0], sort_by, writers)
+    elif partition_by:
         df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("overwrite").option("path", path)
