@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators import dimension, monthly, quality, retention
-from cohortflow.plans.marts import Staged, stage_all, store_fact
+from cohortflow.plans.concurrency import run_together
+from cohortflow.plans.marts import Staged, stage_all
 from cohortflow.sources import new_run_dir, read_source
-from cohortflow.sources.sinks import store_failures
+from cohortflow.sources.sinks import store_failures, write_table
 
 ACTIVITY_NOT_NULL_COLUMNS = ("subscription_id", "from_date", "to_date")
 
@@ -31,12 +32,10 @@ def check_customer_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         ("dim_customers", dim),
         ("fct_customer_retention", fact),
     ]
-    return _union(
-        [
-            _count_rows(store_failures(quality.check_not_null(df, "customer_id"), run, f"not_null_{n}").read(spark), n)
-            for n, df in relations
-        ]
+    stored = run_together(
+        [(lambda n=n, df=df: store_failures(quality.check_not_null(df, "customer_id"), run, f"not_null_{n}")) for n, df in relations]
     )
+    return _union([_count_rows(t.read(spark), n) for (n, _), t in zip(relations, stored)])
 
 
 def _count_rows(df: DataFrame, label: str, label_col: str = "relation", count_col: str = "failures") -> DataFrame:
@@ -117,15 +116,17 @@ class CheckSpec:
 def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all sixteen checks, store each one's failing rows, return one summary row each.
 
-    The fact and the monthly mart are built once and stored; the checks on
-    them read the stored tables. The summary is returned even when checks fail.
+    The fact and the monthly mart are built once and stored unpartitioned as
+    check inputs (the checks need no month layout); the checks on them read the
+    stored tables. Failure tables are written concurrently. The summary is
+    returned even when checks fail.
     """
     run = new_run_dir(spark, "data_tests_run")
     failures_root = f"{run}/failures"
     st = stage_all(spark, data_dir)
     dim = dimension.dim_customers(st.customers, st.acq_orders)
-    fact = store_fact(spark, retention.customer_retention_fact(st.activity, dim), run).read(spark)
-    metrics = monthly.monthly_metrics(fact)
+    fact = write_table(retention.customer_retention_fact(st.activity, dim), f"{run}/fct_customer_retention").read(spark)
+    metrics = write_table(monthly.monthly_metrics(fact), f"{run}/fct_monthly_metrics").read(spark)
     countries = read_source(spark, data_dir, "customer_country")
     taxonomy = read_source(spark, data_dir, "taxonomy_business_category")
 
@@ -163,9 +164,14 @@ def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
         (CheckSpec("volume_spike", "stg_activity", quality.WARN), quality.check_volume_spike(st.activity)),
     ]
 
+    stored_failures = run_together(
+        [
+            (lambda spec=spec, v=violations: store_failures(v, failures_root, f"{spec.check_type}__{spec.target.replace('.', '__')}"))
+            for spec, violations in checks
+        ]
+    )
     summaries = []
-    for spec, violations in checks:
-        stored = store_failures(violations, failures_root, f"{spec.check_type}__{spec.target.replace('.', '__')}")
+    for (spec, _), stored in zip(checks, stored_failures):
         summaries.append(
             stored.read(spark)
             .agg(F.count(F.lit(1)).alias("failures"))

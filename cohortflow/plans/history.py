@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.operators import history
+from cohortflow.plans.concurrency import run_together
 from cohortflow.schemas import SCD_ACQ_ORDERS
 from cohortflow.sources import new_run_dir, read_source
 
@@ -63,16 +64,24 @@ class SnapshotStore:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, spark: SparkSession, t: datetime, new_history: DataFrame, skipped: DataFrame) -> None:
-        """Store a new history version and skipped list, then log the extract as applied."""
+    def commit(self, spark: SparkSession, t: datetime, new_history: DataFrame, skipped: DataFrame) -> str:
+        """Store a new history version and skipped list, then log the extract as applied.
+
+        Returns the folder of the new history version.
+        """
         tag = uuid.uuid4().hex[:12]
         hist_path = f"{self.root}/history-{tag}"
         skip_path = f"{self.root}/skipped-{tag}"
-        new_history.select(*SCD_ACQ_ORDERS.fieldNames()).write.mode("errorifexists").parquet(hist_path)
-        skipped.write.mode("errorifexists").parquet(skip_path)
+        run_together(
+            [
+                lambda: new_history.select(*SCD_ACQ_ORDERS.fieldNames()).write.mode("errorifexists").parquet(hist_path),
+                lambda: skipped.write.mode("errorifexists").parquet(skip_path),
+            ]
+        )
         spark.createDataFrame([(t, hist_path, skip_path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
+        return hist_path
 
 
 def extract_times(extracts: DataFrame) -> list[datetime]:
@@ -89,8 +98,8 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
         if last is not None and t <= last:
             continue
         batch = extracts.where(F.col(history.TIME) == F.lit(t))
-        store.commit(spark, t, history.apply_batches(current, batch), history.conflicting_customers(batch))
-        current = store.latest(spark)
+        written = store.commit(spark, t, history.apply_batches(current, batch), history.conflicting_customers(batch))
+        current = spark.read.schema(SCD_ACQ_ORDERS).parquet(written)
         last = t
     return current
 

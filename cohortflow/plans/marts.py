@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators import activity, cohorts, dimension, monthly, retention, staging
+from cohortflow.plans.concurrency import run_together
 from cohortflow.schemas import (
     DIM_CUSTOMERS,
     FCT_COHORT_RETENTION,
@@ -159,8 +160,12 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_df = dim.read(spark)
     fact = store_fact(spark, retention.customer_retention_fact(st.activity, dim_df), run)
     fact_df = fact.read(spark)
-    cohort = store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run)
-    month = store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run)
+    cohort, month = run_together(
+        [
+            lambda: store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run),
+            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run),
+        ]
+    )
     counts = [
         t.read(spark).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("relation"), "row_count")
         for n, t in [

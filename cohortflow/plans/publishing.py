@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
-from cohortflow.operators import cohorts, monthly, retention
+from cohortflow.operators import cohorts, dimension, monthly, retention
+from cohortflow.plans.concurrency import run_together
 from cohortflow.plans.marts import (
     build_fact,
     stage_all,
@@ -17,7 +18,6 @@ from cohortflow.plans.marts import (
     store_fact,
     store_monthly_metrics,
 )
-from cohortflow.operators import dimension
 from cohortflow.schemas import (
     FCT_COHORT_RETENTION,
     FCT_CUSTOMER_RETENTION,
@@ -67,11 +67,13 @@ def build_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Store
     """Store the fact, then both marts from the stored fact."""
     fact = store_fact(spark, build_fact(spark, data_dir), run)
     fact_df = fact.read(spark)
-    return {
-        "fct_customer_retention": fact,
-        "fct_cohort_retention": store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run),
-        "fct_monthly_metrics": store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run),
-    }
+    cohort, month = run_together(
+        [
+            lambda: store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run),
+            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run),
+        ]
+    )
+    return {"fct_customer_retention": fact, "fct_cohort_retention": cohort, "fct_monthly_metrics": month}
 
 
 def expire_mart_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +186,13 @@ def apply_activity_increment(
     kept = current.join(affected, current["customer_id"].eqNullSafe(affected["__affected_id"]), "left_anti")
     merged = store_fact(spark, kept.unionByName(recomputed.select(*current.columns)), run)
     merged_df = merged.read(spark)
-    return {
-        "fct_customer_retention": merged,
-        "fct_cohort_retention": store_cohort_retention(spark, cohorts.cohort_retention(merged_df), run),
-        "fct_monthly_metrics": store_monthly_metrics(spark, monthly.monthly_metrics(merged_df), run),
-    }
+    cohort, month = run_together(
+        [
+            lambda: store_cohort_retention(spark, cohorts.cohort_retention(merged_df), run),
+            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(merged_df), run),
+        ]
+    )
+    return {"fct_customer_retention": merged, "fct_cohort_retention": cohort, "fct_monthly_metrics": month}
 
 
 def incremental_retention_upsert(spark: SparkSession, data_dir: str, stored_fact: StoredTable) -> DataFrame:
