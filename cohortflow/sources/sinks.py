@@ -78,14 +78,14 @@ def write_clustered(
     """
     df = _conform(df, schema)
     layout(df, month_col, cluster_by, writers).write.mode("overwrite").partitionBy(month_col).parquet(target)
-    return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, (month_col,))
+    return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, (month_col,), True)
 
 
 def write_table(df: DataFrame, target: str, *, name: str | None = None, schema: T.StructType | None = None) -> StoredTable:
     """Replace the unpartitioned table at ``target``."""
     df = _conform(df, schema)
     df.write.mode("overwrite").parquet(target)
-    return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, ())
+    return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, (), True)
 
 
 def store_failures(violations: DataFrame, root: str, check: str) -> StoredTable:
@@ -135,4 +135,4 @@ def publish_table(
     if table_comment:
         escaped = table_comment.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{escaped}')")
-    return StoredTable(name, path, schema or df.schema, tuple(partition_by))
+    return StoredTable(name, path, schema or df.schema, tuple(partition_by), True)

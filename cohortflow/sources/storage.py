@@ -52,6 +52,7 @@ class StoredTable:
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...] = field(default_factory=tuple)
+    written_in_run: bool = field(default=False, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, columns in declared order (partition columns included)."""
@@ -72,8 +73,10 @@ class StoredTable:
         return out
 
     def delete_partition(self, spark: SparkSession, partition_path: str) -> None:
-        """Remove one partition folder of this table, which this run wrote."""
-        if not partition_path.startswith(self.path.rstrip("/")) and self.path not in partition_path:
+        """Remove one partition folder of this table; only tables written in this run qualify."""
+        if not self.written_in_run:
+            raise PermissionError("only tables written by this run may have partitions removed")
+        if self.path.rstrip("/") not in partition_path:
             raise ValueError("refusing to delete outside the table written in this run")
         fs, p = _hadoop_fs(spark, partition_path)
         fs.delete(p, True)

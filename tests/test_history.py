@@ -17,6 +17,7 @@ T1, T2, T3 = datetime(2020, 1, 1), datetime(2020, 2, 1), datetime(2020, 3, 1)
 
 @pytest.fixture(scope="module")
 def extracts(spark):
+    # Extract rows are made up for the test; customer 5 conflicts in the last extract.
     rows = [
         (1, "A", T1), (2, "B", T1), (3, None, T1),
         (1, "A", T2), (2, "C", T2), (3, "A", T2), (4, "B", T2), (4, "B", T2),

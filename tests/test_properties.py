@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from cohortflow.operators import cohorts, dimension, monthly, retention, staging
 from cohortflow.schemas import RAW_ACQ_ORDERS, RAW_ACTIVITY, RAW_CUSTOMERS
 
+# Periods are generated for the test; ids 1 to 3 and NULL, some without an end date.
 BASE = date(2023, 1, 1)
 
 period = st.tuples(

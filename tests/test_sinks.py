@@ -60,6 +60,7 @@ def test_expire_partitions_removes_only_old_months(spark):
 
 def test_delimited_round_trip_keeps_nulls_and_types(spark):
     run = new_run_dir(spark, "test_csv")
+    # Made-up periods, one with missing values.
     rows = [
         (1, 10, date(2024, 1, 31), date(2024, 2, 1), datetime(2024, 2, 2, 3, 4, 5, 123456)),
         (None, 11, None, None, datetime(2025, 1, 1)),

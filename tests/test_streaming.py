@@ -19,6 +19,7 @@ from cohortflow.streaming.staging import (
     start_stage_activity_stream,
 )
 
+# Periods made up for the test: repeats, reversed dates and missing bounds.
 L = datetime(2024, 5, 1)
 ROWS = [
     (1, 10, date(2024, 1, 31), date(2024, 2, 1), L),

@@ -19,6 +19,7 @@ def m(text: str) -> date:
 
 @pytest.fixture(scope="module")
 def inputs(spark):
+    # Customers, groups and periods are made up for the test.
     customers = spark.createDataFrame(
         [(1, "Brazil"), (2, "Brazil"), (3, "Brazil"), (4, "United Kingdom"), (5, "United Kingdom")], RAW_CUSTOMERS
     )
