@@ -99,3 +99,11 @@ def subscription_length_by_group(spark: SparkSession, data_dir: str) -> DataFram
     dim = dimension.dim_customers(st.customers, st.acq_orders)
     return lifecycle.subscription_length_by_group(st.activity, dim)
 
+
+
+STATUS_OBSERVED_UNTIL = "2025-07-01"
+
+
+def customer_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, reactivated and churned customers per month and segment, churn dated when it happens."""
+    return lifecycle.customer_status_flow(build_fact(spark, data_dir), STATUS_OBSERVED_UNTIL)

@@ -89,6 +89,7 @@ CASES = {
         report_jobs.activity_customers_without_profile,
         lifecycle.LIFECYCLE_SQL["activity_customers_without_profile"],
     ),
+    "customer_status_flow": (report_jobs.customer_status_flow, lifecycle.CUSTOMER_STATUS_FLOW_SQL),
     "subscription_length_by_group": (
         report_jobs.subscription_length_by_group,
         lifecycle.LIFECYCLE_SQL["subscription_length_by_group"],

@@ -134,3 +134,29 @@ def test_monthly_mart(inputs):
             w[9:],
         ):
             assert _approx(got, exp)
+
+
+def test_status_flow_dates_churn_when_it_happens(inputs):
+    from cohortflow.operators.lifecycle import customer_status_flow
+
+    got = {
+        (r.activity_month, r.customer_country): (
+            r.active_customers, r.new_customers, r.retained_customers, r.reactivated_customers, r.churned_customers,
+        )
+        for r in customer_status_flow(inputs, "2024-06-01").collect()
+    }
+    want = {
+        (m("2023-12"), "United Kingdom"): (1, 1, 0, 0, 0),
+        (m("2024-01"), "United Kingdom"): (0, 0, 0, 0, 1),
+        (m("2024-03"), "United Kingdom"): (1, 0, 0, 1, 0),
+        (m("2024-04"), "United Kingdom"): (0, 0, 0, 0, 1),
+        (m("2024-01"), "Brazil"): (2, 2, 0, 0, 0),
+        (m("2024-02"), "Brazil"): (3, 1, 2, 0, 0),
+        (m("2024-03"), "Brazil"): (2, 0, 2, 0, 1),
+        (m("2024-04"), "Brazil"): (2, 0, 1, 1, 1),
+        (m("2024-05"), "Brazil"): (0, 0, 0, 0, 2),
+        (m("2024-01"), None): (1, 1, 0, 0, 0),
+        (m("2024-02"), None): (1, 0, 1, 0, 0),
+        (m("2024-03"), None): (0, 0, 0, 0, 1),
+    }
+    assert got == want
