@@ -20,6 +20,22 @@ from cohortflow.functions import default_label, flag_same_day, month_start, safe
 ACQ_GROUP = "taxonomy_business_category_group"
 
 
+def since_month(df: DataFrame, date_col: str, month: str) -> DataFrame:
+    """Rows whose date's month is ``month`` or later; compares the bare column so Parquet can skip."""
+    first = F.trunc(F.lit(month).cast("date"), "month")
+    return df.where(F.col(date_col) >= first)
+
+
+def filter_groups(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` is one of ``values`` (byte-exact)."""
+    return df.where(F.col(column).isin(list(values)))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Sort on ``(column, ascending)`` keys with NULLs last, stated explicitly."""
+    return df.orderBy(*[F.asc_nulls_last(c) if up else F.desc_nulls_last(c) for c, up in keys])
+
+
 def row_count(df: DataFrame, label: str, label_col: str = "table_name") -> DataFrame:
     """One row: ``label`` and the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias(label_col), "row_count")
@@ -144,7 +160,7 @@ def group_activity_by_month(raw: DataFrame, acq: DataFrame, groups: Sequence[str
     counts = _keyed_counts(raw, month_start("from_date"), "first_activity_month")
     joined = _with_groups(counts, acq).withColumn("business_group", default_label(ACQ_GROUP))
     return (
-        joined.where(F.col("business_group").isin(list(groups)))
+        filter_groups(joined, "business_group", groups)
         .groupBy("business_group", "first_activity_month")
         .agg(F.sum("n").cast("long").alias("activity_count"))
         .orderBy(F.asc("business_group"), F.asc_nulls_last("first_activity_month"))
@@ -167,7 +183,7 @@ def group_pivot(raw: DataFrame, acq: DataFrame, key: Column, key_name: str, sinc
     unmatched or NULL group and ``other_groups`` for any other value. Pivot
     values are passed explicitly, so no discovery job runs.
     """
-    kept = raw.where(F.col("from_date") >= F.lit(since).cast("date"))
+    kept = since_month(raw, "from_date", since)
     counts = _keyed_counts(kept, key, key_name)
     joined = _with_groups(counts, acq)
     names = {g: pivot_column_name(g) for g in taxonomy}
@@ -192,7 +208,7 @@ def daily_group_pivot(raw: DataFrame, acq: DataFrame, taxonomy: Sequence[str], s
 
 def same_day_share(raw: DataFrame, acq: DataFrame, since: str = "2024-01-01") -> DataFrame:
     """Per start month: joined periods, same-day periods and their share."""
-    kept = raw.where(F.col("from_date") >= F.lit(since).cast("date"))
+    kept = since_month(raw, "from_date", since)
     counts = _keyed_counts(
         kept, month_start("from_date"), "month", {"same": F.count_if(flag_same_day("from_date", "to_date"))}
     )

@@ -106,7 +106,7 @@ def check_volume_spike(staged: DataFrame, since: str = "2024-01-01", threshold:
     and only rises fire. The window runs over one row per month, a set bounded
     by the calendar, not by the data.
     """
-    counts = monthly_record_counts(staged.where(F.col("cohort_month") >= F.lit(since).cast("date")))
+    counts = monthly_record_counts(staged.where(F.col("cohort_month") >= F.trunc(F.lit(since).cast("date"), "month")))
     w = Window.orderBy("cohort_month")
     with_prev = counts.select(
         "cohort_month", "record_count", F.lag("record_count").over(w).alias("previous_month_count")

@@ -44,3 +44,15 @@ def test_duplicate_rows_keep_all_copies(spark):
     rows = [(1, 10, None, None, None), (1, 10, None, None, None), (2, 10, None, None, None), (3, 11, None, None, None)]
     out = profiling.duplicate_rows(spark.createDataFrame(rows, RAW_ACTIVITY), "subscription_id").collect()
     assert sorted((r.customer_id, r.occurrences) for r in out) == [(1, 3), (1, 3), (2, 3)]
+
+
+def test_since_month_filter_groups_and_sort(spark):
+    from datetime import date
+
+    df = spark.createDataFrame(
+        [(date(2023, 12, 31), "a"), (date(2024, 1, 1), "b"), (None, "a"), (date(2024, 3, 9), None)], "d date, g string"
+    )
+    assert [r.g for r in profiling.since_month(df, "d", "2024-01-15").orderBy("d").collect()] == ["b", None]
+    assert sorted(r.d for r in profiling.filter_groups(df, "g", ["a"]).collect() if r.d) == [date(2023, 12, 31)]
+    ordered = [r.d for r in profiling.sort_rows(df, [("d", False)]).collect()]
+    assert ordered == [date(2024, 3, 9), date(2024, 1, 1), date(2023, 12, 31), None]
