@@ -20,6 +20,7 @@ from cohortflow.operators import history
 from cohortflow.plans.concurrency import run_together
 from cohortflow.schemas import SCD_ACQ_ORDERS
 from cohortflow.sources import new_run_dir, read_source
+from cohortflow.sources.storage import path_exists
 
 LOG_SCHEMA = T.StructType(
     [
@@ -41,12 +42,9 @@ class SnapshotStore:
 
     def applied(self, spark: SparkSession) -> list[tuple[datetime, str]]:
         """Applied extract times with their history folders, oldest first (one row per extract)."""
-        try:
-            rows = spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        if not path_exists(spark, self.log_path):
+            return []
+        rows = spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
         return sorted((r.extracted_at, r.history_path) for r in rows)
 
     def latest(self, spark: SparkSession) -> DataFrame:

@@ -93,15 +93,6 @@ def store_failures(violations: DataFrame, root: str, check: str) -> StoredTable:
     return write_table(violations, f"{root.rstrip('/')}/{check}", name=check)
 
 
-def register_table(spark: SparkSession, stored: StoredTable, table_name: str | None = None) -> str:
-    """Catalogue a stored table under its name (an external table at its path)."""
-    name = table_name or stored.name
-    spark.catalog.createTable(name, path=stored.path, source="parquet", schema=stored.schema)
-    if stored.partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
-
-
 def publish_table(
     spark: SparkSession,
     df: DataFrame,

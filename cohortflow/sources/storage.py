@@ -37,6 +37,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
