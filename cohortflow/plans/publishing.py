@@ -114,12 +114,10 @@ def publish_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Sto
         table_comment=TABLE_DOCS["fct_customer_retention"],
     )
     stored_fact = out["fct_customer_retention"].read(spark)
-    for name, mart in (
-        ("fct_cohort_retention", cohorts.cohort_retention(stored_fact)),
-        ("fct_monthly_metrics", monthly.monthly_metrics(stored_fact)),
-    ):
+
+    def publish(name: str, mart: DataFrame) -> StoredTable:
         schema, month, cluster = MART_LAYOUT[name]
-        out[name] = publish_table(
+        return publish_table(
             spark,
             mart,
             name,
@@ -131,6 +129,15 @@ def publish_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Sto
             table_comment=TABLE_DOCS[name],
             writers=shuffle_partitions(spark),
         )
+
+    cohort, month_mart = run_together(
+        [
+            lambda: publish("fct_cohort_retention", cohorts.cohort_retention(stored_fact)),
+            lambda: publish("fct_monthly_metrics", monthly.monthly_metrics(stored_fact)),
+        ]
+    )
+    out["fct_cohort_retention"] = cohort
+    out["fct_monthly_metrics"] = month_mart
     return out
 
 
