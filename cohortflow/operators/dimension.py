@@ -26,6 +26,39 @@ def dim_customers(customers: DataFrame, acq: DataFrame) -> DataFrame:
     )
 
 
+def segment_copies(customers: DataFrame, acq: DataFrame) -> DataFrame:
+    """The customer dimension as (customer_id, country, group, copies), without its fan-out.
+
+    ``copies`` is the number of ``dim_customers`` rows with those three values.
+    Both sides are counted per (id, value) before the join, so a customer with
+    many repeated rows in either table becomes a few counted rows instead of the
+    product of its copies. NULL ids never match and are left out.
+    """
+    c = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "customer_country")
+        .agg(F.count(F.lit(1)).alias("n_customer"))
+    )
+    a = (
+        acq.where(F.col("customer_id").isNotNull())
+        .groupBy(F.col("customer_id").alias("__acq_id"), "taxonomy_business_category_group")
+        .agg(F.count(F.lit(1)).alias("n_acq"))
+    )
+    joined = c.join(a, c["customer_id"] == a["__acq_id"], "left")
+    return joined.groupBy(
+        "customer_id", "customer_country", default_label(F.col("taxonomy_business_category_group")).alias("business_group")
+    ).agg(F.sum(F.col("n_customer") * F.coalesce(F.col("n_acq"), F.lit(1))).cast("long").alias("copies"))
+
+
+def count_copies(dim: DataFrame) -> DataFrame:
+    """(customer_id, country, group, copies) of a dimension given row by row."""
+    if "copies" in dim.columns:
+        return dim.select("customer_id", "customer_country", "business_group", "copies")
+    return dim.groupBy("customer_id", "customer_country", "business_group").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
 DIM_CUSTOMERS_CTE = """
 dim_customers AS (
     SELECT c.customer_id, c.customer_country,

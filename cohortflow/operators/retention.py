@@ -6,13 +6,18 @@ Plan, for a table where one account may hold a large share of all periods:
    ``(customer_id, activity_month)``, keeping the earliest period start seen in
    each month. The partial aggregation runs map-side, so a busy account sends
    at most one row per month and map task through the shuffle.
-2. Left-join the customer dimension on ``customer_id``; a customer with k
-   dimension rows gets k rows per month, no match gives NULL segment columns.
+2. Left-join the customer dimension on ``customer_id`` as distinct segment
+   rows with a ``copies`` count, so repeated dimension rows (however many)
+   never multiply rows before the shuffle or the window; no match gives NULL
+   segment columns.
 3. One window partitioned by ``customer_id`` (reusing the join's partitioning)
    gives both the previous active month (ordered by month, country, group,
    NULLs first, so tie rows are deterministic) and the customer's first start,
    the minimum of the per-month starts. This replaces a second aggregation of
    the periods and a second join.
+4. Copies are restored map-side at the end: a segment row with k copies
+   becomes k rows, of which only the first can carry the retained or
+   reactivated flag, exactly as k adjacent tie rows would.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from cohortflow.functions import (
     year_start,
 )
 from cohortflow.operators.activity import ACTIVITY_FIRST_CTE, ACTIVITY_MONTHLY_CTE, expand_months
-from cohortflow.operators.dimension import DIM_CUSTOMERS_CTE
+from cohortflow.operators.dimension import DIM_CUSTOMERS_CTE, count_copies
 from cohortflow.operators.staging import STAGED_ACTIVITY_CTE
 from cohortflow.schemas import FCT_CUSTOMER_RETENTION
 
@@ -48,10 +53,11 @@ def customer_months(periods: DataFrame) -> DataFrame:
 def customer_retention_fact(periods: DataFrame, dim: DataFrame) -> DataFrame:
     """Label each active customer-month as new, retained or reactivated.
 
-    ``periods`` are staged (valid) periods; ``dim`` is the customer dimension.
+    ``periods`` are staged (valid) periods; ``dim`` is the customer dimension,
+    either row by row or already counted as ``segment_copies``.
     """
     months = customer_months(periods)
-    segments = dim.select("customer_id", "customer_country", "business_group")
+    segments = count_copies(dim)
     joined = months.join(segments, "customer_id", "left")
 
     ordered = Window.partitionBy("customer_id").orderBy(
@@ -69,7 +75,11 @@ def customer_retention_fact(periods: DataFrame, dim: DataFrame) -> DataFrame:
         "business_group",
         first_start.alias("first_activity_date"),
         F.lag("activity_month").over(ordered).alias("previous_activity_month"),
+        F.coalesce(F.col("copies"), F.lit(1)).alias("copies"),
     )
+    copy_no = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    staged = staged.select("*", copy_no.alias("copy_no"))
+    first_copy = F.col("copy_no") == 1
     return staged.select(
         "customer_id",
         "activity_month",
@@ -81,8 +91,12 @@ def customer_retention_fact(periods: DataFrame, dim: DataFrame) -> DataFrame:
         months_since("activity_month", month_start("first_activity_date")).alias("months_since_cohort"),
         F.lit(1).cast("long").alias("is_active"),
         flag_cohort_month("activity_month", month_start("first_activity_date")).alias("is_cohort_month"),
-        flag_retained("activity_month", "previous_activity_month").alias("is_retained_from_previous_month"),
-        flag_reactivated("activity_month", "previous_activity_month").alias("is_reactivation"),
+        F.when(first_copy, flag_retained("activity_month", "previous_activity_month"))
+        .otherwise(F.lit(0).cast("long"))
+        .alias("is_retained_from_previous_month"),
+        F.when(first_copy, flag_reactivated("activity_month", "previous_activity_month"))
+        .otherwise(F.lit(0).cast("long"))
+        .alias("is_reactivation"),
     )
 
 

@@ -39,8 +39,8 @@ def stage_all(spark: SparkSession, data_dir: str) -> Staged:
 
 def fact_from_staged(st: Staged) -> DataFrame:
     """The customer retention fact over staged inputs, as a lazy plan."""
-    dim = dimension.dim_customers(st.customers, st.acq_orders)
-    return retention.customer_retention_fact(st.activity, dim)
+    segments = dimension.segment_copies(st.customers, st.acq_orders)
+    return retention.customer_retention_fact(st.activity, segments)
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,16 @@ def test_fact_reuses_customer_partitioning_for_window_and_counts(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = [line for line in p.split("\n") if "Exchange hashpartitioning" in line]
-    # months dedup, customers and acquisitions for the dimension join, dimension and
-    # months for the fact join, and the small final count: no exchange for the window
-    # or for the per-customer step of the counts.
-    assert len(exchanges) <= 6, p
-    assert not any("hashpartitioning(activity_month" in e and "customer_id" in e and "customer_country" in e for e in exchanges)
+    exchanges = [line.split("Exchange hashpartitioning(")[1].split("), ")[0] for line in p.split("\n")
+                 if "Exchange hashpartitioning" in line]
+    keys = [tuple(k.split("#")[0].strip() for k in e.split(",")[:-1]) for e in exchanges]
+    # Period rows cross the network once, already reduced to customer-months map-side.
+    assert keys.count(("customer_id", "activity_month")) == 1, p
+    # The window and the per-customer counting step reuse the customer partitioning.
+    assert not any("customer_id" in k and "activity_month" in k and "customer_country" in k for k in keys), p
+    # The dimension side moves counted (id, value) rows, then joins on the id.
+    assert ("customer_id", "customer_country") in keys and ("customer_id", "taxonomy_business_category_group") in keys
+    assert len(keys) == 7, p
 
 
 def test_preview_is_a_top_n_not_a_sort(spark, sf0001):

@@ -90,3 +90,30 @@ def test_duplicated_periods_change_no_mart(spark, periods):
         a = sorted(map(repr, op(once).collect()))
         b = sorted(map(repr, op(twice).collect()))
         assert a == b
+
+
+def test_repeated_dimension_rows_are_counted_not_multiplied(spark):
+    from cohortflow.operators import dimension
+
+    # Made-up rows: customer 1 repeated 40 times in the customer table and 3 times in acquisitions.
+    customers = spark.createDataFrame([(1, "P")] * 40 + [(2, "Q"), (None, "R")], RAW_CUSTOMERS)
+    acq = spark.createDataFrame([(1, "G")] * 2 + [(1, None), (2, "Unknown"), (2, None)], RAW_ACQ_ORDERS)
+    dim = dimension.dim_customers(customers, acq)
+    copies = dimension.segment_copies(customers, acq)
+    counted = sorted((r.customer_id, r.customer_country, r.business_group, r.copies) for r in copies.collect())
+    assert counted == [(1, "P", "G", 80), (1, "P", "Unknown", 40), (2, "Q", "Unknown", 2)]
+    by_rows = sorted(
+        (r.customer_id, r.customer_country, r.business_group, r["count"])
+        for r in dim.where("customer_id IS NOT NULL").groupBy("customer_id", "customer_country", "business_group").count().collect()
+    )
+    assert by_rows == counted
+    periods = spark.createDataFrame(
+        [(1, 1, date(2024, 1, 5), date(2024, 2, 3), None), (2, 2, date(2024, 1, 1), date(2024, 1, 1), None)], RAW_ACTIVITY
+    )
+    fact = retention.customer_retention_fact(staging.stage_activity(periods), copies).collect()
+    feb = [r for r in fact if r.customer_id == 1 and r.activity_month == date(2024, 2, 1)]
+    assert len(feb) == 120
+    assert sum(r.is_retained_from_previous_month for r in feb) == 1
+    assert [r.business_group for r in feb if r.is_retained_from_previous_month] == ["G"]
+    same = retention.customer_retention_fact(staging.stage_activity(periods), dim).collect()
+    assert sorted(map(repr, same)) == sorted(map(repr, fact))
