@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import month_start, months_since, safe_divide
 from cohortflow.operators.activity import customer_activity_monthly
+from cohortflow.operators.dimension import count_copies
 from cohortflow.operators.profiling import exact_median
 
 MATRIX_AGES = tuple(range(13))
@@ -132,13 +133,19 @@ def subscription_length_by_group(staged: DataFrame, dim: DataFrame) -> DataFrame
     """Count, mean, exact median and maximum period length per business group.
 
     Periods are first reduced to a (customer, length) histogram, joined to the
-    dimension (one copy per dimension row), then reduced to a (group, length)
+    dimension counted per (customer, group) and weighted by that count (as if
+    joined to every dimension row), then reduced to a (group, length)
     histogram from which the exact median is read.
     """
     per_customer = staged.groupBy("customer_id", "subscription_days").agg(F.count(F.lit(1)).alias("n"))
-    seg = dim.select(F.col("customer_id").alias("__dim_id"), "business_group")
+    seg = (
+        count_copies(dim)
+        .groupBy(F.col("customer_id").alias("__dim_id"), "business_group")
+        .agg(F.sum("copies").alias("copies"))
+    )
     joined = per_customer.join(seg, per_customer["customer_id"] == seg["__dim_id"], "left")
-    hist = joined.groupBy("business_group", "subscription_days").agg(F.sum("n").alias("n"))
+    weighted = F.col("n") * F.coalesce(F.col("copies"), F.lit(1))
+    hist = joined.groupBy("business_group", "subscription_days").agg(F.sum(weighted).alias("n"))
     med = exact_median(hist, "subscription_days", "n", by=("business_group",))
     stats = hist.groupBy("business_group").agg(
         F.sum("n").cast("long").alias("periods"),

@@ -149,10 +149,23 @@ def _keyed_counts(raw: DataFrame, key: Column, key_name: str, extra: dict[str, C
     return raw.groupBy("customer_id", key.alias(key_name)).agg(*aggs)
 
 
-def _with_groups(counts: DataFrame, acq: DataFrame) -> DataFrame:
-    """Left join of pre-aggregated counts to acquisition rows on equal non-NULL id."""
-    a = acq.select(F.col("customer_id").alias("__acq_id"), ACQ_GROUP)
-    return counts.join(a, counts["customer_id"] == a["__acq_id"], "left").drop("__acq_id")
+def _with_groups(counts: DataFrame, acq: DataFrame, weighted: Sequence[str] = ("n",)) -> DataFrame:
+    """Left join of pre-aggregated counts to acquisition groups on equal non-NULL id.
+
+    Acquisition rows are counted per (id, group) first and the ``weighted``
+    counts multiplied by that number, which equals joining every repeated row
+    without ever producing the repeats.
+    """
+    a = (
+        acq.where(F.col("customer_id").isNotNull())
+        .groupBy(F.col("customer_id").alias("__acq_id"), ACQ_GROUP)
+        .agg(F.count(F.lit(1)).alias("__copies"))
+    )
+    joined = counts.join(a, counts["customer_id"] == a["__acq_id"], "left")
+    copies = F.coalesce(F.col("__copies"), F.lit(1))
+    for c in weighted:
+        joined = joined.withColumn(c, F.col(c) * copies)
+    return joined.drop("__acq_id", "__copies")
 
 
 def group_activity_by_month(raw: DataFrame, acq: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -212,7 +225,7 @@ def same_day_share(raw: DataFrame, acq: DataFrame, since: str = "2024-01-01") ->
     counts = _keyed_counts(
         kept, month_start("from_date"), "month", {"same": F.count_if(flag_same_day("from_date", "to_date"))}
     )
-    joined = _with_groups(counts, acq)
+    joined = _with_groups(counts, acq, ("n", "same"))
     return (
         joined.groupBy("month")
         .agg(F.sum("n").cast("long").alias("total_records"), F.sum("same").cast("long").alias("same_count"))

@@ -96,8 +96,7 @@ def approx_subscription_days_quantiles(spark: SparkSession, data_dir: str) -> Da
 def subscription_length_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of valid period lengths per business group."""
     st = stage_all(spark, data_dir)
-    dim = dimension.dim_customers(st.customers, st.acq_orders)
-    return lifecycle.subscription_length_by_group(st.activity, dim)
+    return lifecycle.subscription_length_by_group(st.activity, dimension.segment_copies(st.customers, st.acq_orders))
 
 
 
