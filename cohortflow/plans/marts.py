@@ -120,20 +120,20 @@ def store_monthly_metrics(spark: SparkSession, mart: DataFrame, run: str):
 
 
 def customer_retention_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store ``fct_customer_retention``; returns the stored rows."""
+    """Every active customer-month labelled new, retained or reactivated, with cohort and segment; stored as ``fct_customer_retention``."""
     run = new_run_dir(spark, "customer_retention_fact")
     return store_fact(spark, build_fact(spark, data_dir), run).read(spark)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store ``fct_cohort_retention``; returns the stored rows."""
+    """Retention curve of each cohort and segment with rates and running totals; stored as ``fct_cohort_retention``."""
     run = new_run_dir(spark, "cohort_retention")
     mart = cohorts.cohort_retention(build_fact(spark, data_dir))
     return store_cohort_retention(spark, mart, run).read(spark)
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store ``fct_monthly_metrics``; returns the stored rows."""
+    """Monthly active, new, retained, reactivated and churned customers with rates per segment; stored as ``fct_monthly_metrics``."""
     run = new_run_dir(spark, "monthly_metrics")
     mart = monthly.monthly_metrics(build_fact(spark, data_dir))
     return store_monthly_metrics(spark, mart, run).read(spark)
