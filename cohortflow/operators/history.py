@@ -44,18 +44,26 @@ def batch_observations(extracts: DataFrame, key: str = KEY, value: str = VALUE,
     )
 
 
+def usable_from(observations: DataFrame) -> DataFrame:
+    """Of ``batch_observations``, customers with exactly one value in their batch."""
+    return observations.where(F.col("n_values") == 1).select(KEY, VALUE, F.col(TIME).alias("t"))
+
+
+def conflicts_from(observations: DataFrame) -> DataFrame:
+    """Of ``batch_observations``, customers skipped because they carry two different groups."""
+    return observations.where(F.col("n_values") > 1).select(
+        F.col(TIME).alias("extracted_at"), KEY, F.col("n_values").alias("distinct_groups")
+    )
+
+
 def usable_observations(extracts: DataFrame) -> DataFrame:
     """Observations of customers with exactly one value in their batch."""
-    return batch_observations(extracts).where(F.col("n_values") == 1).select(KEY, VALUE, F.col(TIME).alias("t"))
+    return usable_from(batch_observations(extracts))
 
 
 def conflicting_customers(extracts: DataFrame) -> DataFrame:
     """Customers skipped in a batch because they carry two different groups."""
-    return (
-        batch_observations(extracts)
-        .where(F.col("n_values") > 1)
-        .select(F.col(TIME).alias("extracted_at"), KEY, F.col("n_values").alias("distinct_groups"))
-    )
+    return conflicts_from(batch_observations(extracts))
 
 
 def apply_batches(history: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -63,11 +71,16 @@ def apply_batches(history: DataFrame, extracts: DataFrame) -> DataFrame:
 
     Every batch must be later than all batches already in ``history``.
     """
+    return apply_observations(history, usable_observations(extracts))
+
+
+def apply_observations(history: DataFrame, usable: DataFrame) -> DataFrame:
+    """The history after applying usable observations (``usable_from``) in time order."""
     closed = history.where(F.col("valid_to").isNotNull())
     open_now = history.where(F.col("valid_to").isNull()).select(
         KEY, VALUE, F.col("valid_from").alias("t"), "change_type", "version_id", F.lit(True).alias("stored")
     )
-    observed = usable_observations(extracts).select(
+    observed = usable.select(
         KEY,
         VALUE,
         "t",

@@ -95,8 +95,10 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
     for t in extract_times(extracts):
         if last is not None and t <= last:
             continue
-        batch = extracts.where(F.col(history.TIME) == F.lit(t))
-        written = store.commit(spark, t, history.apply_batches(current, batch), history.conflicting_customers(batch))
+        observations = history.batch_observations(extracts.where(F.col(history.TIME) == F.lit(t))).persist()
+        new_history = history.apply_observations(current, history.usable_from(observations))
+        written = store.commit(spark, t, new_history, history.conflicts_from(observations))
+        observations.unpersist()
         current = spark.read.schema(SCD_ACQ_ORDERS).parquet(written)
         last = t
     return current
