@@ -9,10 +9,14 @@ only after the two full sets have been compared.
 Work stays in proportion to the table however large a group of copies is:
 
 1. Documents with equal sets are linked outright; one of them goes on.
-2. In each band bucket every document is compared with the smallest one.
-3. Links so far are contracted. Only buckets that still hold documents of
-   different components are looked at again, and only pairs across components
-   are compared, so no link between different texts is lost.
+2. In each band bucket every document is compared with the smallest one, its centre.
+3. Documents that are not linked with their centre get a new centre among themselves,
+   a few times over.
+4. What is left are pairs around one centre of which at least one isn't linked with it. Let D be the
+   shingles in which a document differs from the centre. If such a pair is similar
+   enough, more than half of one's D is part of the other's. So the pair shares one of
+   the first half of these differences, those that the centre lacks coming first. Such
+   shingles are rare, so few pairs are left to compare, and no link is lost.
 
 Definitions for odd rows: a missing text, or one without a word, has an empty set
 and is linked with nothing; a text shorter than a shingle is one shingle; rows
@@ -24,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,8 @@ from cohortflow.llm.components import connected_components
 from cohortflow.llm.textbuffers import TextSlice, find_words, hash_spans, lower_ascii, mix, shingle_hashes, text_slices
 from cohortflow.sources.storage import new_run_dir
 
+#: Times that documents are given a centre to be compared with.
+CENTRES = 3
 #: Size of the range that is permuted.
 RANGE_BITS = 18
 
@@ -125,6 +132,51 @@ def _sets(words: int):
     return run
 
 
+def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare documents with their centres: sizes, whether they are ``linked``, and how they differ.
+
+    ``differences`` lists shingles that the centre lacks, then those that only the centre has;
+    it is missing where a centre has one document only.
+    """
+    sizes = stars.groupBy("centre").agg(F.count("*").alias("around"))
+    both = stars.join(sizes, "centre").join(sets.toDF("centre", "of_centre"), "centre").join(sets.toDF("id", "of_id"), "id")
+    split = both.select(
+        "centre",
+        "id",
+        "around",
+        F.size("of_centre").alias("n_centre"),
+        F.size("of_id").alias("n_id"),
+        F.array_except("of_id", "of_centre").alias("added"),
+        F.array_except("of_centre", "of_id").alias("removed"),
+    )
+    return split.select(
+        "centre",
+        "id",
+        "n_centre",
+        "n_id",
+        (100 * (F.col("n_id") - F.size("added")) >= percent * (F.col("n_centre") + F.size("added"))).alias("linked"),
+        F.when(F.col("around") > 1, F.concat("added", "removed")).alias("differences"),
+    )
+
+
+def _pairs_around_centres(compared: DataFrame, percent: int, others: str) -> DataFrame:
+    """Pairs ``(a, b)`` around one centre that may be similar enough: one is not linked with it,
+    and the other meets the condition ``others``."""
+    rows = compared.where("differences IS NOT NULL")
+    apart = rows.where("NOT linked")
+    # A pair needs more than this many common differences, whatever the other's size.
+    common = F.floor(
+        ((100 + percent) * F.size("differences") + (100 - percent) * (F.col("n_centre") - F.col("n_id"))) / (2 * (100 + percent))
+    )
+    first = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - common, F.lit(0)).cast("int"))
+    measured = lambda who: (F.col("id").alias(who), F.col("n_id").alias(f"n_{who}"), F.size("differences").alias(f"d_{who}"))
+    shown = rows.where(others).join(apart.select("centre").distinct(), "centre", "left_semi").select("centre", *measured("y"), F.explode(first).alias("shingle"))
+    every = apart.select("centre", *measured("x"), F.explode("differences").alias("shingle"))
+    # The common differences that this very pair needs must fit into both.
+    fits = F.expr(f"{100 + percent} * abs(d_x - d_y) <= {100 - percent} * (n_x + n_y)")
+    return every.join(shown, ["centre", "shingle"]).where((F.col("x") != F.col("y")) & fits).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
@@ -152,43 +204,28 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     first = spark.read.parquet(f"{folder}/distinct")
     equal = filled.select("id", *same).join(first.select("first", *same), same).where("id != first").select("id", "first")
 
-    buckets = first.select(F.col("first").alias("id"), "n_shingles", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.min_by("n_shingles", "id").alias("size"), F.count("*").alias("n"))
-    close = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * settings.percent
-    shared = buckets.join(centres.where("n > 1"), "bucket")
-    stars = (
-        shared.where((F.col("id") != F.col("centre")) & close(F.col("n_shingles"), F.col("size")))
-        .select(F.col("centre").alias("a"), F.col("id").alias("b"))
-        .distinct()
-    )
-    shared.select("bucket", "id", "n_shingles").write.parquet(f"{folder}/buckets")
-    shared = spark.read.parquet(f"{folder}/buckets")
-    candidates = shared.select("id").distinct()
+    buckets = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    centres = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    stars = buckets.join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
+    stars.write.parquet(f"{folder}/stars")
+    stars = spark.read.parquet(f"{folder}/stars")
+    candidates = stars.select("id").union(stars.select("centre")).distinct()
     field = T.StructType([id_field]).add("shingles", longs)
     source.join(candidates, "id", "left_semi").mapInArrow(_sets(settings.words), field).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    _verified(stars, sets, settings.percent).write.parquet(f"{folder}/links-1")
-    links = spark.read.parquet(f"{folder}/links-1")
-
-    # Pairs across components that a bucket still holds.
-    joined = connected_components(links).toDF("id", "component")
-    members = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = mixed.groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    members = members.join(largest.select("bucket", "largest"), "bucket")
-    apart = members.where("component != largest")
-    left, right = apart.alias("l"), members.alias("r")
-    rest = (
-        left.join(right, F.col("l.bucket") == F.col("r.bucket"))
-        .where(F.col("l.component") != F.col("r.component"))
-        .where((F.col("r.component") == F.col("r.largest")) | (F.col("l.id") < F.col("r.id")))
-        .where(close(F.col("l.n_shingles"), F.col("r.n_shingles")))
-        .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
-        .distinct()
-        .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
-    _verified(rest, sets, settings.percent).write.parquet(f"{folder}/links-2")
-    links = links.union(spark.read.parquet(f"{folder}/links-2")).union(equal.toDF("a", "b"))
+    links = equal.toDF("a", "b")
+    pairs = []
+    for turn in range(CENTRES):
+        _compared(stars, sets, settings.percent).write.parquet(f"{folder}/compared-{turn}")
+        compared = spark.read.parquet(f"{folder}/compared-{turn}")
+        links = links.union(compared.where("linked").select("centre", "id"))
+        last = turn == CENTRES - 1
+        pairs.append(_pairs_around_centres(compared, settings.percent, "true" if last else "linked"))
+        apart = compared.where("NOT linked AND differences IS NOT NULL").select("centre", "id")
+        centres = apart.groupBy("centre").agg(F.min("id").alias("next"))
+        stars = apart.join(centres, "centre").where("id != next").select(F.col("next").alias("centre"), "id").distinct()
+    _verified(reduce(DataFrame.union, pairs).distinct(), sets, settings.percent).write.parquet(f"{folder}/links")
+    links = links.union(spark.read.parquet(f"{folder}/links"))
     groups = connected_components(links).toDF("id", "component")
     return (
         signatures.join(groups, "id", "left")
