@@ -12,7 +12,8 @@ Work stays in proportion to the table however large a group of copies is:
 2. In each band bucket every document is compared with the smallest one, its centre.
 3. Documents that are not linked with their centre get a new centre among themselves,
    a few times over.
-4. What is left are pairs around one centre of which at least one isn't linked with it. Let D be the
+4. What is left are pairs around one centre that are in different components so far,
+   and of which at least one isn't linked with the centre. Let D be the
    shingles in which a document differs from the centre. If such a pair is similar
    enough, more than half of one's D is part of the other's. So the pair shares one of
    the first half of these differences, those that the centre lacks coming first. Such
@@ -159,22 +160,28 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_around_centres(compared: DataFrame, percent: int, others: str) -> DataFrame:
-    """Pairs ``(a, b)`` around one centre that may be similar enough: one is not linked with it,
-    and the other meets the condition ``others``."""
-    rows = compared.where("differences IS NOT NULL")
-    apart = rows.where("NOT linked")
-    # A pair needs more than this many common differences, whatever the other's size.
+def _pairs_around_centres(compared: DataFrame, components: DataFrame, percent: int, others: str) -> DataFrame:
+    """Pairs ``(a, b)`` around one centre that are in different components and may be similar
+    enough: one is not linked with the centre, and the other meets the condition ``others``."""
+    rows = (
+        compared.where("differences IS NOT NULL")
+        .join(components, "id", "left")
+        .select("centre", "id", "n_centre", "n_id", "linked", "differences", F.coalesce("component", "id").alias("part"))
+    )
+    # A pair needs more than this many common differences, whatever the size of the one not linked.
     common = F.floor(
         ((100 + percent) * F.size("differences") + (100 - percent) * (F.col("n_centre") - F.col("n_id"))) / (2 * (100 + percent))
     )
     first = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - common, F.lit(0)).cast("int"))
-    measured = lambda who: (F.col("id").alias(who), F.col("n_id").alias(f"n_{who}"), F.size("differences").alias(f"d_{who}"))
-    shown = rows.where(others).join(apart.select("centre").distinct(), "centre", "left_semi").select("centre", *measured("y"), F.explode(first).alias("shingle"))
-    every = apart.select("centre", *measured("x"), F.explode("differences").alias("shingle"))
+    x = rows.where("NOT linked").alias("x")
+    y = rows.where(others).withColumn("first", first).alias("y")
     # The common differences that this very pair needs must fit into both.
-    fits = F.expr(f"{100 + percent} * abs(d_x - d_y) <= {100 - percent} * (n_x + n_y)")
-    return every.join(shown, ["centre", "shingle"]).where((F.col("x") != F.col("y")) & fits).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    fits = F.expr(f"{100 + percent} * abs(size(x.differences) - size(y.differences)) <= {100 - percent} * (x.n_id + y.n_id)")
+    return (
+        x.join(y, F.expr("x.centre = y.centre AND x.part != y.part") & fits & F.arrays_overlap("y.first", "x.differences"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,16 +221,18 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     source.join(candidates, "id", "left_semi").mapInArrow(_sets(settings.words), field).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = equal.toDF("a", "b")
-    pairs = []
+    rounds = []
     for turn in range(CENTRES):
         _compared(stars, sets, settings.percent).write.parquet(f"{folder}/compared-{turn}")
         compared = spark.read.parquet(f"{folder}/compared-{turn}")
         links = links.union(compared.where("linked").select("centre", "id"))
-        last = turn == CENTRES - 1
-        pairs.append(_pairs_around_centres(compared, settings.percent, "true" if last else "linked"))
+        # Pairs of which neither is linked go on to the next centre, the last time they stay.
+        rounds.append((compared, "linked" if turn < CENTRES - 1 else "true"))
         apart = compared.where("NOT linked AND differences IS NOT NULL").select("centre", "id")
         centres = apart.groupBy("centre").agg(F.min("id").alias("next"))
         stars = apart.join(centres, "centre").where("id != next").select(F.col("next").alias("centre"), "id").distinct()
+    components = connected_components(links).toDF("id", "component")
+    pairs = [_pairs_around_centres(compared, components, settings.percent, others) for compared, others in rounds]
     _verified(reduce(DataFrame.union, pairs).distinct(), sets, settings.percent).write.parquet(f"{folder}/links")
     links = links.union(spark.read.parquet(f"{folder}/links"))
     groups = connected_components(links).toDF("id", "component")
