@@ -17,7 +17,8 @@ Work stays in proportion to the table however large a group of copies is:
    shingles in which a document differs from the centre. If such a pair is similar
    enough, more than half of one's D is part of the other's. So the pair shares one of
    the first half of these differences, those that the centre lacks coming first. Such
-   shingles are rare, so few pairs are left to compare, and no link is lost.
+   shingles are rare: few pairs have their differences compared in full, and only those
+   that prove similar become rows.
 
 Definitions for odd rows: a missing text, or one without a word, has an empty set
 and is linked with nothing; a text shorter than a shingle is one shingle; rows
@@ -160,9 +161,9 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_around_centres(compared: DataFrame, components: DataFrame, percent: int, others: str) -> DataFrame:
-    """Pairs ``(a, b)`` around one centre that are in different components and may be similar
-    enough: one is not linked with the centre, and the other meets the condition ``others``."""
+def _links_around_centres(compared: DataFrame, components: DataFrame, percent: int, others: str) -> DataFrame:
+    """Similar pairs ``(a, b)`` around one centre that are in different components so far: one
+    is not linked with the centre, and the other meets the condition ``others``."""
     rows = (
         compared.where("differences IS NOT NULL")
         .join(components, "id", "left")
@@ -177,20 +178,17 @@ def _pairs_around_centres(compared: DataFrame, components: DataFrame, percent: i
     y = rows.where(others).withColumn("first", first).alias("y")
     # The common differences that this very pair needs must fit into both.
     fits = F.expr(f"{100 + percent} * abs(size(x.differences) - size(y.differences)) <= {100 - percent} * (x.n_id + y.n_id)")
+    # The centre and the differences make up the full sets, so this is their exact similarity.
+    apart = F.expr("size(x.differences) + size(y.differences) - 2 * size(array_intersect(x.differences, y.differences))")
+    similar = (100 + percent) * apart <= (100 - percent) * (F.col("x.n_id") + F.col("y.n_id"))
+    near = fits & F.arrays_overlap("y.first", "x.differences") & similar
     return (
-        x.join(y, F.expr("x.centre = y.centre AND x.part != y.part") & fits & F.arrays_overlap("y.first", "x.differences"))
+        x.join(y, F.expr("x.centre = y.centre AND x.part != y.part") & near)
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
-
-
 def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its key, ``n_shingles``, ``component_id`` (the smallest id it is linked with,
     directly or through others, itself included) and ``kept`` (whether that is its own)."""
@@ -232,8 +230,8 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
         centres = apart.groupBy("centre").agg(F.min("id").alias("next"))
         stars = apart.join(centres, "centre").where("id != next").select(F.col("next").alias("centre"), "id").distinct()
     components = connected_components(links).toDF("id", "component")
-    pairs = [_pairs_around_centres(compared, components, settings.percent, others) for compared, others in rounds]
-    _verified(reduce(DataFrame.union, pairs).distinct(), sets, settings.percent).write.parquet(f"{folder}/links")
+    found = [_links_around_centres(compared, components, settings.percent, others) for compared, others in rounds]
+    reduce(DataFrame.union, found).distinct().write.parquet(f"{folder}/links")
     links = links.union(spark.read.parquet(f"{folder}/links"))
     groups = connected_components(links).toDF("id", "component")
     return (
