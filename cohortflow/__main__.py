@@ -1,6 +1,6 @@
 """Run one job from the command line: ``python -m cohortflow <job> <data_dir>``.
 
-Prints the job's result (first rows, or all with ``--all``). ``--list`` names the
+Prints the first rows of the result. ``--list`` names the
 jobs. Spark settings come from the usual ``spark-submit`` / ``SPARK_CONF`` sources;
 on a cluster set ``spark.checkpoint.dir`` to shared storage.
 """

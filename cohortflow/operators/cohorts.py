@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import safe_divide
-from cohortflow.operators.retention import FACT_PIPELINE_CTES
 from cohortflow.schemas import FCT_COHORT_RETENTION, SEGMENT
 
 CURVE_KEYS = ("cohort_month", *SEGMENT, "months_since_cohort")
@@ -67,53 +66,3 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
         F.lag("churn_rate").over(by_age).alias("previous_churn_rate"),
     )
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FCT_COHORT_RETENTION.fields])
-
-
-COHORT_RETENTION_CTE = """
-cohort_sizes AS (
-    SELECT cohort_month, customer_country, business_group, count(DISTINCT customer_id) AS cohort_size
-    FROM fct_customer_retention WHERE is_cohort_month = 1
-    GROUP BY ALL
-),
-retention_by_period AS (
-    SELECT cohort_month, customer_country, business_group, months_since_cohort,
-           count(DISTINCT customer_id) AS active_customers,
-           count(DISTINCT CASE WHEN is_retained_from_previous_month = 1 THEN customer_id END) AS retained_customers,
-           count(DISTINCT CASE WHEN is_reactivation = 1 THEN customer_id END) AS reactivated_customers
-    FROM fct_customer_retention
-    GROUP BY ALL
-),
-rated AS (
-    SELECT r.cohort_month, r.customer_country, r.business_group, r.months_since_cohort,
-           CAST(s.cohort_size AS BIGINT) AS cohort_size,
-           CAST(r.active_customers AS BIGINT) AS active_customers,
-           CAST(r.retained_customers AS BIGINT) AS retained_customers,
-           CAST(r.reactivated_customers AS BIGINT) AS reactivated_customers,
-           r.active_customers / NULLIF(s.cohort_size, 0) AS retention_rate,
-           r.retained_customers / NULLIF(r.active_customers, 0) AS mom_retention_rate,
-           1 - r.active_customers / NULLIF(s.cohort_size, 0) AS churn_rate
-    FROM retention_by_period r
-    LEFT JOIN cohort_sizes s
-      ON r.cohort_month = s.cohort_month AND r.customer_country = s.customer_country
-     AND r.business_group = s.business_group
-),
-fct_cohort_retention AS (
-    SELECT *,
-           CAST(sum(active_customers) OVER (
-               PARTITION BY cohort_month, customer_country, business_group
-               ORDER BY months_since_cohort ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
-               AS cumulative_active_customers,
-           lag(retention_rate) OVER (PARTITION BY cohort_month, customer_country, business_group
-                                     ORDER BY months_since_cohort) AS previous_retention_rate,
-           lag(churn_rate) OVER (PARTITION BY cohort_month, customer_country, business_group
-                                 ORDER BY months_since_cohort) AS previous_churn_rate
-    FROM rated
-)"""
-
-COHORT_RETENTION_SQL = f"""WITH {FACT_PIPELINE_CTES},
-{COHORT_RETENTION_CTE}
-SELECT cohort_month, customer_country, business_group, months_since_cohort, cohort_size,
-       active_customers, retained_customers, reactivated_customers, retention_rate,
-       mom_retention_rate, churn_rate, cumulative_active_customers, previous_retention_rate,
-       previous_churn_rate
-FROM fct_cohort_retention"""

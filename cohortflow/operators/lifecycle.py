@@ -161,8 +161,6 @@ def subscription_length_by_group(staged: DataFrame, dim: DataFrame) -> DataFrame
 def _sql():
     from cohortflow.operators.activity import ACTIVITY_MONTHLY_CTE
     from cohortflow.operators.dimension import DIM_CUSTOMERS_CTE
-    from cohortflow.operators.monthly import MONTHLY_METRICS_CTE
-    from cohortflow.operators.retention import FACT_PIPELINE_CTES
     from cohortflow.operators.staging import STAGED_ACTIVITY_CTE
 
     months = f"""WITH {STAGED_ACTIVITY_CTE},
@@ -229,13 +227,6 @@ SELECT d.business_group, count(*) AS periods, avg(s.subscription_days) AS mean_d
        CAST(median(s.subscription_days) AS DOUBLE) AS median_days, max(s.subscription_days) AS max_days
 FROM stg_activity s LEFT JOIN dim_customers d ON s.customer_id = d.customer_id
 GROUP BY d.business_group"""
-    out["metric_gap_months"] = f"""WITH {FACT_PIPELINE_CTES},
-{MONTHLY_METRICS_CTE}
-SELECT activity_month, customer_country, business_group, previous_month,
-       CAST(datediff('month', previous_month, activity_month) - 1 AS BIGINT) AS months_skipped,
-       previous_month_active, churned_customers
-FROM monthly_metrics_all
-WHERE previous_month_active IS NOT NULL AND datediff('month', previous_month, activity_month) > 1"""
     return out
 
 
@@ -246,8 +237,8 @@ def customer_status_flow(fact: DataFrame, observed_until: str) -> DataFrame:
     """Per month and segment: new, retained, reactivated and churned customers, churn dated when it happens.
 
     A customer churns in month m+1 when active in m and not in m+1, counted in
-    the segment of their month-m rows; months on or after ``observed_until``
-    are not reported, since the data cannot show them yet. Distinct non-NULL
+    the segment of their month-m rows. From ``observed_until`` on churn is NULL,
+    since new periods can still start in those months. Distinct non-NULL
     customers throughout; the window runs per (customer, segment), whose rows
     are at most one per calendar month.
     """
@@ -267,7 +258,8 @@ def customer_status_flow(fact: DataFrame, observed_until: str) -> DataFrame:
     active = flagged.select(
         "activity_month", *seg, "customer_id", "new", "retained", "reactivated", F.lit(0).alias("churned")
     )
-    churn = flagged.where("churns_next").select(
+    observed = F.col("activity_month") < F.lit(observed_until).cast("date")
+    churn = flagged.where(F.col("churns_next") & (following < F.lit(observed_until).cast("date"))).select(
         following.alias("activity_month"),
         *seg,
         "customer_id",
@@ -279,49 +271,14 @@ def customer_status_flow(fact: DataFrame, observed_until: str) -> DataFrame:
     cid = F.col("customer_id")
     return (
         active.unionByName(churn)
-        .where(F.col("activity_month") < F.lit(observed_until).cast("date"))
         .groupBy("activity_month", *seg)
         .agg(
             F.count(F.when(F.col("churned") == 0, cid)).alias("active_customers"),
             F.count(F.when(F.col("new") == 1, cid)).alias("new_customers"),
             F.count(F.when(F.col("retained") == 1, cid)).alias("retained_customers"),
             F.count(F.when(F.col("reactivated") == 1, cid)).alias("reactivated_customers"),
-            F.count(F.when(F.col("churned") == 1, cid)).alias("churned_customers"),
+            F.count(F.when(F.col("churned") == 1, cid)).alias("churned"),
         )
+        .withColumn("churned_customers", F.when(observed, F.col("churned")))
+        .drop("churned")
     )
-
-
-def _status_flow_sql() -> str:
-    from cohortflow.operators.retention import FACT_PIPELINE_CTES
-
-    return f"""WITH {FACT_PIPELINE_CTES},
-r AS (
-    SELECT customer_id, customer_country, business_group, activity_month,
-           max(is_cohort_month) AS new, max(is_retained_from_previous_month) AS retained,
-           max(is_reactivation) AS reactivated
-    FROM fct_customer_retention WHERE customer_id IS NOT NULL
-    GROUP BY ALL
-),
-f AS (
-    SELECT *, COALESCE(lead(activity_month) OVER (PARTITION BY customer_id, customer_country, business_group
-                                                  ORDER BY activity_month)
-                       <> CAST(activity_month + INTERVAL 1 MONTH AS DATE), true) AS churns_next
-    FROM r
-),
-u AS (
-    SELECT activity_month, customer_country, business_group, customer_id, new, retained, reactivated, 0 AS churned FROM f
-    UNION ALL
-    SELECT CAST(activity_month + INTERVAL 1 MONTH AS DATE), customer_country, business_group, customer_id,
-           NULL, NULL, NULL, 1 FROM f WHERE churns_next
-)
-SELECT activity_month, customer_country, business_group,
-       count(*) FILTER (WHERE churned = 0) AS active_customers,
-       count(*) FILTER (WHERE new = 1) AS new_customers,
-       count(*) FILTER (WHERE retained = 1) AS retained_customers,
-       count(*) FILTER (WHERE reactivated = 1) AS reactivated_customers,
-       count(*) FILTER (WHERE churned = 1) AS churned_customers
-FROM u WHERE activity_month < DATE '2025-07-01'
-GROUP BY ALL"""
-
-
-CUSTOMER_STATUS_FLOW_SQL = _status_flow_sql()

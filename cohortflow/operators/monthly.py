@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import safe_divide
-from cohortflow.operators.retention import FACT_PIPELINE_CTES
 from cohortflow.schemas import FCT_MONTHLY_METRICS, SEGMENT
 
 MONTH_KEYS = ("activity_month", *SEGMENT)
@@ -81,55 +80,3 @@ def monthly_metrics(fact: DataFrame) -> DataFrame:
     """The monthly metrics mart from customer retention fact rows."""
     out = drop_first_period(monthly_metrics_with_previous(fact))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FCT_MONTHLY_METRICS.fields])
-
-
-MONTHLY_METRICS_CTE = """
-monthly_counts AS (
-    SELECT activity_month, customer_country, business_group,
-           count(DISTINCT customer_id) AS active_customers,
-           count(DISTINCT CASE WHEN is_cohort_month = 1 THEN customer_id END) AS new_customers,
-           count(DISTINCT CASE WHEN is_retained_from_previous_month = 1 THEN customer_id END) AS retained_customers,
-           count(DISTINCT CASE WHEN is_reactivation = 1 THEN customer_id END) AS reactivated_customers
-    FROM fct_customer_retention
-    GROUP BY ALL
-),
-with_previous AS (
-    SELECT *,
-           lag(activity_month) OVER (PARTITION BY customer_country, business_group ORDER BY activity_month)
-               AS previous_month,
-           lag(active_customers) OVER (PARTITION BY customer_country, business_group ORDER BY activity_month)
-               AS previous_month_active
-    FROM monthly_counts
-),
-with_rate AS (
-    SELECT *, retained_customers / NULLIF(previous_month_active, 0) AS retention_rate
-    FROM with_previous
-),
-with_previous_rate AS (
-    SELECT *, lag(retention_rate) OVER (PARTITION BY customer_country, business_group ORDER BY activity_month)
-               AS previous_month_retention_rate
-    FROM with_rate
-),
-monthly_metrics_all AS (
-    SELECT activity_month, customer_country, business_group,
-           CAST(active_customers AS BIGINT) AS active_customers,
-           CAST(new_customers AS BIGINT) AS new_customers,
-           CAST(retained_customers AS BIGINT) AS retained_customers,
-           CAST(reactivated_customers AS BIGINT) AS reactivated_customers,
-           CAST(previous_month_active AS BIGINT) AS previous_month_active,
-           CAST(previous_month_active - retained_customers AS BIGINT) AS churned_customers,
-           retention_rate, previous_month_retention_rate,
-           retention_rate - previous_month_retention_rate AS retention_rate_mom_change,
-           (previous_month_active - retained_customers) / NULLIF(previous_month_active, 0) AS churn_rate,
-           (active_customers - previous_month_active) / NULLIF(previous_month_active, 0) AS growth_rate,
-           new_customers / NULLIF(active_customers, 0) AS acquisition_rate,
-           previous_month
-    FROM with_previous_rate
-),
-fct_monthly_metrics AS (
-    SELECT * EXCLUDE (previous_month) FROM monthly_metrics_all WHERE previous_month_active IS NOT NULL
-)"""
-
-MONTHLY_METRICS_SQL = f"""WITH {FACT_PIPELINE_CTES},
-{MONTHLY_METRICS_CTE}
-SELECT * FROM fct_monthly_metrics"""

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import pct_change
 from cohortflow.operators.dimension import DIM_CUSTOMERS_CTE
-from cohortflow.operators.monthly import MONTHLY_METRICS_CTE
-from cohortflow.operators.retention import FACT_PIPELINE_CTES
 from cohortflow.operators.staging import STAGED_ACTIVITY_CTE
 
 ERROR = "error"
@@ -165,16 +163,6 @@ SELECT cohort_month, record_count, previous_month_count,
 FROM spike_previous
 WHERE round((record_count - previous_month_count) / NULLIF(previous_month_count, 0) * 100, 2) > 50"""
 
-CHECK_CUSTOMER_ID_NOT_NULL_SQL = f"""WITH {FACT_PIPELINE_CTES}
-SELECT 'stg_customers' AS relation, count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM raw_customers
-UNION ALL
-SELECT 'stg_acq_orders', count(*) FILTER (WHERE customer_id IS NULL) FROM raw_acq_orders
-UNION ALL
-SELECT 'stg_activity', count(*) FILTER (WHERE customer_id IS NULL) FROM stg_activity
-UNION ALL
-SELECT 'dim_customers', count(*) FILTER (WHERE customer_id IS NULL) FROM dim_customers
-UNION ALL
-SELECT 'fct_customer_retention', count(*) FILTER (WHERE customer_id IS NULL) FROM fct_customer_retention"""
 
 CHECK_CUSTOMERS_UNIQUE_SQL = f"""WITH {DIM_CUSTOMERS_CTE}
 SELECT 'stg_customers' AS relation, customer_id, count(*) AS occurrences
@@ -182,16 +170,3 @@ FROM raw_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING cou
 UNION ALL
 SELECT 'dim_customers', customer_id, count(*)
 FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"""
-
-CHECK_ACTIVE_COMPONENTS_SQL = f"""WITH {FACT_PIPELINE_CTES},
-{MONTHLY_METRICS_CTE}
-SELECT activity_month, customer_country, business_group, active_customers, new_customers,
-       retained_customers, reactivated_customers
-FROM fct_monthly_metrics
-WHERE active_customers <> retained_customers + reactivated_customers + new_customers"""
-
-CHECK_RETAINED_BOUND_SQL = f"""WITH {FACT_PIPELINE_CTES},
-{MONTHLY_METRICS_CTE}
-SELECT * FROM fct_monthly_metrics
-WHERE previous_month_active IS NOT NULL AND retained_customers > previous_month_active
-LIMIT 10"""

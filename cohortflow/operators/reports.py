@@ -63,40 +63,3 @@ def retention_heatmap(trend_by_country: DataFrame, countries: Sequence[str]) ->
         F.first("retention_rate")
     )
     return pivoted.select("activity_month", *[F.col(f"`{c}`").cast("double").alias(n) for c, n in names.items()])
-
-
-# DuckDB reference SQL of the dashboard feeds, over the monthly metrics mart.
-def _trend_sql(by: str) -> str:
-    from cohortflow.operators.monthly import MONTHLY_METRICS_CTE
-    from cohortflow.operators.retention import FACT_PIPELINE_CTES
-
-    group = f", {by}" if by else ""
-    part = f"PARTITION BY {by} " if by else ""
-    sums = ",\n           ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in COUNT_COLUMNS)
-    return f"""WITH {FACT_PIPELINE_CTES},
-{MONTHLY_METRICS_CTE},
-sums AS (
-    SELECT activity_month{group},
-           {sums}
-    FROM fct_monthly_metrics GROUP BY ALL
-),
-rated AS (
-    SELECT *, retained_customers / NULLIF(previous_month_active, 0) AS retention_rate,
-           churned_customers / NULLIF(previous_month_active, 0) AS churn_rate
-    FROM sums
-)
-SELECT *, lag(retention_rate) OVER ({part}ORDER BY activity_month) AS previous_retention_rate,
-       retention_rate - lag(retention_rate) OVER ({part}ORDER BY activity_month) AS retention_rate_mom_change
-FROM rated"""
-
-
-RETENTION_TREND_TOTAL_SQL = _trend_sql("")
-
-RETENTION_TREND_BY_COUNTRY_SQL = _trend_sql("customer_country")
-
-RETENTION_HEATMAP_SQL = f"""WITH t AS ({RETENTION_TREND_BY_COUNTRY_SQL})
-SELECT activity_month,
-       max(CASE WHEN customer_country = 'Portugal' THEN retention_rate END) AS portugal,
-       max(CASE WHEN customer_country = 'Ireland' THEN retention_rate END) AS ireland,
-       max(CASE WHEN customer_country = 'México' THEN retention_rate END) AS mexico
-FROM t GROUP BY activity_month"""

@@ -8,6 +8,8 @@ apart by ``quarantine_invalid_periods`` instead of being silently lost.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,12 @@ def valid_periods(raw: DataFrame) -> DataFrame:
     return raw.where(is_valid_period())
 
 
+def observed_until(periods: DataFrame) -> date:
+    """First day of the month after the latest period start: the months before it are complete."""
+    latest = periods.agg(F.add_months(F.trunc(F.max("from_date"), "month"), 1)).first()[0]
+    return latest or date(1970, 1, 1)
+
+
 def stage_activity(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     """Valid periods with duration in days and the period's own start month and year.
 

@@ -184,91 +184,3 @@ def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return _union(summaries)
-
-
-def _data_tests_sql() -> str:
-    from cohortflow.operators.monthly import MONTHLY_METRICS_CTE
-    from cohortflow.operators.quality import CHECK_VOLUME_SPIKE_CTE
-    from cohortflow.operators.retention import FACT_PIPELINE_CTES
-
-    def dup(rel: str) -> str:
-        return (
-            f"(SELECT count(*) FROM (SELECT customer_id FROM {rel} WHERE customer_id IS NOT NULL "
-            "GROUP BY 1 HAVING count(*) > 1))"
-        )
-
-    def nulls(rel: str, col: str) -> str:
-        return f"(SELECT count(*) FROM {rel} WHERE {col} IS NULL)"
-
-    checks = [
-        ("unique", "stg_customers.customer_id", "error", dup("raw_customers")),
-        ("unique", "dim_customers.customer_id", "error", dup("dim_customers")),
-        ("not_null", "stg_customers.customer_id", "error", nulls("raw_customers", "customer_id")),
-        ("not_null", "stg_acq_orders.customer_id", "error", nulls("raw_acq_orders", "customer_id")),
-        ("not_null", "stg_activity.customer_id", "error", nulls("stg_activity", "customer_id")),
-        ("not_null", "dim_customers.customer_id", "error", nulls("dim_customers", "customer_id")),
-        ("not_null", "fct_customer_retention.customer_id", "error", nulls("fct_customer_retention", "customer_id")),
-        ("not_null", "stg_activity.subscription_id", "error", nulls("stg_activity", "subscription_id")),
-        ("not_null", "stg_activity.from_date", "error", nulls("stg_activity", "from_date")),
-        ("not_null", "stg_activity.to_date", "error", nulls("stg_activity", "to_date")),
-        (
-            "accepted_values",
-            "stg_customers.customer_country",
-            "warn",
-            "(SELECT count(DISTINCT customer_country) FROM raw_customers WHERE customer_country IS NOT NULL "
-            "AND customer_country NOT IN (SELECT customer_country FROM customer_country))",
-        ),
-        (
-            "relationships",
-            "stg_acq_orders.taxonomy_business_category_group",
-            "warn",
-            "(SELECT count(DISTINCT taxonomy_business_category_group) FROM raw_acq_orders "
-            "WHERE taxonomy_business_category_group IS NOT NULL AND taxonomy_business_category_group "
-            "NOT IN (SELECT business_group FROM taxonomy_business_category))",
-        ),
-        (
-            "one_group_per_customer",
-            "raw_acq_orders",
-            "error",
-            "(SELECT count(*) FROM (SELECT customer_id FROM raw_acq_orders GROUP BY customer_id "
-            "HAVING count(DISTINCT taxonomy_business_category_group) > 1))",
-        ),
-        (
-            "active_components",
-            "fct_monthly_metrics",
-            "error",
-            "(SELECT count(*) FROM fct_monthly_metrics "
-            "WHERE active_customers <> retained_customers + reactivated_customers + new_customers)",
-        ),
-        (
-            "retained_bound",
-            "fct_monthly_metrics",
-            "error",
-            "(SELECT least(count(*), 10) FROM fct_monthly_metrics "
-            "WHERE previous_month_active IS NOT NULL AND retained_customers > previous_month_active)",
-        ),
-        (
-            "volume_spike",
-            "stg_activity",
-            "warn",
-            "(SELECT count(*) FROM spike_previous WHERE round((record_count - previous_month_count) "
-            "/ NULLIF(previous_month_count, 0) * 100, 2) > 50)",
-        ),
-    ]
-    rows = "\n    UNION ALL ".join(
-        f"SELECT '{t}' AS check_type, '{target}' AS target, '{sev}' AS severity, {q} AS failures"
-        for t, target, sev, q in checks
-    )
-    return f"""WITH {FACT_PIPELINE_CTES},
-{MONTHLY_METRICS_CTE},
-{CHECK_VOLUME_SPIKE_CTE},
-results AS (
-    {rows}
-)
-SELECT check_type, target, severity, CAST(failures AS BIGINT) AS failures,
-       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
-FROM results"""
-
-
-# DuckDB reference SQL: the sixteen-check summary.
-DATA_TESTS_RUN_SQL = _data_tests_sql()

@@ -56,10 +56,10 @@ class SnapshotStore:
 
     def skipped(self, spark: SparkSession) -> DataFrame:
         """Customers skipped for conflicting groups, per applied extract."""
-        paths = [p.replace("/history-", "/skipped-") for _, p in self.applied(spark)]
         schema = "extracted_at timestamp, customer_id bigint, distinct_groups bigint"
-        if not paths:
+        if not path_exists(spark, self.log_path):
             return spark.createDataFrame([], schema)
+        paths = [r.skipped_path for r in spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()]
         return spark.read.schema(schema).parquet(*paths)
 
     def commit(self, spark: SparkSession, t: datetime, new_history: DataFrame, skipped: DataFrame) -> str:
@@ -96,9 +96,11 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
         if last is not None and t <= last:
             continue
         observations = history.batch_observations(extracts.where(F.col(history.TIME) == F.lit(t))).persist()
-        new_history = history.apply_observations(current, history.usable_from(observations))
-        written = store.commit(spark, t, new_history, history.conflicts_from(observations))
-        observations.unpersist()
+        try:
+            new_history = history.apply_observations(current, history.usable_from(observations))
+            written = store.commit(spark, t, new_history, history.conflicts_from(observations))
+        finally:
+            observations.unpersist()
         current = spark.read.schema(SCD_ACQ_ORDERS).parquet(written)
         last = t
     return current

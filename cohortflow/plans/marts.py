@@ -17,7 +17,8 @@ from cohortflow.schemas import (
     SEGMENT,
 )
 from cohortflow.sources import new_run_dir, read_source
-from cohortflow.sources.sinks import publish_table, publish_view, shuffle_partitions, write_clustered
+from cohortflow.sources.sinks import publish_table, publish_view, register_table, shuffle_partitions, write_clustered
+from cohortflow.sources.storage import StoredTable
 
 
 @dataclass
@@ -119,24 +120,30 @@ def store_monthly_metrics(spark: SparkSession, mart: DataFrame, run: str):
     )
 
 
+def _named(spark: SparkSession, mart: StoredTable) -> StoredTable:
+    """Make a freshly stored mart readable by its name."""
+    register_table(spark, mart)
+    return mart
+
+
 def customer_retention_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active customer-month labelled new, retained or reactivated, with cohort and segment; stored as ``fct_customer_retention``."""
     run = new_run_dir(spark, "customer_retention_fact")
-    return store_fact(spark, build_fact(spark, data_dir), run).read(spark)
+    return _named(spark, store_fact(spark, build_fact(spark, data_dir), run)).read(spark)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention curve of each cohort and segment with rates and running totals; stored as ``fct_cohort_retention``."""
     run = new_run_dir(spark, "cohort_retention")
     mart = cohorts.cohort_retention(build_fact(spark, data_dir))
-    return store_cohort_retention(spark, mart, run).read(spark)
+    return _named(spark, store_cohort_retention(spark, mart, run)).read(spark)
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly active, new, retained, reactivated and churned customers with rates per segment; stored as ``fct_monthly_metrics``."""
     run = new_run_dir(spark, "monthly_metrics")
     mart = monthly.monthly_metrics(build_fact(spark, data_dir))
-    return store_monthly_metrics(spark, mart, run).read(spark)
+    return _named(spark, store_monthly_metrics(spark, mart, run)).read(spark)
 
 
 def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +173,8 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run),
         ]
     )
+    for mart in (fact, cohort, month):
+        register_table(spark, mart)
     counts = [
         t.read(spark).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("relation"), "row_count")
         for n, t in [
@@ -179,21 +188,3 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def _build_all_sql() -> str:
-    from cohortflow.operators.cohorts import COHORT_RETENTION_CTE
-    from cohortflow.operators.monthly import MONTHLY_METRICS_CTE
-    from cohortflow.operators.retention import FACT_PIPELINE_CTES
-
-    return f"""WITH {FACT_PIPELINE_CTES},
-{COHORT_RETENTION_CTE},
-{MONTHLY_METRICS_CTE}
-SELECT 'dim_customers' AS relation, count(*) AS row_count FROM dim_customers
-UNION ALL SELECT 'fct_customer_retention', count(*) FROM fct_customer_retention
-UNION ALL SELECT 'fct_cohort_retention', count(*) FROM fct_cohort_retention
-UNION ALL SELECT 'fct_monthly_metrics', count(*) FROM fct_monthly_metrics"""
-
-
-# DuckDB reference SQL: rows written per relation by the nightly build.
-RETENTION_BUILD_ALL_SQL = _build_all_sql()

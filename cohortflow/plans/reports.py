@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.functions import months_since
@@ -99,10 +101,7 @@ def subscription_length_by_group(spark: SparkSession, data_dir: str) -> DataFram
     return lifecycle.subscription_length_by_group(st.activity, dimension.segment_copies(st.customers, st.acq_orders))
 
 
-
-STATUS_OBSERVED_UNTIL = "2025-07-01"
-
-
-def customer_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_status_flow(spark: SparkSession, data_dir: str, observed_until: date | None = None) -> DataFrame:
     """New, retained, reactivated and churned customers per month and segment, churn dated when it happens."""
-    return lifecycle.customer_status_flow(build_fact(spark, data_dir), STATUS_OBSERVED_UNTIL)
+    until = observed_until or staging.observed_until(_staged(spark, data_dir))
+    return lifecycle.customer_status_flow(build_fact(spark, data_dir), until)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.sources.storage import stored_bytes
+
 COLUMNS_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -19,13 +21,10 @@ COLUMNS_SCHEMA = T.StructType(
 
 
 def table_stats(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Row count and total stored bytes of one Parquet table, in one distributed scan."""
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size")
-    per_file = files.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("size"))
-    return per_file.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("size_bytes"),
-    ).select(F.lit(name).alias("table_name"), "row_count", "size_bytes")
+    """Row count and total stored bytes of one Parquet table."""
+    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(stored_bytes(spark, path)).cast("long").alias("size_bytes")
+    )
 
 
 def table_catalog(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:

@@ -8,6 +8,7 @@ inference pass scans the file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -16,6 +17,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
     """Write ``df`` as delimited text with a header line."""
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.TimestampType):
+            in_utc = F.to_utc_timestamp(field.name, zone)
+            df = df.withColumn(field.name, F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
     (
         df.write.mode("errorifexists")
         .option("header", True)

@@ -118,12 +118,41 @@ def publish_table(
         df = layout(df, partition_by[0], sort_by, writers)
     elif partition_by:
         df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").option("path", path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    if table_comment:
-        escaped = table_comment.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{escaped}')")
-    return StoredTable(name, path, schema or df.schema, tuple(partition_by), True)
+    writer.parquet(path)
+    stored = StoredTable(name, path, schema or df.schema, tuple(partition_by), True)
+    register_table(spark, stored, column_comments, table_comment)
+    return stored
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_table(
+    spark: SparkSession,
+    stored: StoredTable,
+    column_comments: Mapping[str, str] | None = None,
+    table_comment: str | None = None,
+) -> None:
+    """Let the catalogued table ``stored.name`` show a table that is completely written.
+
+    Only the catalogue entry of an earlier version is replaced; its files stay. A table
+    whose files belong to the catalogue is refused, since replacing it would delete them.
+    """
+    if spark.catalog.tableExists(stored.name):
+        if spark.catalog.getTable(stored.name).tableType != "EXTERNAL":
+            raise ValueError(f"{stored.name} exists and owns its files; it is not replaced")
+        spark.sql(f"DROP TABLE {stored.name}")
+    comments = column_comments or {}
+    columns = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {_quoted(comments[f.name])}" if f.name in comments else "")
+        for f in stored.schema.fields
+    )
+    parts = f"PARTITIONED BY ({', '.join(stored.partition_by)})" if stored.partition_by else ""
+    about = f"COMMENT {_quoted(table_comment)}" if table_comment else ""
+    spark.sql(f"CREATE TABLE {stored.name} ({columns}) USING parquet {parts} LOCATION {_quoted(stored.path)} {about}")
+    if stored.partition_by:
+        spark.catalog.recoverPartitions(stored.name)

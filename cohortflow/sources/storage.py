@@ -43,6 +43,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the data files at a path, from the file listing; files without rows count too."""
+    fs, p = _hadoop_fs(spark, path)
+    files, total = fs.listFiles(p, True), 0
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            total += status.getLen()
+    return total
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

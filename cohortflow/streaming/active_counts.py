@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.operators.activity import expand_months
 from cohortflow.operators.staging import valid_periods
 from cohortflow.schemas import RAW_ACTIVITY
-from cohortflow.streaming.common import batch_dirs, read_stream, with_trigger
+from cohortflow.streaming.common import batch_dirs, read_stream, with_trigger, write_batch_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,7 +48,7 @@ def start_monthly_active_counts_stream(
     counts = monthly_active_counts(read_stream(spark, source, RAW_ACTIVITY, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        write_batch_dir(batch, output, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")

@@ -20,6 +20,14 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str) -
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def write_batch_dir(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's output folder, then note it as finished."""
+    rows.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    spark = rows.sparkSession
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/_finished/{batch_id}")
+    note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(note, True).close()
+
+
 def batch_dirs(spark: SparkSession, root: str, prefix: str = "batch=") -> list[tuple[int, str]]:
     """``(batch_id, path)`` of per-batch output folders under ``root`` that finished writing."""
     jvm = spark.sparkContext._jvm
@@ -30,7 +38,7 @@ def batch_dirs(spark: SparkSession, root: str, prefix: str = "batch=") -> list[t
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        done = jvm.org.apache.hadoop.fs.Path(path, f"_finished/{name[len(prefix):]}")
         if st.isDirectory() and name.startswith(prefix) and fs.exists(done):
             out.append((int(name[len(prefix) :]), st.getPath().toString()))
     return sorted(out)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.operators.history import TIME
 from cohortflow.plans.history import SnapshotStore, advance_snapshot
 from cohortflow.schemas import ACQ_ORDER_EXTRACTS
-from cohortflow.streaming.common import batch_dirs, read_stream, with_trigger
+from cohortflow.streaming.common import batch_dirs, read_stream, with_trigger, write_batch_dir
 
 
 class HistoryStreamSink:
@@ -42,12 +42,10 @@ class HistoryStreamSink:
             rows = pending.unionByName(rows)
         newest = rows.agg(F.max(TIME)).first()[0]
         if newest is None:
-            rows.write.mode("overwrite").parquet(f"{self.pending_root}/batch={batch_id}")
+            write_batch_dir(rows, self.pending_root, batch_id)
             return
         advance_snapshot(spark, self.store, rows.where(F.col(TIME) < F.lit(newest)))
-        rows.where(F.col(TIME) == F.lit(newest)).write.mode("overwrite").parquet(
-            f"{self.pending_root}/batch={batch_id}"
-        )
+        write_batch_dir(rows.where(F.col(TIME) == F.lit(newest)), self.pending_root, batch_id)
 
     def flush(self, spark: SparkSession) -> DataFrame:
         """Apply the extract still pending once the stream has ended; returns the history."""

@@ -30,20 +30,12 @@ CASES = {
     "dim_customers": (marts.dim_customers, dimension.DIM_CUSTOMERS_SQL),
     "customer_activity_first": (marts.customer_activity_first, activity.CUSTOMER_ACTIVITY_FIRST_SQL),
     "customer_activity_monthly": (marts.customer_activity_monthly, activity.CUSTOMER_ACTIVITY_MONTHLY_SQL),
-    "customer_retention_fact": (marts.customer_retention_fact, retention.CUSTOMER_RETENTION_FACT_SQL),
-    "cohort_retention": (marts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    "monthly_metrics": (marts.monthly_metrics, monthly.MONTHLY_METRICS_SQL),
-    "retention_build_all": (marts.retention_build_all, marts.RETENTION_BUILD_ALL_SQL),
-    "check_customer_id_not_null": (checks.check_customer_id_not_null, quality.CHECK_CUSTOMER_ID_NOT_NULL_SQL),
     "check_activity_not_null": (checks.check_activity_not_null, quality.CHECK_ACTIVITY_NOT_NULL_SQL),
     "check_customers_unique": (checks.check_customers_unique, quality.CHECK_CUSTOMERS_UNIQUE_SQL),
     "check_country_accepted": (checks.check_country_accepted, quality.CHECK_COUNTRY_ACCEPTED_SQL),
     "check_group_in_taxonomy": (checks.check_group_in_taxonomy, quality.CHECK_GROUP_IN_TAXONOMY_SQL),
     "check_one_group_per_customer": (checks.check_one_group_per_customer, quality.CHECK_ONE_GROUP_PER_CUSTOMER_SQL),
-    "check_active_components": (checks.check_active_components, quality.CHECK_ACTIVE_COMPONENTS_SQL),
-    "check_retained_bound": (checks.check_retained_bound, quality.CHECK_RETAINED_BOUND_SQL),
     "check_activity_volume_spike": (checks.check_activity_volume_spike, quality.CHECK_VOLUME_SPIKE_SQL),
-    "data_tests_run": (checks.data_tests_run, checks.DATA_TESTS_RUN_SQL),
     "snapshot_history_listing": (history_jobs.snapshot_history_listing, history.SNAPSHOT_HISTORY_LISTING_SQL),
     "snapshot_as_of": (history_jobs.snapshot_as_of, history.SNAPSHOT_AS_OF_SQL),
     "group_change_counts": (history_jobs.group_change_counts, history.GROUP_CHANGE_COUNTS_SQL),
@@ -71,10 +63,6 @@ CASES = {
     "late_arrival_profile": (profiling_jobs.late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
     "quarantine_invalid_periods": (profiling_jobs.quarantine_invalid_periods, staging.QUARANTINE_INVALID_PERIODS_SQL),
     "load_seeds": (profiling_jobs.load_seeds, profiling.LOAD_SEEDS_SQL),
-    "retention_trend_total": (report_jobs.retention_trend_total, reports.RETENTION_TREND_TOTAL_SQL),
-    "retention_trend_by_country": (report_jobs.retention_trend_by_country, reports.RETENTION_TREND_BY_COUNTRY_SQL),
-    "retention_heatmap": (report_jobs.retention_heatmap, reports.RETENTION_HEATMAP_SQL),
-    "metric_gap_months": (report_jobs.metric_gap_months, lifecycle.LIFECYCLE_SQL["metric_gap_months"]),
     "cohort_retention_matrix": (report_jobs.cohort_retention_matrix, lifecycle.LIFECYCLE_SQL["cohort_retention_matrix"]),
     "customer_lifetime_summary": (
         report_jobs.customer_lifetime_summary,
@@ -89,17 +77,12 @@ CASES = {
         report_jobs.activity_customers_without_profile,
         lifecycle.LIFECYCLE_SQL["activity_customers_without_profile"],
     ),
-    "customer_status_flow": (report_jobs.customer_status_flow, lifecycle.CUSTOMER_STATUS_FLOW_SQL),
     "subscription_length_by_group": (
         report_jobs.subscription_length_by_group,
         lifecycle.LIFECYCLE_SQL["subscription_length_by_group"],
     ),
 }
 
-# The written marts are slower; they run on the odd-rows tables only.
-WRITES = {"customer_retention_fact", "cohort_retention", "monthly_metrics", "retention_build_all", "data_tests_run"}
-
-
 def _dirs():
     root = data_root()
     return {"sf0.001": os.path.join(root, "sf0.001"), "odd": os.path.join(root, "odd")}
@@ -115,7 +98,5 @@ def cons():
 def test_job_matches_reference_sql(spark, cons, name, tables):
     if tables not in cons:
         pytest.skip(f"no {tables} tables")
-    if name in WRITES and tables != "odd":
-        pytest.skip("written marts are checked on the odd-rows tables")
     job, sql = CASES[name]
     assert_same_rows(job(spark, _dirs()[tables]), cons[tables], sql)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date
+
+import pytest, datetime
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cohortflow.plans.marts import stage_all, store_fact
 from cohortflow.schemas import RAW_ACTIVITY
 from cohortflow.sources import new_run_dir, read_source
 from cohortflow.sources.delimited import write_delimited
+from cohortflow.sources.catalog import table_stats
+from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.sinks import publish_table, write_clustered
 
 
@@ -45,6 +49,46 @@ def test_publish_table_keeps_comments(spark):
     assert spark.catalog.getTable("t_documented").description == "a table"
 
 
+def test_published_table_shows_the_latest_complete_write(spark):
+    run = new_run_dir(spark, "test_republish")
+    for i in (1, 2):
+        df = spark.createDataFrame([(date(2024, i, 1), i)], "m date, n long")
+        publish_table(spark, df, "t_republished", f"{run}/{i}", partition_by=("m",))
+        assert [tuple(r) for r in spark.table("t_republished").select("n").collect()] == [(i,)]
+    broken = spark.createDataFrame([(date(2024, 3, 1), 3)], "m date, n long").selectExpr("m", "CAST(raise_error('stop') AS LONG) AS n")
+    with pytest.raises(Exception, match="stop"):
+        publish_table(spark, broken, "t_republished", f"{run}/3", partition_by=("m",))
+    assert spark.table("t_republished").first().n == 2
+
+
+def test_tables_that_own_their_files_are_not_replaced(spark):
+    run = new_run_dir(spark, "test_owned")
+    name = "t_owned_" + run.rsplit("-", 1)[-1]
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="owns its files"):
+        publish_table(spark, spark.range(1), name, f"{run}/t")
+    assert spark.table(name).count() == 3
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_catalog_counts_bytes_of_files_without_rows(spark):
+    path = new_run_dir(spark, "test_sizes")
+    spark.range(0).coalesce(1).write.parquet(path)
+    row = table_stats(spark, "t", path).first()
+    assert row.row_count == 0 and row.size_bytes > 0
+
+
+def test_exported_timestamps_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    path = new_run_dir(spark, "test_utc")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Lisbon")
+    try:
+        write_delimited(spark.sql("SELECT timestamp_seconds(1719835200) AS t"), path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert spark.read.text(path).where("value != 't'").first()[0] == "2024-07-01T12:00:00.000000Z"
+
+
 def test_expire_partitions_removes_only_old_months(spark):
     run = new_run_dir(spark, "test_expire")
     months = [date(1900, 1, 1), date(1970, 9, 1), date(1970, 10, 1), date(2024, 1, 1), date(2099, 12, 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators import history, staging
@@ -68,7 +69,18 @@ def test_counts_stream_updates_old_months(spark):
     assert got == {date(2024, 1, 1): 2, date(2024, 2, 1): 2, date(2024, 3, 1): 1, date(2024, 4, 1): 1}
 
 
-def test_history_stream_equals_batch_history(spark):
+@pytest.mark.parametrize("markers", ["true", "false"])
+def test_history_stream_equals_batch_history(spark, markers):
+    # Success markers of the file committer may be switched off.
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.sparkContext._jsc.hadoopConfiguration().set(setting, markers)
+    try:
+        _compare_history_stream(spark)
+    finally:
+        spark.sparkContext._jsc.hadoopConfiguration().unset(setting)
+
+
+def _compare_history_stream(spark):
     t1, t2, t3 = datetime(2025, 1, 5, 3), datetime(2025, 2, 5, 3), datetime(2025, 3, 5, 3)
     rows = [(1, "A", t1), (2, "B", t1), (1, "A", t2), (2, "C", t2), (3, None, t2), (2, "B", t3), (3, "A", t3)]
     run = new_run_dir(spark, "test_history_stream")

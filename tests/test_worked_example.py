@@ -160,3 +160,15 @@ def test_status_flow_dates_churn_when_it_happens(inputs):
         (m("2024-03"), None): (0, 0, 0, 0, 1),
     }
     assert got == want
+
+
+def test_status_flow_reports_months_that_are_not_complete(inputs):
+    from cohortflow.operators.lifecycle import customer_status_flow
+
+    got = {
+        (r.activity_month, r.customer_country): (r.active_customers, r.churned_customers)
+        for r in customer_status_flow(inputs, "2024-03-01").collect()
+    }
+    assert got[m("2024-02"), "Brazil"] == (3, 0)
+    assert got[m("2024-03"), "Brazil"] == (2, None)
+    assert got[m("2024-04"), "Brazil"] == (2, None)
