@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-from datetime import date
-
-import pytest, datetime
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators import dimension, retention, staging
@@ -14,7 +13,6 @@ from cohortflow.plans import publishing
 from cohortflow.plans.marts import stage_all, store_fact
 from cohortflow.schemas import RAW_ACTIVITY
 from cohortflow.sources import new_run_dir, read_source
-from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.catalog import table_stats
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.sinks import publish_table, write_clustered
