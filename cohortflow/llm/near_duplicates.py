@@ -18,7 +18,8 @@ Work stays in proportion to the table however large a group of copies is:
    enough, more than half of one's D is part of the other's. So the pair shares one of
    the first half of these differences, those that the centre lacks coming first. Such
    shingles are rare: few pairs have their differences compared in full, and only those
-   that prove similar become rows.
+   that prove similar become rows. The documents around a large centre are dealt to
+   several tasks.
 
 Definitions for odd rows: a missing text, or one without a word, has an empty set
 and is linked with nothing; a text shorter than a shingle is one shingle; rows
@@ -44,6 +45,8 @@ from cohortflow.sources.storage import new_run_dir
 
 #: Times that documents are given a centre to be compared with.
 CENTRES = 3
+#: Documents around one centre that one task compares with the others around it.
+SHARE = 256
 #: Size of the range that is permuted.
 RANGE_BITS = 18
 
@@ -158,24 +161,25 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "n_id",
         (100 * (F.col("n_id") - F.size("added")) >= percent * (F.col("n_centre") + F.size("added"))).alias("linked"),
         F.when(F.col("around") > 1, F.concat("added", "removed")).alias("differences"),
+        F.ceil(F.col("around") / SHARE).cast("int").alias("shares"),
     )
 
 
 def _links_around_centres(compared: DataFrame, components: DataFrame, percent: int, others: str) -> DataFrame:
-    """Similar pairs ``(a, b)`` around one centre that are in different components so far: one
+    """Components ``(a, b)`` that similar documents around one centre link: one document
     is not linked with the centre, and the other meets the condition ``others``."""
     rows = (
         compared.where("differences IS NOT NULL")
         .join(components, "id", "left")
-        .select("centre", "id", "n_centre", "n_id", "linked", "differences", F.coalesce("component", "id").alias("part"))
+        .withColumn("part", F.coalesce("component", "id"))
     )
     # A pair needs more than this many common differences, whatever the size of the one not linked.
     common = F.floor(
         ((100 + percent) * F.size("differences") + (100 - percent) * (F.col("n_centre") - F.col("n_id"))) / (2 * (100 + percent))
     )
     first = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - common, F.lit(0)).cast("int"))
-    x = rows.where("NOT linked").alias("x")
-    y = rows.where(others).withColumn("first", first).alias("y")
+    x = rows.where("NOT linked").withColumn("share", F.expr("pmod(hash(id), shares)")).alias("x")
+    y = rows.where(others).withColumn("first", first).withColumn("share", F.explode(F.expr("sequence(0, shares - 1)"))).alias("y")
     # The common differences that this very pair needs must fit into both.
     fits = F.expr(f"{100 + percent} * abs(size(x.differences) - size(y.differences)) <= {100 - percent} * (x.n_id + y.n_id)")
     # The centre and the differences make up the full sets, so this is their exact similarity.
@@ -183,8 +187,8 @@ def _links_around_centres(compared: DataFrame, components: DataFrame, percent: i
     similar = (100 + percent) * apart <= (100 - percent) * (F.col("x.n_id") + F.col("y.n_id"))
     near = fits & F.arrays_overlap("y.first", "x.differences") & similar
     return (
-        x.join(y, F.expr("x.centre = y.centre AND x.part != y.part") & near)
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        x.join(y, F.expr("x.centre = y.centre AND x.share = y.share AND x.part != y.part") & near)
+        .select(F.least("x.part", "y.part").alias("a"), F.greatest("x.part", "y.part").alias("b"))
         .distinct()
     )
 
@@ -232,11 +236,12 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     components = connected_components(links).toDF("id", "component")
     found = [_links_around_centres(compared, components, settings.percent, others) for compared, others in rounds]
     reduce(DataFrame.union, found).distinct().write.parquet(f"{folder}/links")
-    links = links.union(spark.read.parquet(f"{folder}/links"))
-    groups = connected_components(links).toDF("id", "component")
+    joined = connected_components(spark.read.parquet(f"{folder}/links")).toDF("component", "joined")
     return (
-        signatures.join(groups, "id", "left")
-        .withColumn("component_id", F.coalesce("component", "id"))
+        signatures.join(components, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .join(joined, "component", "left")
+        .withColumn("component_id", F.coalesce("joined", "component"))
         .select(
             F.col("id").alias(key),
             "n_shingles",
