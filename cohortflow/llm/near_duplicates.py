@@ -13,13 +13,11 @@ Work stays in proportion to the table however large a group of copies is:
 3. Documents that are not linked with their centre get a new centre among themselves,
    a few times over.
 4. What is left are pairs around one centre that are in different components so far,
-   and of which at least one isn't linked with the centre. Let D be the
-   shingles in which a document differs from the centre. If such a pair is similar
-   enough, more than half of one's D is part of the other's. So the pair shares one of
-   the first half of these differences, those that the centre lacks coming first. Such
-   shingles are rare: few pairs have their differences compared in full, and only those
-   that prove similar become rows. The documents around a large centre are dealt to
-   several tasks.
+   and of which at least one isn't linked with the centre. Each set has a parity
+   sketch: one bit per slot, set if an odd number of its shingles fall there. Two
+   sketches differ in no more bits than the sets differ in shingles, so most pairs are
+   ruled out by counting bits. Only the others have their differences from the centre
+   compared. The documents around a large centre are dealt to several tasks.
 
 Definitions for odd rows: a missing text, or one without a word, has an empty set
 and is linked with nothing; a text shorter than a shingle is one shingle; rows
@@ -35,7 +33,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +45,8 @@ from cohortflow.sources.storage import new_run_dir
 CENTRES = 3
 #: Documents around one centre that one task compares with the others around it.
 SHARE = 256
+#: Words of 64 bits in a parity sketch.
+SKETCH_WORDS = 8
 #: Size of the range that is permuted.
 RANGE_BITS = 18
 
@@ -101,6 +101,19 @@ def band_keys(hashes: np.ndarray, rows: np.ndarray, settings: Settings) -> np.nd
     return keys
 
 
+def parity_sketches(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per row and slot, whether an odd number of the row's hashes fall there; as 64-bit words."""
+    sketches = np.zeros((len(rows) - 1, SKETCH_WORDS), np.uint64)
+    filled = np.flatnonzero(np.diff(rows))
+    if len(filled):
+        slots = hashes % np.uint64(64 * SKETCH_WORDS)
+        bits = np.uint64(1) << (slots % np.uint64(64))
+        for word in range(SKETCH_WORDS):
+            here = np.where(slots // np.uint64(64) == word, bits, np.uint64(0))
+            sketches[filled, word] = np.bitwise_xor.reduceat(here, rows[filled])
+    return sketches
+
+
 def _signatures(settings: Settings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +145,10 @@ def _sets(words: int):
             for part in text_slices(batch.column(1)):
                 hashes, rows = shingle_sets(part, words)
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), lists], ["id", "shingles"])
+                words_of_rows = pa.array(np.arange(part.rows + 1) * SKETCH_WORDS, pa.int32())
+                sketches = pa.ListArray.from_arrays(words_of_rows, pa.array(parity_sketches(hashes, rows).ravel().view(np.int64)))
+                ids = batch.column(0).slice(part.first, part.rows)
+                yield pa.RecordBatch.from_arrays([ids, lists, sketches], ["id", "shingles", "sketch"])
 
     return run
 
@@ -144,11 +160,13 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     it is missing where a centre has one document only.
     """
     sizes = stars.groupBy("centre").agg(F.count("*").alias("around"))
-    both = stars.join(sizes, "centre").join(sets.toDF("centre", "of_centre"), "centre").join(sets.toDF("id", "of_id"), "id")
+    of_centres = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre"))
+    both = stars.join(sizes, "centre").join(of_centres, "centre").join(sets.withColumnRenamed("shingles", "of_id"), "id")
     split = both.select(
         "centre",
         "id",
         "around",
+        "sketch",
         F.size("of_centre").alias("n_centre"),
         F.size("of_id").alias("n_id"),
         F.array_except("of_id", "of_centre").alias("added"),
@@ -157,7 +175,7 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return split.select(
         "centre",
         "id",
-        "n_centre",
+        "sketch",
         "n_id",
         (100 * (F.col("n_id") - F.size("added")) >= percent * (F.col("n_centre") + F.size("added"))).alias("linked"),
         F.when(F.col("around") > 1, F.concat("added", "removed")).alias("differences"),
@@ -173,19 +191,14 @@ def _links_around_centres(compared: DataFrame, components: DataFrame, percent: i
         .join(components, "id", "left")
         .withColumn("part", F.coalesce("component", "id"))
     )
-    # A pair needs more than this many common differences, whatever the size of the one not linked.
-    common = F.floor(
-        ((100 + percent) * F.size("differences") + (100 - percent) * (F.col("n_centre") - F.col("n_id"))) / (2 * (100 + percent))
-    )
-    first = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - common, F.lit(0)).cast("int"))
     x = rows.where("NOT linked").withColumn("share", F.expr("pmod(hash(id), shares)")).alias("x")
-    y = rows.where(others).withColumn("first", first).withColumn("share", F.explode(F.expr("sequence(0, shares - 1)"))).alias("y")
-    # The common differences that this very pair needs must fit into both.
-    fits = F.expr(f"{100 + percent} * abs(size(x.differences) - size(y.differences)) <= {100 - percent} * (x.n_id + y.n_id)")
-    # The centre and the differences make up the full sets, so this is their exact similarity.
+    y = rows.where(others).withColumn("share", F.explode(F.expr("sequence(0, shares - 1)"))).alias("y")
+    # Similar sets differ in at most this many shingles, over 100 + percent.
+    most = (100 - percent) * (F.col("x.n_id") + F.col("y.n_id"))
+    bits = reduce(Column.__add__, [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)])
+    # The centre and the differences make up the full sets, so this is the exact number.
     apart = F.expr("size(x.differences) + size(y.differences) - 2 * size(array_intersect(x.differences, y.differences))")
-    similar = (100 + percent) * apart <= (100 - percent) * (F.col("x.n_id") + F.col("y.n_id"))
-    near = fits & F.arrays_overlap("y.first", "x.differences") & similar
+    near = ((100 + percent) * bits <= most) & ((100 + percent) * apart <= most)
     return (
         x.join(y, F.expr("x.centre = y.centre AND x.share = y.share AND x.part != y.part") & near)
         .select(F.least("x.part", "y.part").alias("a"), F.greatest("x.part", "y.part").alias("b"))
@@ -219,7 +232,7 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     stars.write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
     candidates = stars.select("id").union(stars.select("centre")).distinct()
-    field = T.StructType([id_field]).add("shingles", longs)
+    field = T.StructType([id_field]).add("shingles", longs).add("sketch", longs)
     source.join(candidates, "id", "left_semi").mapInArrow(_sets(settings.words), field).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = equal.toDF("a", "b")
