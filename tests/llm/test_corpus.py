@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -107,8 +108,21 @@ def brute_components(texts, words, percent):
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates_match_all_pairs(spark, nothing, words):
+def test_sketches_differ_in_no_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(4)
+    pool = rng.integers(0, 1 << 63, 3000, np.uint64)
+    sets = [pool[:n][rng.random(n) < 0.9] for n in (0, 1, 40, 40, 900, 900, 3000, 3000)]
+    rows = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    sketches = near_duplicates.parity_sketches(np.concatenate(sets), rows)
+    for a, x in zip(sets, sketches):
+        for b, y in zip(sets, sketches):
+            assert int(np.bitwise_count(x ^ y).sum()) <= len(np.setxor1d(a, b))
+    assert near_duplicates.parity_sketches(pool[:0], np.zeros(3, int)).tolist() == [[0] * near_duplicates.SKETCH_WORDS] * 2
+
+
+@pytest.mark.parametrize(("words", "share"), [(2, near_duplicates.SHARE), (5, near_duplicates.SHARE), (2, 8)])
+def test_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, words, share):
+    monkeypatch.setattr(near_duplicates, "SHARE", share)
     rng = random.Random(8)
     base = prose(1, 150)
     copies = []
