@@ -4,7 +4,7 @@ Pages of one host are made from a few templates. Each page is parsed once into a
 tree of its sections and the text blocks that lie in them. The section trees of a
 host's pages are aligned with the host's most frequent tree by simple tree
 matching. Text that is the same on all pages belongs to the template; the section
-that holds nearly all the text that varies is the host's content slot. A page's
+that holds all the text that varies is the host's content slot. A page's
 text is what stands in that slot, without sections that serve navigation,
 advertising, forms or comments.
 
@@ -60,8 +60,6 @@ TAG = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Sections nested deeper than this count as part of the one around them.
 DEEPEST = 60
-#: Share of a host's varying text that the content slot must hold.
-SLOT_SHARE = 0.9
 
 
 @dataclass
@@ -175,7 +173,7 @@ def align(page: list[list], reference: list[list]) -> list[int]:
 
 
 def content_slot(sections: list[list], amounts: list[int]) -> int:
-    """The innermost section that holds nearly all the text outside of side sections."""
+    """The innermost section that holds all the text outside of side sections."""
     inside = list(amounts)
     hidden = [False] * len(sections)
     for i, (_, parent, aside) in enumerate(sections):
@@ -184,7 +182,7 @@ def content_slot(sections: list[list], amounts: list[int]) -> int:
             inside[i] = 0
     for i in range(len(sections) - 1, 0, -1):
         inside[sections[i][1]] += inside[i]
-    return max((i for i in range(len(sections)) if inside[i] >= SLOT_SHARE * inside[0] and not hidden[i]), default=0)
+    return max((i for i in range(len(sections)) if inside[i] == inside[0] and not hidden[i]), default=0)
 
 
 def _within(sections: list[list], roots: set[int]) -> list[int]:

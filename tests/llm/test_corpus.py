@@ -223,6 +223,19 @@ def test_pages_keep_their_content_slot_only(spark):
     assert [got[i] for i in (6, 7, 8, 9)] == ["", "", "Only this", ""]
 
 
+def texts_of_pages(spark, template, topics=6):
+    """The texts extracted from one host's pages, which a template and a few made-up topics give."""
+    pages = [(i, f"https://host.example/{i}", template.format(f"topic {i}")) for i in range(topics)]
+    found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_titles_and_leads_beside_a_long_section_are_kept(spark):
+    long = "long story " * 50
+    got = texts_of_pages(spark, f"<body><article><h1>{{0}}</h1><section><p>Lead {{0}}</section><div class=body><p>{long}{{0}}</div></article><footer>End</footer>")
+    assert got == [f"topic {i}\nLead topic {i}\n{long}topic {i}" for i in range(6)]
+
+
 def test_pipeline_keeps_columns_and_drops_what_it_should(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = spark.read.parquet(f"{data}/documents.parquet")
