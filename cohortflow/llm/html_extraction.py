@@ -38,7 +38,9 @@ from cohortflow.sources.storage import new_run_dir
 SECTIONS = frozenset("html head body main article section div nav header footer aside form dialog menu table".split())
 #: Sections that never hold main text. A header inside the content slot holds its title.
 ASIDE = frozenset("head nav footer aside form dialog menu".split())
-#: Words in a class or id that mark such a section.
+#: Sections that no class or id makes a side section.
+MAIN = frozenset("html body main article".split())
+#: Words in a class or id that mark such a section, unless it holds most of a host's varying text.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter"
     r"|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -58,15 +60,20 @@ TAG = re.compile(
     re.I | re.S,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: What makes a section a side section.
+BY_NAME, BY_TAG = 1, 2
 #: Sections nested deeper than this count as part of the one around them.
 DEEPEST = 60
 
 
 @dataclass
 class Page:
-    """Sections as ``[label, parent, aside]`` in page order, and blocks as ``(section, text)``."""
+    """Sections as ``[label, parent, aside]`` in page order, and blocks as ``(section, text)``.
 
-    sections: list[list] = field(default_factory=lambda: [["page", -1, False]])
+    ``aside`` is 0, ``BY_NAME`` or ``BY_TAG``.
+    """
+
+    sections: list[list] = field(default_factory=lambda: [["page", -1, 0]])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -95,7 +102,7 @@ def parse(source: str) -> Page:
         if not tag or tag not in SECTIONS and tag not in BLOCKS and (m[2] or not m[4]):
             continue
         names = "" if m[2] or not m[4] else " ".join(n.strip("\"'") for n in NAMES.findall(m[4]))
-        aside = tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
+        aside = BY_TAG if tag in ASIDE else BY_NAME if names and tag not in MAIN and ASIDE_NAMES.search(names) else 0
         if tag not in SECTIONS and tag not in BLOCKS and not aside:
             continue
         end_block()
@@ -172,6 +179,22 @@ def align(page: list[list], reference: list[list]) -> list[int]:
     return match
 
 
+def misnamed(sections: list[list], amounts: list[int]) -> set[int]:
+    """Side sections by name only that hold most of the text, and so are none."""
+    inside = list(amounts)
+    for i in range(len(sections) - 1, -1, -1):
+        _, parent, aside = sections[i]
+        if aside == BY_TAG:
+            inside[i] = 0
+        if parent >= 0:
+            inside[parent] += inside[i]
+    return {i for i, (_, _, aside) in enumerate(sections) if aside == BY_NAME and 2 * inside[i] > inside[0]}
+
+
+def _renamed(sections: list[list], main: set[int]) -> list[list]:
+    return [[label, parent, 0 if i in main else aside] for i, (label, parent, aside) in enumerate(sections)]
+
+
 def content_slot(sections: list[list], amounts: list[int]) -> int:
     """The innermost section that holds all the text outside of side sections."""
     inside = list(amounts)
@@ -239,7 +262,11 @@ def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             amounts = [0] * len(reference)
             for part in row["slots"] or ():
                 amounts[part["section"]] = part["amount"]
-            slot = content_slot(reference, amounts)
+            main = misnamed(reference, amounts)
+            slot = content_slot(_renamed(reference, main), amounts)
+            # Sections that the reference lacks are judged by the pages of their own tree.
+            alone = misnamed(tree, row["own"])
+            tree = _renamed(tree, {i for i, m in enumerate(row["match"]) if m in main or m < 0 and i in alone})
             roots = {i for i, m in enumerate(row["match"]) if m == slot}
             kept.append(_within(tree, roots or {content_slot(tree, row["own"])}))
         yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"), pa.array(kept, pa.list_(pa.int32()))], ["host", "tree", "kept"])

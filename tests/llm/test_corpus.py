@@ -236,6 +236,12 @@ def test_titles_and_leads_beside_a_long_section_are_kept(spark):
     assert got == [f"topic {i}\nLead topic {i}\n{long}topic {i}" for i in range(6)]
 
 
+@pytest.mark.parametrize("opening", ["<body class=has-sidebar><article class='post comments-open'>", "<body><div class='page with-sidebar'>"])
+def test_names_do_not_hide_the_section_that_holds_most_text(spark, opening):
+    got = texts_of_pages(spark, opening + "<h1>{0}</h1><p>A story of {0}<div class=comments><p>Hi {0}</div>")
+    assert got == [f"topic {i}\nA story of topic {i}" for i in range(6)]
+
+
 def test_pipeline_keeps_columns_and_drops_what_it_should(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = spark.read.parquet(f"{data}/documents.parquet")
