@@ -3,18 +3,19 @@
 Pages of one host are made from a few templates. Each page is parsed once into a
 tree of its sections and the text blocks that lie in them. The section trees of a
 host's pages are aligned with the host's most frequent tree by simple tree
-matching. Text that is the same on all pages belongs to the template; the section
-that holds all the text that varies is the host's content slot. A page's
-text is what stands in that slot, without sections that serve navigation,
-advertising, forms or comments.
+matching, which shows where a host's text varies. Sections that serve navigation,
+advertising, forms or comments are side sections; one that only its name marks is
+none if most of the varying text stands in it. A section's text belongs to the
+template if at least three different pages, and most of those with a section in that
+place, have the same. A page's text is all the rest.
 
 Trees are aligned once per distinct tree, not per page, and everything about a
 host travels as small aggregated rows, so a host with a third of all pages is no
 burden.
 
 Missing and empty pages give an empty text. A missing address, or one without a
-host, is a host of its own kind. A host with one page only has no varying text: all its
-text counts. Unclosed tags, comments and scripts end where HTML ends them, at the
+host, is a host of its own kind. A host with one or two different pages shows no
+template: all text outside side sections counts. Unclosed tags, comments and scripts end where HTML ends them, at the
 latest with the page. Repeated rows give equal texts; other columns are not read.
 """
 
@@ -62,6 +63,9 @@ TAG = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: What makes a section a side section.
 BY_NAME, BY_TAG = 1, 2
+#: Different pages that must share a section's text before it belongs to the template;
+#: two may be versions of one text.
+LEAST_PAGES = 3
 #: Sections nested deeper than this count as part of the one around them.
 DEEPEST = 60
 
@@ -195,26 +199,13 @@ def _renamed(sections: list[list], main: set[int]) -> list[list]:
     return [[label, parent, 0 if i in main else aside] for i, (label, parent, aside) in enumerate(sections)]
 
 
-def content_slot(sections: list[list], amounts: list[int]) -> int:
-    """The innermost section that holds all the text outside of side sections."""
-    inside = list(amounts)
-    hidden = [False] * len(sections)
-    for i, (_, parent, aside) in enumerate(sections):
-        hidden[i] = aside or (parent >= 0 and hidden[parent])
-        if hidden[i]:
-            inside[i] = 0
-    for i in range(len(sections) - 1, 0, -1):
-        inside[sections[i][1]] += inside[i]
-    return max((i for i in range(len(sections)) if inside[i] == inside[0] and not hidden[i]), default=0)
-
-
-def _within(sections: list[list], roots: set[int]) -> list[int]:
-    """The given sections and those inside them, without side sections."""
-    kept: set[int] = set()
-    for i, (_, parent, aside) in enumerate(sections):
-        if i in roots or (parent in kept and not aside):
-            kept.add(i)
-    return sorted(kept)
+def main_sections(sections: list[list]) -> list[dict]:
+    """Each ``section`` that is neither a side section nor inside one, and a checksum of the labels on its ``path``."""
+    paths: dict[int, int] = {}
+    for i, (label, parent, aside) in enumerate(sections):
+        if not aside and (parent < 0 or parent in paths):
+            paths[i] = zlib.crc32(f"{label}>".encode(), paths.get(parent, 0))
+    return [{"section": i, "path": path} for i, path in paths.items()]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +245,7 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each tree of a host, the sections whose blocks are main text."""
+    """For each tree of a host, the sections that may hold main text."""
     for batch in batches:
         kept = []
         for row in batch.to_pylist():
@@ -263,13 +254,23 @@ def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in row["slots"] or ():
                 amounts[part["section"]] = part["amount"]
             main = misnamed(reference, amounts)
-            slot = content_slot(_renamed(reference, main), amounts)
             # Sections that the reference lacks are judged by the pages of their own tree.
             alone = misnamed(tree, row["own"])
-            tree = _renamed(tree, {i for i, m in enumerate(row["match"]) if m in main or m < 0 and i in alone})
-            roots = {i for i, m in enumerate(row["match"]) if m == slot}
-            kept.append(_within(tree, roots or {content_slot(tree, row["own"])}))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"), pa.array(kept, pa.list_(pa.int32()))], ["host", "tree", "kept"])
+            kept.append(main_sections(_renamed(tree, {i for i, m in enumerate(row["match"]) if m in main or m < 0 and i in alone})))
+        kept = pa.array(kept, pa.list_(pa.struct([("section", pa.int32()), ("path", pa.int64())])))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"), kept], ["host", "tree", "kept"])
+
+
+def _repeated(pages: DataFrame) -> DataFrame:
+    """Per host, the section texts ``template`` that most of its pages with such a section share."""
+    found = F.filter("kept", lambda k: F.get("amounts", k.section) > 0)
+    found = F.transform(found, lambda k: F.struct(k.path.alias("path"), F.get("digests", k.section).alias("digest")))
+    # Copies of a page count as one, whatever their side sections say.
+    texts = pages.select("host", found.alias("found")).select("host", F.xxhash64("found").alias("page"), F.explode("found").alias("text")).distinct()
+    times = texts.groupBy("host", "text").agg(F.count("*").alias("n"))
+    places = texts.select("host", "page", F.col("text.path").alias("path")).distinct().groupBy("host", "path").agg(F.count("*").alias("of"))
+    common = times.withColumn("path", F.col("text.path")).join(places, ["host", "path"]).where((F.col("n") >= LEAST_PAGES) & (2 * F.col("n") > F.col("of")))
+    return common.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -310,7 +311,15 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", sourc
     slots = varying.select("host", F.when(F.size("varying") > 0, F.col("varying")).otherwise(F.col("all")).alias("slots"))
     own = by_tree.groupBy("host", "tree").agg(F.transform(F.array_sort(F.collect_list(F.struct("section", "amount"))), lambda x: x.amount).alias("own"))
     wrappers = matched.join(slots, "host", "left").join(own, ["host", "tree"])
-    wrappers.mapInArrow(_chosen, "host string, tree string, kept array<int>").write.parquet(f"{folder}/wrappers")
+    kept = "host string, tree string, kept array<struct<section: int, path: bigint>>"
+    wrappers.mapInArrow(_chosen, kept).write.parquet(f"{folder}/sections")
+    wrappers = spark.read.parquet(f"{folder}/sections")
+    repeated = _repeated(parsed.select("host", "tree", "amounts", "digests").join(wrappers, ["host", "tree"]))
+    wrappers.join(repeated, "host", "left").write.parquet(f"{folder}/wrappers")
     wrappers = spark.read.parquet(f"{folder}/wrappers")
-    texts = F.transform(F.filter("blocks", lambda b: F.array_contains("kept", b.section)), lambda b: b.text)
-    return parsed.join(wrappers, ["host", "tree"]).select(F.col("id").alias(key), F.col("url").alias(url), F.concat_ws("\n", texts).alias("text"))
+    own_text = """transform(
+        array(transform(
+            filter(kept, k -> template IS NULL OR NOT array_contains(template, struct(k.path AS path, get(digests, k.section) AS digest))),
+            k -> k.section)),
+        main -> transform(filter(blocks, b -> array_contains(main, b.section)), b -> b.text))[0]"""
+    return parsed.join(wrappers, ["host", "tree"]).select(F.col("id").alias(key), F.col("url").alias(url), F.concat_ws("\n", F.expr(own_text)).alias("text"))

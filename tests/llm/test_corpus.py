@@ -242,6 +242,13 @@ def test_names_do_not_hide_the_section_that_holds_most_text(spark, opening):
     assert got == [f"topic {i}\nA story of topic {i}" for i in range(6)]
 
 
+def test_text_that_most_pages_share_is_left_out_inside_the_article_too(spark):
+    page = "<body><div>Our site</div><article><h1>{0}</h1><div>Buy now</div><div>A story of {0}</div><section>Thanks</section></article>"
+    assert texts_of_pages(spark, page) == [f"topic {i}\nA story of topic {i}" for i in range(6)]
+    # Two versions of one text share most of it.
+    assert texts_of_pages(spark, "<article><div>{0}</div><div>The same story</div></article>", 2) == [f"topic {i}\nThe same story" for i in range(2)]
+
+
 def test_pipeline_keeps_columns_and_drops_what_it_should(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = spark.read.parquet(f"{data}/documents.parquet")
