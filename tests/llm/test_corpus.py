@@ -196,6 +196,28 @@ def test_licence_notices_survive_small_changes(spark, odd):
     assert license_scan.scan(odd).where("size(licences) > 0").count() == 0
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or later"
+    expected = {
+        gnu.format("General Public License", 3): ["GPL-3.0"],
+        gnu.format("General Public License", 2): ["GPL-2.0"],
+        gnu.format("Lesser General Public License", 3): ["LGPL-3.0"],
+        gnu.format("Affero General Public License", 3): ["AGPL-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Distributed under the ISC license.": ["ISC"],
+        "made available under the terms of the Eclipse Public License 2.0 which is available at x": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the extent possible under law, A has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR mit) AND OFL-1.1": ["GPL-2.0", "MIT", "OFL-1.1"],
+        "SPDX-License-Identifier: NONE": [],
+        "SPDX-License-Identifier:": [],
+        "MIT": [],
+    }
+    found = license_scan.scan(rows_of(spark, list(expected)).coalesce(1)).orderBy("doc_id").collect()
+    assert [[x.licence for x in r.licences] for r in found] == list(expected.values())
+
+
 def test_shards_own_equal_parts_and_few_slots_move(spark, odd):
     names = [f"s{i}" for i in range(7)]
     before = {r.slot: r.shard for r in sharding.lookup_table(spark, names, 1009).collect()}
