@@ -14,6 +14,7 @@ Repeated rows are labelled alike; other columns are never read.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,10 +33,18 @@ LETTERS = byte_table(bytes(b for b in range(256) if b >= 128 or chr(b).isalpha()
 #: Longer runs of letters are read in pieces of this many bytes.
 RUN_BYTES = 24
 SLICE_BYTES = 8 << 20
+#: Bytes that are decoded together when looking for a letter.
+PIECE_BYTES = 1024
 #: Words that are read together, so that their states stay in the processor's cache.
 BLOCK = 4096
 
 
+def _has_letter(data: np.ndarray) -> bool:
+    """Whether UTF-8 bytes hold a letter; read piece by piece up to the first one."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    return any(any(map(str.isalpha, decoder.decode(data[at : at + PIECE_BYTES].tobytes()))) for at in range(0, len(data), PIECE_BYTES))
+
+
 @dataclass
 class ByteTagger:
     """Weights: ``inputs[d]`` has a row per byte, ``states[d]`` the recurrence, d being the direction."""
@@ -148,8 +157,7 @@ class ByteTagger:
         totals /= np.maximum(totals.sum(1, keepdims=True), 1e-9)
         for row in filled:
             # Rows with bytes of non-ASCII characters only may hold symbols but no letter.
-            first, last = part.offsets[row], part.offsets[row + 1]
-            if last - first < 4096 and not any(map(str.isalpha, part.data[first:last].tobytes().decode())):
+            if not _has_letter(part.data[part.offsets[row] : part.offsets[row + 1]]):
                 totals[row] = 0
         return totals
 

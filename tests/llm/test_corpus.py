@@ -165,6 +165,12 @@ def test_languages_are_told_apart(spark, nothing):
     assert language_id.predict(nothing, language_id.train(nothing)).count() == 0
 
 
+def test_long_texts_of_symbols_have_no_language(spark):
+    model = language_id.ByteTagger.fresh(["a", "b"], 4)
+    texts = ["12 € – 34 € " * 5, "12 € – 34 € " * 5000, "12 € – 34 € " * 5000 + "é"]
+    assert [r.lang_pred == "und" for r in language_id.predict(rows_of(spark, texts), model).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_quality_model_learns_structure(spark, nothing):
     texts = [" ".join(w + ("$$" if s % 2 else "") for w in prose(s, 50)) for s in range(200)]
     rows = rows_of(spark, texts, 0)
