@@ -20,6 +20,8 @@ alike; other columns are not read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,5 +187,14 @@ def quality_verdicts(
 
 def keep_good(documents: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
     """The rows, with all their columns, that the rules keep."""
-    rejected = quality_verdicts(documents, key, text, language, source).where("NOT kept")
-    return documents.join(rejected.select(F.col(key).alias("__rejected")).distinct(), F.col(key).eqNullSafe(F.col("__rejected")), "left_anti")
+    # Equal texts of one language and source are judged alike, so these and the id name a
+    # row's verdict even where ids are missing or repeated.
+    parts = {"__id": F.col(key), "__text": F.sha2(text, 256), "__language": F.col(language), "__source": F.col(source)}
+    named = documents.select(
+        F.struct(*(part.alias(n) for n, part in parts.items())).alias("name"),
+        F.col(text).alias("text"),
+        F.col(language).alias("language"),
+        F.col(source).alias("source"),
+    )
+    rejected = quality_verdicts(named, "name", "text", "language", "source").where("NOT kept").select("name.*").distinct()
+    return documents.join(rejected, reduce(Column.__and__, (part.eqNullSafe(F.col(n)) for n, part in parts.items())), "left_anti")

@@ -235,6 +235,19 @@ def test_shards_own_equal_parts_and_few_slots_move(spark, odd):
     assert sharding.place(odd, names).where("shard IS NOT NULL").count() == len(ODD_TEXTS)
 
 
+def test_stages_judge_rows_without_or_with_equal_ids_separately(spark):
+    passage = " ".join(prose(5, 14, "klmnop"))
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    good, bad = [" ".join(prose(s, 80)) for s in range(4)], " ".join(prose(9, 60)) + " " + passage
+    rows = [(i, t, None, None) for i in (None, 7) for t in (*good, bad, "too short", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    clean = decontamination.keep_uncontaminated(docs, items)
+    assert clean.columns == docs.columns and clean.where("text IS NULL").count() == 2
+    assert sorted(r.text for r in clean.where("text IS NOT NULL").collect()) == sorted(2 * [*good, "too short"])
+    kept = quality_rules.keep_good(docs)
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(2 * [*good, bad])
+
+
 PAGE = (
     "<html><head><title>t</title></head><body><nav><a href=x>Home</a></nav><script>var a='<p>no</p>'</script>"
     "<div class='story'><h1>{0} &amp; more</h1><p>First  <b>{0}</b>\n line<br>two<p>Second {0}</div>"
