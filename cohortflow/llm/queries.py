@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, data_dir)`` and reads whole tables
 ``<data_dir>/<name>.parquet``: ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html).
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm import (
     bpe,
     decontamination,
+    filter_audit,
     html_extraction,
     language_id,
     license_scan,
@@ -112,3 +113,16 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+#: Letters of the audited filters in reports.
+FILTER_LETTERS = {"short": "A", "repetitive": "B", "capitals": "C", "symbols": "D", "copy": "E"}
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order of applying them."""
+    found = filter_audit.audit(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"), tuple(FILTER_LETTERS))
+    letters = F.create_map(*[F.lit(x) for pair in FILTER_LETTERS.items() for x in pair])
+    order = F.array_join(F.transform("order", lambda name: letters[name]), "")
+    counts = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    return found.select("part", order.alias("filter_order"), "step", *counts)
