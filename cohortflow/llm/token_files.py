@@ -6,8 +6,8 @@ Files are made of independent blocks of whole documents. A block notes the bit
 offset of every 256th id, and all stretches between these checkpoints are decoded
 side by side.
 
-The corpus is tokenised twice, once to count and once to write. That costs less
-storage than keeping the ids of all documents in between. The files are Parquet
+The corpus is tokenised once. Its plain ids, two bytes each for vocabularies of up to
+65,536, are stored in between: they are counted first, then sorted and written. The files are Parquet
 tables with one block per row, so that Spark commits them whole or not at all and
 any store that Spark can write to will do.
 
@@ -25,6 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,10 +33,11 @@ from pyspark.sql import types as T
 
 from cohortflow.llm.bpe import SLICE_BYTES, load_codec
 from cohortflow.llm.textbuffers import text_slices
+from cohortflow.sources.storage import new_run_dir
 
 MOST_BITS = 20
 CHECKPOINT = 256
-BLOCK_BYTES = 4 << 20
+BLOCK_IDS = 1 << 20
 
 
 def code_lengths(counts: dict[int, int], most: int = MOST_BITS) -> dict[int, int]:
@@ -133,19 +135,53 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n: int, ids: np.ndarray, length
     return out.T.ravel()[:n]
 
 
-def count_ids(documents: DataFrame, tokenizer: str, text: str = "text") -> dict[int, int]:
-    """How often each id occurs in all texts. Only one row per id comes to the driver."""
+def encode_texts(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Per (id, text) row: ``id``, ``n_tokens`` and its ``ids``, ``end_id`` last, in as few bytes each as the vocabulary needs."""
+    schema = T.StructType([documents.schema["id"]]).add("n_tokens", "long").add("ids", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(tokenizer)
-        total = np.zeros(len(codec.token_bytes), np.int64)
+        width = 2 if max(len(codec.token_bytes) - 1, end_id) < 1 << 16 else 4
+        for batch in batches:
+            for part in text_slices(batch.column(1), SLICE_BYTES):
+                encoded = codec.encode(part)
+                offsets = encoded.row_offsets()
+                ids = np.insert(encoded.all_ids(), offsets[1:], end_id).astype(f"<u{width}")
+                bounds = pa.py_buffer((width * (offsets + np.arange(len(offsets)))).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(part.first, part.rows),
+                        pa.array(np.diff(offsets) + 1),
+                        pa.Array.from_buffers(pa.binary(), part.rows, [None, bounds, pa.py_buffer(ids)]),
+                    ],
+                    schema.names,
+                )
+
+    return documents.select("id", "text").mapInArrow(run, schema)
+
+
+def _plain_ids(column: pa.Array, n: int) -> np.ndarray:
+    """The ids of all rows of an ``ids`` column, which are ``n`` together."""
+    column = column.cast(pa.large_binary())
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(f"<u{(ends[-1] - ends[0]) // n}")
+
+
+def count_ids(encoded: DataFrame) -> dict[int, int]:
+    """How often each id occurs in all texts. Only one row per id comes to the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in text_slices(batch.column(0), SLICE_BYTES):
-                total += codec.encode(part).counts(len(total))
+            if batch.num_rows:
+                found = np.bincount(_plain_ids(batch.column(1), pc.sum(batch.column(0)).as_py()), minlength=len(total))
+                found[: len(total)] += total
+                total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
-    found = documents.select(text).mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n"))
+    found = encoded.select("n_tokens", "ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n"))
     return {i: n for i, n in found.collect()}
 
 
@@ -155,9 +191,10 @@ def write_token_files(
     """Write the ids of every document, each followed by ``end_id``, to a new ``folder``."""
     spark = documents.sparkSession
     source = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    counts = count_ids(source, tokenizer)
-    counts[end_id] = counts.get(end_id, 0) + max(1, source.count())
-    code = Code.of(code_lengths(counts))
+    between = new_run_dir(spark, "plain-token-ids")
+    encode_texts(source, tokenizer, end_id).write.parquet(between)
+    encoded = spark.read.parquet(between)
+    code = Code.of(code_lengths({end_id: 1} | count_ids(encoded)))
     codebook = pa.table({"id": code.ids, "length": code.lengths})
     spark.createDataFrame(codebook).coalesce(1).write.parquet(f"{folder}/codebook")
 
@@ -172,28 +209,32 @@ def write_token_files(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, (codes, lengths) = load_codec(tokenizer), code.encoder()
+        codes, lengths = code.encoder()
         part, block = TaskContext.get().partitionId(), count()
         for batch in batches:
-            for texts in text_slices(batch.column(1), BLOCK_BYTES):
-                encoded = codec.encode(texts)
-                offsets = encoded.row_offsets()
-                bits, checkpoints = pack(np.insert(encoded.all_ids(), offsets[1:], end_id), codes, lengths)
-                whole = pa.array([0, texts.rows], pa.int32())
+            ends = np.concatenate(([0], np.cumsum(batch.column(1).to_numpy())))
+            first = 0
+            while first < batch.num_rows:
+                # Whole documents up to a block's size, or one that is longer.
+                last = max(int(np.searchsorted(ends, ends[first] + BLOCK_IDS, "right")) - 1, first + 1)
+                rows = batch.slice(first, last - first)
+                bits, checkpoints = pack(_plain_ids(rows.column(2), int(ends[last] - ends[first])), codes, lengths)
+                whole = pa.array([0, last - first], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([part], pa.int32()),
                         pa.array([next(block)], pa.int32()),
-                        pa.ListArray.from_arrays(whole, batch.column(0).slice(texts.first, texts.rows)),
-                        pa.ListArray.from_arrays(whole, pa.array(np.diff(offsets) + 1)),
+                        pa.ListArray.from_arrays(whole, rows.column(0)),
+                        pa.ListArray.from_arrays(whole, rows.column(1)),
                         pa.array([checkpoints.astype("<i8").tobytes()], pa.binary()),
                         pa.array([bits], pa.binary()),
                     ],
                     schema.names,
                 )
+                first = last
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = source.repartitionByRange(parts, "id").sortWithinPartitions("id")
+    ordered = encoded.repartitionByRange(parts, "id").sortWithinPartitions("id")
     ordered.mapInArrow(run, schema).write.parquet(f"{folder}/blocks")
 
 
@@ -204,24 +245,21 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     code = Code(codebook["id"].to_numpy(), codebook["length"].to_numpy())
     blocks = spark.read.parquet(f"{folder}/blocks")
     field = T.StructField("id", blocks.schema["documents"].dataType.elementType)
-    schema = T.StructType().add("part", "integer").add("block", "integer").add(field)
-    schema = schema.add("before", "long").add("n_tokens", "long").add("ids", "binary")
+    schema = T.StructType([field]).add("start", "long").add("n_tokens", "long").add("ids", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = code.decoder()
         for batch in batches:
             for i in range(batch.num_rows):
-                part, block, documents, sizes, checkpoints, bits = (c[i] for c in batch.columns)
+                start, documents, sizes, checkpoints, bits = (c[i] for c in batch.columns)
                 sizes = sizes.values.to_numpy()
                 ends = np.cumsum(sizes)
                 ids = unpack(bits.as_py(), np.frombuffer(checkpoints.as_py(), "<i8"), int(ends[-1]), *tables).astype("<u4")
                 offsets = pa.py_buffer(np.concatenate(([0], 4 * ends)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([part.as_py()] * len(sizes), pa.int32()),
-                        pa.array([block.as_py()] * len(sizes), pa.int32()),
                         documents.values,
-                        pa.array(ends - sizes),
+                        pa.array(start.as_py() + ends - sizes),
                         pa.array(sizes),
                         pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(ids)]),
                     ],
@@ -233,8 +271,6 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     # One row per file, then one window per file.
     files = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", earlier(Window.orderBy("part")).alias("files_before"))
     starts = sizes.select("part", "block", earlier(Window.partitionBy("part").orderBy("block")).alias("blocks_before")).join(files, "part")
-    return (
-        blocks.mapInArrow(run, schema)
-        .join(starts, ["part", "block"])
-        .select(F.col("id").alias(key), (F.col("files_before") + F.col("blocks_before") + F.col("before")).alias("start"), "n_tokens", "ids")
-    )
+    start = (F.col("files_before") + F.col("blocks_before")).alias("start")
+    placed = blocks.join(starts, ["part", "block"]).select(start, "documents", "n_tokens", "checkpoints", "bits")
+    return placed.mapInArrow(run, schema).withColumnRenamed("id", key)
