@@ -7,6 +7,8 @@ TABLE_DOCS = {
     "month, with rates and running totals.",
     "fct_monthly_metrics": "Monthly active, new, retained, reactivated and churned customers per country and "
     "business group, with rates; each segment's first month is left out.",
+    "dashboard_kpi_cube": "The monthly metrics in total, per country, per business group and per both, with "
+    "customers counted once at every level.",
 }
 
 COLUMN_DOCS = {
@@ -58,3 +60,8 @@ COLUMN_DOCS = {
         "acquisition_rate": "new_customers / active_customers.",
     },
 }
+
+COLUMN_DOCS["dashboard_kpi_cube"] = {
+    "level": "Which segment columns apply: total, country, group or country_and_group; the others are NULL.",
+    **{c: text for c, text in COLUMN_DOCS["fct_monthly_metrics"].items() if c != "previous_month_retention_rate"},
+}

@@ -8,6 +8,8 @@ from cohortflow.functions.dates import (
     month_start,
     months_since,
     parse_dates,
+    utc_date,
+    utc_midnight,
     year_start,
 )
 from cohortflow.functions.flags import (
@@ -31,5 +33,7 @@ __all__ = [
     "parse_dates",
     "pct_change",
     "safe_divide",
+    "utc_date",
+    "utc_midnight",
     "year_start",
 ]

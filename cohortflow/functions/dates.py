@@ -52,6 +52,16 @@ def month_range(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))
 
 
+def utc_date(t: ColumnOrName) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(t)) / 86_400).cast("int"))
+
+
+def utc_midnight(d: ColumnOrName) -> Column:
+    """The moment a date begins in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86_400)
+
+
 def parse_dates(df: DataFrame, columns: Iterable[str], fmt: str = "yyyy-MM-dd") -> DataFrame:
     """Convert text columns to dates; empty text becomes NULL."""
     for c in columns:

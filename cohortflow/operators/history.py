@@ -1,8 +1,8 @@
 """Type-2 change history of each customer's acquisition group.
 
 Parquet has no MERGE, so a batch is applied by rebuilding only what can
-change: the open versions. Closed versions pass through untouched (no shuffle);
-open versions and the new observations are shuffled together by
+change: the open versions. Closed versions pass through untouched (no shuffle),
+or stay where they are stored; open versions and the new observations are shuffled together by
 ``customer_id`` and one window ordered by observation time finds where the
 group changes, NULL-safely. The same window applies one batch or many, so a
 replay of several missed extracts costs one shuffle, and it gives the same
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions import utc_midnight
 from cohortflow.schemas import SCD_ACQ_ORDERS
 
 KEY = "customer_id"
@@ -139,6 +140,30 @@ def group_change_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def group_trend(months: DataFrame, history: DataFrame) -> DataFrame:
+    """Active customers per month and group, as recorded by the month's end and as grouped today.
+
+    A month before a customer's first version counts under that version's group. The few versions
+    of a customer travel as one list, so months are never multiplied by them.
+    """
+    version = F.struct("valid_from", "valid_to", F.col(VALUE).alias("group"))
+    versions = history.groupBy(KEY).agg(F.sort_array(F.collect_list(version)).alias("versions"))
+    month_end = utc_midnight(F.add_months("activity_month", 1))
+    then = F.filter("versions", lambda v: (v["valid_from"] < month_end) & (v["valid_to"].isNull() | (v["valid_to"] >= month_end)))
+    now = F.filter("versions", lambda v: v["valid_to"].isNull())
+    recorded = F.coalesce(F.get(then, F.lit(0)), F.get("versions", F.lit(0)))["group"]
+    counted = lambda group, at_the_time, today: F.struct(
+        group.alias("business_group"), F.lit(at_the_time).alias("recorded"), F.lit(today).alias("current")
+    )
+    return (
+        months.where(F.col(KEY).isNotNull())
+        .join(versions, KEY, "left")
+        .select("activity_month", F.explode(F.array(counted(recorded, 1, 0), counted(F.get(now, F.lit(0))["group"], 0, 1))).alias("c"))
+        .groupBy("activity_month", "c.business_group")
+        .agg(F.sum("c.recorded").alias("recorded_customers"), F.sum("c.current").alias("current_customers"))
+    )
+
+
 # DuckDB reference SQL: the history replayed over all extracts at once.
 SNAPSHOT_CTE = """
 batch_values AS (

@@ -11,24 +11,37 @@ dropped last, after all lags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import safe_divide
-from cohortflow.schemas import FCT_MONTHLY_METRICS, SEGMENT
+from cohortflow.schemas import FCT_MONTHLY_METRICS, KPI_CUBE, SEGMENT
 
 MONTH_KEYS = ("activity_month", *SEGMENT)
+FLAGS = ("is_cohort_month", "is_retained_from_previous_month", "is_reactivation")
+
+#: Levels of the dashboard's table, with the segment columns of each.
+CUBE_LEVELS = {
+    "total": (),
+    "country": ("customer_country",),
+    "group": ("business_group",),
+    "country_and_group": SEGMENT,
+}
 
 
-def monthly_counts(fact: DataFrame) -> DataFrame:
+def monthly_counts(fact: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """Distinct active, new, retained and reactivated customers per month and segment."""
-    per_customer = fact.groupBy(*MONTH_KEYS, "customer_id").agg(
+    keys = ("activity_month", *segment)
+    per_customer = fact.groupBy(*keys, "customer_id").agg(
         F.max("is_cohort_month").alias("new"),
         F.max("is_retained_from_previous_month").alias("retained"),
         F.max("is_reactivation").alias("reactivated"),
     )
     cid = F.col("customer_id")
-    return per_customer.groupBy(*MONTH_KEYS).agg(
+    return per_customer.groupBy(*keys).agg(
         F.count(cid).alias("active_customers"),
         F.count(F.when(F.col("new") == 1, cid)).alias("new_customers"),
         F.count(F.when(F.col("retained") == 1, cid)).alias("retained_customers"),
@@ -36,9 +49,9 @@ def monthly_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_month(counts: DataFrame) -> DataFrame:
+def with_previous_month(counts: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """Adds the previous present month of the segment and its active count and rates."""
-    w = Window.partitionBy(*SEGMENT).orderBy("activity_month")
+    w = Window.partitionBy(*segment).orderBy("activity_month")
     prev = counts.select(
         "*",
         F.lag("activity_month").over(w).alias("previous_month"),
@@ -47,12 +60,13 @@ def with_previous_month(counts: DataFrame) -> DataFrame:
     return prev.withColumn("previous_month_retention_rate", F.lag("retention_rate").over(w))
 
 
-def monthly_metrics_with_previous(fact: DataFrame) -> DataFrame:
+def monthly_metrics_with_previous(fact: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """All monthly metric columns plus ``previous_month``, first months still present."""
-    m = with_previous_month(monthly_counts(fact))
+    m = with_previous_month(monthly_counts(fact, segment), segment)
     churned = F.col("previous_month_active") - F.col("retained_customers")
     return m.select(
-        *MONTH_KEYS,
+        "activity_month",
+        *segment,
         "active_customers",
         "new_customers",
         "retained_customers",
@@ -80,3 +94,37 @@ def monthly_metrics(fact: DataFrame) -> DataFrame:
     """The monthly metrics mart from customer retention fact rows."""
     out = drop_first_period(monthly_metrics_with_previous(fact))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FCT_MONTHLY_METRICS.fields])
+
+
+def kpi_cube(fact: DataFrame) -> DataFrame:
+    """The monthly metrics in total, per country, per group and per both, as one table with a ``level``.
+
+    Customers are counted anew at every level, since one with two countries counts once in total.
+    The fact is shuffled once, by month and customer; every level counts from there.
+    """
+    spread = fact.select(*MONTH_KEYS, "customer_id", *FLAGS).repartition("activity_month", "customer_id")
+    rows = spread.groupBy(*MONTH_KEYS, "customer_id").agg(*[F.max(flag).alias(flag) for flag in FLAGS])
+    levels = []
+    for level, segment in CUBE_LEVELS.items():
+        metrics = drop_first_period(monthly_metrics_with_previous(rows, segment))
+        unused = {c: F.lit(None).cast("string") for c in SEGMENT if c not in segment}
+        levels.append(metrics.withColumns({"level": F.lit(level), **unused}).select(*[F.col(f.name).cast(f.dataType) for f in KPI_CUBE.fields]))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def restated_metrics(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of monthly metrics that are new or differ from those published, with both values."""
+    compared = ("active_customers", "new_customers", "retained_customers", "reactivated_customers", "previous_month_active")
+    p, c = published.alias("p"), current.alias("c")
+    same_row = reduce(Column.__and__, [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in MONTH_KEYS])
+    same_values = reduce(Column.__and__, [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in compared])
+    shown = ("active_customers", "new_customers", "retention_rate")
+    return (
+        c.join(p, same_row, "left")
+        .where(F.col("p.activity_month").isNull() | ~same_values)
+        .select(
+            *[f"c.{k}" for k in MONTH_KEYS],
+            *[F.col(f"{side}.{k}").alias(f"{name}_{k}") for k in shown for side, name in (("p", "published"), ("c", "current"))],
+            (F.col("c.retention_rate") - F.col("p.retention_rate")).alias("retention_rate_change"),
+        )
+    )

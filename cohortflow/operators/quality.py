@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import pct_change
 from cohortflow.operators.dimension import DIM_CUSTOMERS_CTE
+from cohortflow.operators.profiling import since_month
 from cohortflow.operators.staging import STAGED_ACTIVITY_CTE
 
 ERROR = "error"
@@ -70,6 +71,17 @@ def check_one_value_per_key(df: DataFrame, key: str, column: str, count_name: st
     )
 
 
+def customers_behind(failures: DataFrame, relation: DataFrame | None = None) -> DataFrame:
+    """Non-NULL customers that a check's failing rows stand for.
+
+    The rows name them, or, if ``relation`` is given, hold values that its rows are looked up by.
+    """
+    if relation is not None:
+        value = next(c for c in failures.columns if c in relation.columns)
+        failures = relation.join(failures.select(value), value, "left_semi")
+    return failures.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+
+
 def check_active_components(metrics: DataFrame) -> DataFrame:
     """Monthly rows whose active count differs from new + retained + reactivated."""
     total = F.col("retained_customers") + F.col("reactivated_customers") + F.col("new_customers")
@@ -100,11 +112,11 @@ def monthly_record_counts(staged: DataFrame) -> DataFrame:
 def check_volume_spike(staged: DataFrame, since: str = "2024-01-01", threshold: float = 50.0) -> DataFrame:
     """Start months whose period count rose by more than ``threshold`` percent.
 
-    Months before ``since`` are removed before the previous month is looked up,
-    and only rises fire. The window runs over one row per month, a set bounded
+    Months before ``since`` are removed, by a filter that reaches the scan, before the
+    previous month is looked up, and only rises fire. The window runs over one row per month, a set bounded
     by the calendar, not by the data.
     """
-    counts = monthly_record_counts(staged.where(F.col("cohort_month") >= F.trunc(F.lit(since).cast("date"), "month")))
+    counts = monthly_record_counts(since_month(staged, "from_date", since))
     w = Window.orderBy("cohort_month")
     with_prev = counts.select(
         "cohort_month", "record_count", F.lag("record_count").over(w).alias("previous_month_count")

@@ -55,7 +55,11 @@ def customer_retention_fact(periods: DataFrame, dim: DataFrame) -> DataFrame:
     ``periods`` are staged (valid) periods; ``dim`` is the customer dimension,
     either row by row or already counted as ``segment_copies``.
     """
-    months = customer_months(periods)
+    return label_months(customer_months(periods), dim)
+
+
+def label_months(months: DataFrame, dim: DataFrame) -> DataFrame:
+    """The fact from distinct customer-months, as ``customer_months`` gives them."""
     segments = count_copies(dim)
     joined = months.join(segments, "customer_id", "left")
 

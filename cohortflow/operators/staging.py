@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions import days_between, month_start, year_start
+from cohortflow.functions import days_between, month_start, utc_date, year_start
 
 STAGED_ACTIVITY_COLUMNS = (
     "customer_id",
@@ -47,11 +47,21 @@ def valid_periods(raw: DataFrame) -> DataFrame:
 
 
 def observed_until(periods: DataFrame) -> date:
-    """First day of the month after the latest period start: the months before it are complete."""
-    latest = periods.agg(F.add_months(F.trunc(F.max("from_date"), "month"), 1)).first()[0]
+    """First day of the month after the latest period start: the months before it are complete.
+
+    Periods booked to start after they were loaded say nothing about the months in between,
+    so they don't count. ``periods`` need ``loaded_at``.
+    """
+    begun = periods.where(F.col("from_date") <= utc_date("loaded_at"))
+    latest = begun.agg(F.add_months(F.trunc(F.max("from_date"), "month"), 1)).first()[0]
     return latest or date(1970, 1, 1)
 
 
+def data_month(periods: DataFrame) -> date:
+    """The month of the latest period start."""
+    return periods.agg(month_start(F.max("from_date"))).first()[0] or date(1970, 1, 1)
+
+
 def stage_activity(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     """Valid periods with duration in days and the period's own start month and year.
 

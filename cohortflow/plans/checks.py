@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators import dimension, monthly, quality, retention
+from cohortflow.operators import activity, dimension, monthly, quality, retention
 from cohortflow.plans.concurrency import run_together
 from cohortflow.plans.marts import Staged, stage_all
 from cohortflow.sources import new_run_dir, read_source
-from cohortflow.sources.sinks import store_failures, write_table
+from cohortflow.sources.sinks import register_table, store_failures, write_table
 
 ACTIVITY_NOT_NULL_COLUMNS = ("subscription_id", "from_date", "to_date")
 
@@ -112,28 +112,85 @@ class CheckSpec:
     target: str
     severity: str
 
+    @property
+    def table(self) -> str:
+        """Name of the table that holds the failing rows of the latest run."""
+        return f"failed_{self.check_type}__{self.target.replace('.', '__')}"
+
+
+def _store_failures(spark: SparkSession, run: str, checks: list[tuple[CheckSpec, DataFrame]]) -> list[DataFrame]:
+    """Store each check's failing rows and show them, in place of the last run's, under the check's table name."""
+
+    def store(spec: CheckSpec, violations: DataFrame) -> DataFrame:
+        stored = store_failures(violations, f"{run}/failures", spec.table)
+        register_table(spark, stored)
+        return stored.read(spark)
+
+    return run_together([(lambda spec=spec, v=violations: store(spec, v)) for spec, violations in checks])
+
+
+def master_data_checks(spark: SparkSession, data_dir: str, st: Staged, dim: DataFrame) -> list[tuple[CheckSpec, DataFrame]]:
+    """The five checks of customer and acquisition records, with their failing rows."""
+    countries = read_source(spark, data_dir, "customer_country")
+    taxonomy = read_source(spark, data_dir, "taxonomy_business_category")
+    group = "taxonomy_business_category_group"
+    return [
+        (CheckSpec("unique", "stg_customers.customer_id", quality.ERROR), quality.check_unique(st.customers, "customer_id")),
+        (CheckSpec("unique", "dim_customers.customer_id", quality.ERROR), quality.check_unique(dim, "customer_id")),
+        (
+            CheckSpec("accepted_values", "stg_customers.customer_country", quality.WARN),
+            quality.check_accepted_values(st.customers, "customer_country", countries, "customer_country"),
+        ),
+        (
+            CheckSpec("relationships", f"stg_acq_orders.{group}", quality.WARN),
+            quality.check_relationships(st.acq_orders, group, taxonomy, "business_group"),
+        ),
+        (
+            CheckSpec("one_group_per_customer", "raw_acq_orders", quality.ERROR),
+            quality.check_one_value_per_key(read_source(spark, data_dir, "raw_acq_orders"), "customer_id", group),
+        ),
+    ]
+
+
+def master_data_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers behind failing master-data checks, those with the most months of activity first."""
+    run = new_run_dir(spark, "master_data_worklist")
+    st = stage_all(spark, data_dir)
+    checks = master_data_checks(spark, data_dir, st, dimension.dim_customers(st.customers, st.acq_orders))
+    relations = {"accepted_values": st.customers, "relationships": st.acq_orders}
+    failing = _union(
+        [
+            quality.customers_behind(rows, relations.get(spec.check_type)).select(
+                F.lit(spec.check_type).alias("check_type"), F.lit(spec.target).alias("target"), "customer_id"
+            )
+            for (spec, _), rows in zip(checks, _store_failures(spark, run, checks))
+        ]
+    )
+    failing = write_table(failing, f"{run}/worklist").read(spark)
+    periods = st.activity.join(failing.select("customer_id").distinct(), "customer_id", "left_semi")
+    months = activity.customer_activity_monthly(periods).groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months"))
+    return (
+        failing.join(months, "customer_id", "left")
+        .select("check_type", "target", "customer_id", F.coalesce("active_months", F.lit(0)).alias("active_months"))
+        .orderBy(F.desc("active_months"), "customer_id", "check_type", "target")
+    )
+
 
 def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all sixteen checks, store each one's failing rows, return one summary row each.
 
-    The fact and the monthly mart are built once and stored unpartitioned as
+    The dimension, the fact and the monthly mart are built once and stored unpartitioned as
     check inputs (the checks need no month layout); the checks on them read the
-    stored tables. Failure tables are written concurrently. The summary is
+    stored tables. Failing rows are written concurrently and can be queried as
+    ``failed_<check>__<target>``; each run replaces those of the last. The summary is
     returned even when checks fail.
     """
     run = new_run_dir(spark, "data_tests_run")
-    failures_root = f"{run}/failures"
     st = stage_all(spark, data_dir)
-    dim = dimension.dim_customers(st.customers, st.acq_orders)
+    dim = write_table(dimension.dim_customers(st.customers, st.acq_orders), f"{run}/dim_customers").read(spark)
     fact = write_table(retention.customer_retention_fact(st.activity, dim), f"{run}/fct_customer_retention").read(spark)
     metrics = write_table(monthly.monthly_metrics(fact), f"{run}/fct_monthly_metrics").read(spark)
-    countries = read_source(spark, data_dir, "customer_country")
-    taxonomy = read_source(spark, data_dir, "taxonomy_business_category")
-
-    checks: list[tuple[CheckSpec, DataFrame]] = [
-        (CheckSpec("unique", "stg_customers.customer_id", quality.ERROR), quality.check_unique(st.customers, "customer_id")),
-        (CheckSpec("unique", "dim_customers.customer_id", quality.ERROR), quality.check_unique(dim, "customer_id")),
-    ]
+    checks = master_data_checks(spark, data_dir, st, dim)
     for rel, df in [
         ("stg_customers", st.customers),
         ("stg_acq_orders", st.acq_orders),
@@ -145,36 +202,16 @@ def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for col in ACTIVITY_NOT_NULL_COLUMNS:
         checks.append((CheckSpec("not_null", f"stg_activity.{col}", quality.ERROR), quality.check_not_null(st.activity, col)))
     checks += [
-        (
-            CheckSpec("accepted_values", "stg_customers.customer_country", quality.WARN),
-            quality.check_accepted_values(st.customers, "customer_country", countries, "customer_country"),
-        ),
-        (
-            CheckSpec("relationships", "stg_acq_orders.taxonomy_business_category_group", quality.WARN),
-            quality.check_relationships(st.acq_orders, "taxonomy_business_category_group", taxonomy, "business_group"),
-        ),
-        (
-            CheckSpec("one_group_per_customer", "raw_acq_orders", quality.ERROR),
-            quality.check_one_value_per_key(
-                read_source(spark, data_dir, "raw_acq_orders"), "customer_id", "taxonomy_business_category_group"
-            ),
-        ),
         (CheckSpec("active_components", "fct_monthly_metrics", quality.ERROR), quality.check_active_components(metrics)),
         (CheckSpec("retained_bound", "fct_monthly_metrics", quality.ERROR), quality.check_retained_bound(metrics)),
         (CheckSpec("volume_spike", "stg_activity", quality.WARN), quality.check_volume_spike(st.activity)),
     ]
 
-    stored_failures = run_together(
-        [
-            (lambda spec=spec, v=violations: store_failures(v, failures_root, f"{spec.check_type}__{spec.target.replace('.', '__')}"))
-            for spec, violations in checks
-        ]
-    )
+    stored_failures = _store_failures(spark, run, checks)
     summaries = []
     for (spec, _), stored in zip(checks, stored_failures):
         summaries.append(
-            stored.read(spark)
-            .agg(F.count(F.lit(1)).alias("failures"))
+            stored.agg(F.count(F.lit(1)).alias("failures"))
             .select(
                 F.lit(spec.check_type).alias("check_type"),
                 F.lit(spec.target).alias("target"),

@@ -1,10 +1,13 @@
 """Acquisition-group history jobs: build, resume, list, look up and count changes.
 
-The history lives in a store folder. Each applied extract writes a complete new
-history version into its own subfolder (never over the one it read) and then
-appends one row to the store's log of applied extracts; the log is the commit.
-A run that stops between the two leaves an orphan folder the log never names,
-so a restart resumes from the last logged version without loss or repeats.
+The history lives in a store folder. Each applied extract adds one folder with the versions
+it closed and all versions that are open after it. Closed versions never change again, so
+their files stay as they are; the history is the closed versions of all folders and the open
+ones of the latest. The extract counts as applied once a row in the store's log names its
+folder. A run that stops before that leaves a folder nobody reads, and a restart continues
+from the last logged extract without loss or repeats.
+
+The history can be queried as ``scd_acq_orders``; listing, lookups and trends read that.
 """
 
 from __future__ import annotations
@@ -17,42 +20,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.operators import history
+from cohortflow.operators.activity import customer_activity_monthly
 from cohortflow.plans.concurrency import run_together
+from cohortflow.plans.marts import stage_all
 from cohortflow.schemas import SCD_ACQ_ORDERS
-from cohortflow.sources import new_run_dir, read_source
+from cohortflow.sources import new_run_dir, read_source, source_version
+from cohortflow.sources.sinks import is_built_from
 from cohortflow.sources.storage import path_exists
 
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("extracted_at", T.TimestampType(), False),
-        T.StructField("history_path", T.StringType(), False),
+        T.StructField("extract", T.StringType(), False),
         T.StructField("skipped_path", T.StringType(), False),
     ]
 )
 
+HISTORY_NAME = "scd_acq_orders"
 AS_OF = "2025-03-20T00:00:00Z"
 
 
 class SnapshotStore:
-    """A folder holding history versions and the log of applied extracts."""
+    """A folder holding versions by extract and state, and the log of applied extracts."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/applied_extracts"
+        self.versions_path = f"{self.root}/versions"
 
     def applied(self, spark: SparkSession) -> list[tuple[datetime, str]]:
-        """Applied extract times with their history folders, oldest first (one row per extract)."""
+        """Applied extract times with the names of their folders, oldest first (one row per extract)."""
         if not path_exists(spark, self.log_path):
             return []
         rows = spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        return sorted((r.extracted_at, r.history_path) for r in rows)
+        return sorted((r.extracted_at, r.extract) for r in rows)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The history after the last applied extract (empty before the first)."""
-        done = self.applied(spark)
+    def _current(self, extracts: list[str]) -> str:
+        """SQL condition for the versions that make up the history."""
+        names = ", ".join(f"'{e}'" for e in extracts)
+        return f"(state = 'closed' AND extract IN ({names})) OR (state = 'open' AND extract = '{extracts[-1]}')"
+
+    def latest(self, spark: SparkSession, only_open: bool = False) -> DataFrame:
+        """The history after the last applied extract (empty before the first), or its open versions."""
+        done = [name for _, name in self.applied(spark)]
         if not done:
             return history.empty_history(spark)
-        return spark.read.schema(SCD_ACQ_ORDERS).parquet(done[-1][1])
+        stored = spark.read.schema(T.StructType([*SCD_ACQ_ORDERS.fields]).add("extract", "string").add("state", "string"))
+        rows = stored.parquet(self.versions_path).where(self._current(done))
+        return (rows.where("state = 'open'") if only_open else rows).select(*SCD_ACQ_ORDERS.fieldNames())
 
     def skipped(self, spark: SparkSession) -> DataFrame:
         """Customers skipped for conflicting groups, per applied extract."""
@@ -62,24 +77,28 @@ class SnapshotStore:
         paths = [r.skipped_path for r in spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()]
         return spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, spark: SparkSession, t: datetime, new_history: DataFrame, skipped: DataFrame) -> str:
-        """Store a new history version and skipped list, then log the extract as applied.
-
-        Returns the folder of the new history version.
-        """
-        tag = uuid.uuid4().hex[:12]
-        hist_path = f"{self.root}/history-{tag}"
-        skip_path = f"{self.root}/skipped-{tag}"
+    def commit(self, spark: SparkSession, t: datetime, versions: DataFrame, skipped: DataFrame) -> None:
+        """Store the versions an extract closed or left open and its skipped list, then log it as applied."""
+        extract = f"x{uuid.uuid4().hex[:12]}"
+        skip_path = f"{self.root}/skipped-{extract}"
+        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        rows = versions.select(*SCD_ACQ_ORDERS.fieldNames(), state.alias("state"))
         run_together(
             [
-                lambda: new_history.select(*SCD_ACQ_ORDERS.fieldNames()).write.mode("errorifexists").parquet(hist_path),
+                lambda: rows.write.mode("errorifexists").partitionBy("state").parquet(f"{self.versions_path}/extract={extract}"),
                 lambda: skipped.write.mode("errorifexists").parquet(skip_path),
             ]
         )
-        spark.createDataFrame([(t, hist_path, skip_path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
-        return hist_path
+        spark.createDataFrame([(t, extract, skip_path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def publish(self, spark: SparkSession, version: str) -> None:
+        """Let ``scd_acq_orders`` show the history as it is now, noting the version of its extracts."""
+        done = [name for _, name in self.applied(spark)]
+        if done:
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {HISTORY_NAME} TBLPROPERTIES ('built_from' = '{version}', 'stored_at' = '{self.root}') AS "
+                f"SELECT {', '.join(SCD_ACQ_ORDERS.fieldNames())} FROM parquet.`{self.versions_path}` WHERE {self._current(done)}"
+            )
 
 
 def extract_times(extracts: DataFrame) -> list[datetime]:
@@ -91,53 +110,58 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
     """Apply, one at a time, every extract later than the last one the store applied."""
     done = store.applied(spark)
     last = done[-1][0] if done else None
-    current = store.latest(spark)
     for t in extract_times(extracts):
         if last is not None and t <= last:
             continue
         observations = history.batch_observations(extracts.where(F.col(history.TIME) == F.lit(t))).persist()
         try:
-            new_history = history.apply_observations(current, history.usable_from(observations))
-            written = store.commit(spark, t, new_history, history.conflicts_from(observations))
+            versions = history.apply_observations(store.latest(spark, only_open=True), history.usable_from(observations))
+            store.commit(spark, t, versions, history.conflicts_from(observations))
         finally:
             observations.unpersist()
-        current = spark.read.schema(SCD_ACQ_ORDERS).parquet(written)
         last = t
-    return current
+    return store.latest(spark)
 
 
-def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every extract into a new store; returns the stored history."""
-    store = SnapshotStore(new_run_dir(spark, "acq_orders_snapshot"))
-    return advance_snapshot(spark, store, read_source(spark, data_dir, "acq_order_extracts"))
+def _advance_and_publish(spark: SparkSession, data_dir: str, store: SnapshotStore) -> DataFrame:
+    version = source_version(spark, data_dir, "acq_order_extracts")
+    current = advance_snapshot(spark, store, read_source(spark, data_dir, "acq_order_extracts"))
+    store.publish(spark, version)
+    return current
 
 
 def acq_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of acquisition groups from the monthly extracts."""
-    return build_history(spark, data_dir)
+    """Type-2 history of acquisition groups: every extract replayed into a new store."""
+    return _advance_and_publish(spark, data_dir, SnapshotStore(new_run_dir(spark, "acq_orders_snapshot")))
 
 
 def resume_snapshot(spark: SparkSession, data_dir: str, store_root: str) -> DataFrame:
     """Continue a stored history with the extracts it has not applied yet."""
-    return advance_snapshot(spark, SnapshotStore(store_root), read_source(spark, data_dir, "acq_order_extracts"))
+    return _advance_and_publish(spark, data_dir, SnapshotStore(store_root))
 
 
-def replayed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of all extracts in one pass (one shuffle), equal to the stored replay."""
-    extracts = read_source(spark, data_dir, "acq_order_extracts")
-    return history.apply_batches(history.empty_history(spark), extracts)
+def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as last stored; built and stored first if there is none of the present extracts."""
+    if not is_built_from(spark, HISTORY_NAME, source_version(spark, data_dir, "acq_order_extracts")):
+        return acq_orders_snapshot(spark, data_dir)
+    return spark.table(HISTORY_NAME)
 
 
 def snapshot_history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """History by customer, newest version first, with ``is_closed``."""
-    return history.snapshot_history(replayed_history(spark, data_dir))
+    return history.snapshot_history(stored_history(spark, data_dir))
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's acquisition group as recorded at 2025-03-20 00:00 UTC."""
-    return history.snapshot_as_of(replayed_history(spark, data_dir), AS_OF)
+    return history.snapshot_as_of(stored_history(spark, data_dir), AS_OF)
 
 
 def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of group changes per extract and transition."""
-    return history.group_change_counts(replayed_history(spark, data_dir))
+    return history.group_change_counts(stored_history(spark, data_dir))
+
+
+def group_trend_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active customers per business group, as recorded at the time and as grouped today."""
+    return history.group_trend(customer_activity_monthly(stage_all(spark, data_dir).activity), stored_history(spark, data_dir))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
 from cohortflow.operators import activity, cohorts, dimension, monthly, retention, staging
 from cohortflow.plans.concurrency import run_together
 from cohortflow.schemas import (
@@ -16,8 +17,15 @@ from cohortflow.schemas import (
     FCT_MONTHLY_METRICS,
     SEGMENT,
 )
-from cohortflow.sources import new_run_dir, read_source
-from cohortflow.sources.sinks import publish_table, publish_view, register_table, shuffle_partitions, write_clustered
+from cohortflow.sources import new_run_dir, read_source, source_version
+from cohortflow.sources.sinks import (
+    is_built_from,
+    publish_table,
+    publish_view,
+    register_table,
+    shuffle_partitions,
+    write_clustered,
+)
 from cohortflow.sources.storage import StoredTable
 
 
@@ -120,30 +128,41 @@ def store_monthly_metrics(spark: SparkSession, mart: DataFrame, run: str):
     )
 
 
-def _named(spark: SparkSession, mart: StoredTable) -> StoredTable:
-    """Make a freshly stored mart readable by its name."""
-    register_table(spark, mart)
+FACT_SOURCES = ("raw_activity", "raw_customers", "raw_acq_orders")
+
+
+def _named(spark: SparkSession, mart: StoredTable, version: str) -> StoredTable:
+    """Make a freshly stored mart readable by its name, noting the version of its sources."""
+    register_table(spark, mart, COLUMN_DOCS[mart.name], TABLE_DOCS[mart.name], version)
     return mart
 
 
+def stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A mart as last stored under its name; built and stored first if there is none from the present sources."""
+    build = {"fct_customer_retention": customer_retention_fact, "fct_monthly_metrics": monthly_metrics}[name]
+    if not is_built_from(spark, name, source_version(spark, data_dir, *FACT_SOURCES)):
+        build(spark, data_dir)
+    return spark.table(name)
+
+
 def customer_retention_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active customer-month labelled new, retained or reactivated, with cohort and segment; stored as ``fct_customer_retention``."""
-    run = new_run_dir(spark, "customer_retention_fact")
-    return _named(spark, store_fact(spark, build_fact(spark, data_dir), run)).read(spark)
+    run, version = new_run_dir(spark, "customer_retention_fact"), source_version(spark, data_dir, *FACT_SOURCES)
+    return _named(spark, store_fact(spark, build_fact(spark, data_dir), run), version).read(spark)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention curve of each cohort and segment with rates and running totals; stored as ``fct_cohort_retention``."""
-    run = new_run_dir(spark, "cohort_retention")
+    run, version = new_run_dir(spark, "cohort_retention"), source_version(spark, data_dir, *FACT_SOURCES)
     mart = cohorts.cohort_retention(build_fact(spark, data_dir))
-    return _named(spark, store_cohort_retention(spark, mart, run)).read(spark)
+    return _named(spark, store_cohort_retention(spark, mart, run), version).read(spark)
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly active, new, retained, reactivated and churned customers with rates per segment; stored as ``fct_monthly_metrics``."""
-    run = new_run_dir(spark, "monthly_metrics")
+    run, version = new_run_dir(spark, "monthly_metrics"), source_version(spark, data_dir, *FACT_SOURCES)
     mart = monthly.monthly_metrics(build_fact(spark, data_dir))
-    return _named(spark, store_monthly_metrics(spark, mart, run)).read(spark)
+    return _named(spark, store_monthly_metrics(spark, mart, run), version).read(spark)
 
 
 def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +172,7 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     expensive customer shuffle runs once per night. Returns rows written per
     relation, counted from storage.
     """
-    run = new_run_dir(spark, "retention_build_all")
+    run, version = new_run_dir(spark, "retention_build_all"), source_version(spark, data_dir, *FACT_SOURCES)
     st = stage_all(spark, data_dir)
     publish_view(activity.customer_activity_first(st.activity), "int_customer_activity_first")
     publish_view(activity.customer_activity_monthly(st.activity), "int_customer_activity_monthly")
@@ -174,7 +193,7 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     for mart in (fact, cohort, month):
-        register_table(spark, mart)
+        _named(spark, mart, version)
     counts = [
         t.read(spark).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("relation"), "row_count")
         for n, t in [

@@ -5,18 +5,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
 from cohortflow.functions import months_since
-from cohortflow.operators import dimension, lifecycle, monthly, reports, staging
-from cohortflow.plans.marts import build_fact, stage_all
-from cohortflow.sources import read_source
+from cohortflow.operators import dimension, lifecycle, monthly, reports, retention, staging, tenure
+from cohortflow.operators.activity import expand_months
+from cohortflow.plans.marts import FACT_SOURCES, stage_all, stored_mart
+from cohortflow.schemas import KPI_CUBE
+from cohortflow.sources import new_run_dir, read_source, source_version
+from cohortflow.sources.sinks import publish_table, write_table
 from cohortflow.sources.seeds import COUNTRY_DISPLAY_ORDER, seed_values
 
 RESTATEMENT_CUTOFF = "2025-01-01T00:00:00Z"
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.monthly_metrics(build_fact(spark, data_dir))
+    return stored_mart(spark, data_dir, "fct_monthly_metrics")
+
+
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_mart(spark, data_dir, "fct_customer_retention")
 
 
 def retention_trend_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +47,7 @@ def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly metric rows whose previous segment row is not the month before."""
-    m = monthly.drop_first_period(monthly.monthly_metrics_with_previous(build_fact(spark, data_dir)))
+    m = monthly.drop_first_period(monthly.monthly_metrics_with_previous(_fact(spark, data_dir)))
     gap = months_since("activity_month", "previous_month") - 1
     return m.where(gap >= 1).select(
         "activity_month",
@@ -55,6 +64,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_all(spark, data_dir).activity
 
 
+def _with_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_activity(read_source(spark, data_dir, "raw_activity"), keep_loaded_at=True)
+
+
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort triangle across segments: share active 0 to 12 months after the first month."""
     return lifecycle.cohort_retention_matrix(_staged(spark, data_dir))
@@ -72,8 +85,7 @@ def reactivation_gap_distribution(spark: SparkSession, data_dir: str) -> DataFra
 
 def cohort_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose cohort moves once periods loaded from 2025-01-01 count."""
-    staged = staging.stage_activity(read_source(spark, data_dir, "raw_activity"), keep_loaded_at=True)
-    return lifecycle.cohort_restatement(staged, RESTATEMENT_CUTOFF)
+    return lifecycle.cohort_restatement(_with_load_time(spark, data_dir), RESTATEMENT_CUTOFF)
 
 
 def activity_customers_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +99,7 @@ def activity_customers_without_profile(spark: SparkSession, data_dir: str) -> Da
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active customers per month and segment."""
-    return lifecycle.approx_monthly_active_customers(build_fact(spark, data_dir))
+    return lifecycle.approx_monthly_active_customers(_fact(spark, data_dir))
 
 
 def approx_subscription_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +115,73 @@ def subscription_length_by_group(spark: SparkSession, data_dir: str) -> DataFram
 
 def customer_status_flow(spark: SparkSession, data_dir: str, observed_until: date | None = None) -> DataFrame:
     """New, retained, reactivated and churned customers per month and segment, churn dated when it happens."""
-    until = observed_until or staging.observed_until(_staged(spark, data_dir))
-    return lifecycle.customer_status_flow(build_fact(spark, data_dir), until)
+    until = observed_until or staging.observed_until(_with_load_time(spark, data_dir))
+    return lifecycle.customer_status_flow(_fact(spark, data_dir), until)
+
+
+def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly metrics at four levels from the stored fact, published as table ``dashboard_kpi_cube``."""
+    run, version = new_run_dir(spark, "dashboard_kpi_cube"), source_version(spark, data_dir, *FACT_SOURCES)
+    name = "dashboard_kpi_cube"
+    publish_table(
+        spark,
+        monthly.kpi_cube(_fact(spark, data_dir)),
+        name,
+        f"{run}/{name}",
+        schema=KPI_CUBE,
+        column_comments=COLUMN_DOCS[name],
+        table_comment=TABLE_DOCS[name],
+        built_from=version,
+    )
+    return spark.table(name)
+
+
+def monthly_metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures published by 2025-01-01 that later loads changed, with old and new values.
+
+    Periods are expanded into customer-months once, keeping the first start known by then
+    beside the first of all; both versions of the metrics come from there.
+    """
+    loaded_in_time = F.col("loaded_at") < F.lit(RESTATEMENT_CUTOFF).cast("timestamp")
+    months = expand_months(_with_load_time(spark, data_dir), "from_date", "loaded_at").groupBy("customer_id", "activity_month")
+    run = new_run_dir(spark, "monthly_metrics_restatement")
+    stored = write_table(
+        months.agg(
+            F.min("from_date").alias("month_first_start"), F.min(F.when(loaded_in_time, F.col("from_date"))).alias("known_first_start")
+        ),
+        f"{run}/customer_months",
+    ).read(spark)
+    st = stage_all(spark, data_dir)
+    segments = dimension.segment_copies(st.customers, st.acq_orders)
+    known = stored.where("known_first_start IS NOT NULL").withColumn("month_first_start", F.col("known_first_start"))
+    over = F.col("activity_month") < F.to_date(F.lit(RESTATEMENT_CUTOFF[:10]))
+    published, current = (monthly.monthly_metrics(retention.label_months(m, segments)).where(over) for m in (known, stored))
+    return monthly.restated_metrics(published, current)
+
+
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uninterrupted subscription spells of each customer, with the gap before each."""
+    return tenure.subscription_spells(_staged(spark, data_dir))
+
+
+def daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, starting and stopping customers per calendar day."""
+    return tenure.daily_active_customers(subscription_spells(spark, data_dir))
+
+
+def activity_load_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the earliest month that its rows can change in the marts."""
+    return tenure.activity_load_watermark(read_source(spark, data_dir, "raw_activity"))
+
+
+def first_lapse_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new customers still active without a break, per business group and tenure."""
+    st = stage_all(spark, data_dir)
+    segments = dimension.segment_copies(st.customers, st.acq_orders)
+    return tenure.first_lapse_survival(st.activity, segments, staging.data_month(st.activity))
+
+
+def cohort_revenue_free_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected remaining active months per cohort, a lifetime value without prices."""
+    periods = _staged(spark, data_dir)
+    return tenure.remaining_months_by_cohort(periods, staging.data_month(periods))

@@ -107,6 +107,13 @@ FCT_MONTHLY_METRICS = T.StructType(
     ]
 )
 
+KPI_CUBE = T.StructType(
+    [
+        T.StructField("level", T.StringType(), True),
+        *[f for f in FCT_MONTHLY_METRICS.fields if f.name != "previous_month_retention_rate"],
+    ]
+)
+
 DIM_CUSTOMERS = T.StructType(
     [
         T.StructField("customer_id", T.LongType(), True),

@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cohortflow.sources.storage import StoredTable
+from cohortflow.sources.storage import StoredTable, path_exists
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -105,6 +105,7 @@ def publish_table(
     column_comments: Mapping[str, str] | None = None,
     table_comment: str | None = None,
     writers: int | None = None,
+    built_from: str = "",
 ) -> StoredTable:
     """Write ``df`` as catalogued table ``name`` at ``path``, with descriptions.
 
@@ -123,7 +124,7 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     stored = StoredTable(name, path, schema or df.schema, tuple(partition_by), True)
-    register_table(spark, stored, column_comments, table_comment)
+    register_table(spark, stored, column_comments, table_comment, built_from)
     return stored
 
 
@@ -131,28 +132,67 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a catalogued table; none if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def _described(spark: SparkSession, name: str) -> tuple:
+    """What the catalogue says about a table besides where its files are."""
+    columns = {(c.name, c.dataType, c.description or "", c.isPartition) for c in spark.catalog.listColumns(name)}
+    return columns, spark.catalog.getTable(name).description or ""
+
+
 def register_table(
     spark: SparkSession,
     stored: StoredTable,
     column_comments: Mapping[str, str] | None = None,
     table_comment: str | None = None,
+    built_from: str = "",
 ) -> None:
     """Let the catalogued table ``stored.name`` show a table that is completely written.
 
-    Only the catalogue entry of an earlier version is replaced; its files stay. A table
-    whose files belong to the catalogue is refused, since replacing it would delete them.
+    An earlier version with the same columns and descriptions is repointed in one step, so
+    readers always find a complete table; its files stay. A table whose files belong to the
+    catalogue is refused, since replacing it would delete them. ``built_from`` identifies the
+    source files, so that readers can tell whether the table is up to date.
+
+    Partitions are found by listing folders, not kept in the catalogue: registering thousands
+    of months would take longer than writing them, and could not be done in one step.
     """
+    comments = column_comments or {}
     if spark.catalog.tableExists(stored.name):
         if spark.catalog.getTable(stored.name).tableType != "EXTERNAL":
             raise ValueError(f"{stored.name} exists and owns its files; it is not replaced")
+        wanted = {
+            (f.name, f.dataType.simpleString(), comments.get(f.name, ""), f.name in stored.partition_by) for f in stored.schema.fields
+        }
+        if _described(spark, stored.name) == (wanted, table_comment or ""):
+            spark.sql(f"ALTER TABLE {stored.name} SET LOCATION {_quoted(stored.path)}")
+            _set_origin(spark, stored, built_from)
+            return
         spark.sql(f"DROP TABLE {stored.name}")
-    comments = column_comments or {}
     columns = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT {_quoted(comments[f.name])}" if f.name in comments else "")
         for f in stored.schema.fields
     )
     parts = f"PARTITIONED BY ({', '.join(stored.partition_by)})" if stored.partition_by else ""
     about = f"COMMENT {_quoted(table_comment)}" if table_comment else ""
-    spark.sql(f"CREATE TABLE {stored.name} ({columns}) USING parquet {parts} LOCATION {_quoted(stored.path)} {about}")
-    if stored.partition_by:
-        spark.catalog.recoverPartitions(stored.name)
+    # The setting belongs to a session of its own; both sessions share the catalogue.
+    session = spark.newSession()
+    session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    session.sql(f"CREATE TABLE {stored.name} ({columns}) USING parquet {parts} LOCATION {_quoted(stored.path)} {about}")
+    _set_origin(spark, stored, built_from)
+
+
+def _set_origin(spark: SparkSession, stored: StoredTable, built_from: str) -> None:
+    properties = f"'built_from' = {_quoted(built_from)}, 'stored_at' = {_quoted(stored.path)}"
+    spark.sql(f"ALTER TABLE {stored.name} SET TBLPROPERTIES ({properties})")
+
+
+def is_built_from(spark: SparkSession, name: str, version: str) -> bool:
+    """Whether a catalogued table was built from these source files and still has its own."""
+    found = table_properties(spark, name)
+    return bool(version) and found.get("built_from") == version and path_exists(spark, found["stored_at"])

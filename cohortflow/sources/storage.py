@@ -8,8 +8,10 @@ falls back to a new temporary folder on this machine.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return total
 
 
+def files_version(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of all files at the paths; it changes when they do."""
+    found = []
+    for path in paths:
+        fs, p = _hadoop_fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

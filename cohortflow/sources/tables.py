@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortflow.schemas import SOURCE_SCHEMAS
+from cohortflow.sources.storage import files_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,3 +22,8 @@ def scan_source(spark: SparkSession, location: str, schema: T.StructType) -> Dat
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a known source table or lookup list from ``data_dir``."""
     return scan_source(spark, table_path(data_dir, name), SOURCE_SCHEMAS[name])
+
+
+def source_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Identifies the present files of some source tables."""
+    return files_version(spark, [table_path(data_dir, name) for name in names])
