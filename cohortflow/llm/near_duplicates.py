@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,9 @@ from cohortflow.sources.storage import new_run_dir
 
 #: Times that documents are given a centre to be compared with.
 CENTRES = 3
-#: Documents around one centre that one task compares with the others around it.
+#: Bytes of text that a task looks at together.
+SLICE_BYTES = 1 << 20
+#: Unlinked documents around one centre that one task compares with the others around it.
 SHARE = 256
 #: Words of 64 bits in a parity sketch.
 SKETCH_WORDS = 8
@@ -80,6 +82,7 @@ def shingle_sets(part: TextSlice, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], kept[rows]
 
 
+@lru_cache(maxsize=1)
 def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and the shifted one with its beginning repeated at the end."""
     rng = np.random.default_rng(20_240_229)
@@ -117,7 +120,7 @@ def parity_sketches(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _signatures(settings: Settings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SLICE_BYTES):
                 hashes, rows = shingle_sets(part, settings.words)
                 sizes = np.diff(rows)
                 filled = np.flatnonzero(sizes)
@@ -142,7 +145,7 @@ def _signatures(settings: Settings):
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SLICE_BYTES):
                 hashes, rows = shingle_sets(part, words)
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(hashes.view(np.int64)))
                 words_of_rows = pa.array(np.arange(part.rows + 1) * SKETCH_WORDS, pa.int32())
@@ -159,9 +162,8 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ``differences`` lists shingles that the centre lacks, then those that only the centre has;
     it is missing where a centre has one document only.
     """
-    sizes = stars.groupBy("centre").agg(F.count("*").alias("around"))
     of_centres = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre"))
-    both = stars.join(sizes, "centre").join(of_centres, "centre").join(sets.withColumnRenamed("shingles", "of_id"), "id")
+    both = stars.join(of_centres, "centre").join(sets.withColumnRenamed("shingles", "of_id"), "id")
     split = both.select(
         "centre",
         "id",
@@ -179,15 +181,18 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "n_id",
         (100 * (F.col("n_id") - F.size("added")) >= percent * (F.col("n_centre") + F.size("added"))).alias("linked"),
         F.when(F.col("around") > 1, F.concat("added", "removed")).alias("differences"),
-        F.ceil(F.col("around") / SHARE).cast("int").alias("shares"),
     )
 
 
 def _links_around_centres(compared: DataFrame, components: DataFrame, percent: int, others: str) -> DataFrame:
     """Components ``(a, b)`` that similar documents around one centre link: one document
     is not linked with the centre, and the other meets the condition ``others``."""
+    # Only centres with unlinked documents matter, and those alone decide over how many tasks they are dealt.
+    shares = F.ceil(F.count_if(~F.col("linked")) / SHARE).cast("int").alias("shares")
+    unsettled = compared.where("differences IS NOT NULL").groupBy("centre").agg(shares).where("shares > 0")
     rows = (
         compared.where("differences IS NOT NULL")
+        .join(unsettled, "centre")
         .join(components, "id", "left")
         .withColumn("part", F.coalesce("component", "id"))
     )
@@ -229,16 +234,22 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     buckets = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     stars = buckets.join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
-    stars.write.parquet(f"{folder}/stars")
-    stars = spark.read.parquet(f"{folder}/stars")
-    candidates = stars.select("id").union(stars.select("centre")).distinct()
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Store a narrow table, so that Spark knows its size and joins it without moving the wide side where it is small."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    stars = stored(stars, "stars")
+    candidates = stored(stars.select("id").union(stars.select("centre")).distinct(), "candidates")
     field = T.StructType([id_field]).add("shingles", longs).add("sketch", longs)
     source.join(candidates, "id", "left_semi").mapInArrow(_sets(settings.words), field).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = equal.toDF("a", "b")
     rounds = []
     for turn in range(CENTRES):
-        _compared(stars, sets, settings.percent).write.parquet(f"{folder}/compared-{turn}")
+        sizes = stars.groupBy("centre").agg(F.count("*").alias("around"))
+        _compared(stored(stars.join(sizes, "centre"), f"stars-{turn}"), sets, settings.percent).write.parquet(f"{folder}/compared-{turn}")
         compared = spark.read.parquet(f"{folder}/compared-{turn}")
         links = links.union(compared.where("linked").select("centre", "id"))
         # Pairs of which neither is linked go on to the next centre, the last time they stay.
@@ -265,6 +276,15 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
 
 
 def keep_one_of_each(documents: DataFrame, settings: Settings = Settings(), key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows, with all their columns, without the near duplicates of a smaller id."""
-    dropped = near_duplicates(documents, settings, key, text).where("NOT kept").select(F.col(key).alias("__dropped")).distinct()
-    return documents.join(dropped, F.col(key) == F.col("__dropped"), "left_anti")
+    """The rows, with all their columns, without the near duplicates of a smaller id.
+
+    Rows that share an id but not their text are different documents here, as are those without an id.
+    """
+    # The id and a hash of the text name a row.
+    name = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text"))
+    named = near_duplicates(documents.select(name.alias("name"), F.col(text).alias("text")), settings, "name", "text")
+    folder = new_run_dir(documents.sparkSession, "near-duplicates-dropped")
+    dropped = named.where("NOT kept").select(F.col("name.id").alias("__id"), F.col("name.text").alias("__text"))
+    dropped.distinct().write.parquet(folder)
+    dropped = documents.sparkSession.read.parquet(folder)
+    return documents.join(dropped, F.col(key).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__text")), "left_anti")

@@ -113,7 +113,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
     if len(_POWERS.get("up", ())) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = -(-n // (1 << 20)) << 20
         for name, base in (("up", _PRIME), ("down", pow(_PRIME, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

@@ -120,6 +120,16 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
     assert near_duplicates.parity_sketches(pool[:0], np.zeros(3, int)).tolist() == [[0] * near_duplicates.SKETCH_WORDS] * 2
 
 
+def test_near_duplicate_rows_without_or_with_equal_ids_are_judged_by_their_text(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["other"]), " ".join(reversed(words)), "alone"]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (3, texts[1]), (None, None)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, name string")
+    kept = near_duplicates.keep_one_of_each(table)
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
 @pytest.mark.parametrize(("words", "share"), [(2, near_duplicates.SHARE), (5, near_duplicates.SHARE), (2, 8)])
 def test_near_duplicates_match_all_pairs(spark, nothing, monkeypatch, words, share):
     monkeypatch.setattr(near_duplicates, "SHARE", share)
