@@ -261,8 +261,13 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = 10, key: s
 
 def keep_uncontaminated(documents: DataFrame, items: DataFrame, size: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows, with all their columns, that hold no window of any item."""
-    # Equal texts are judged alike, so id and text name a row's verdict even where ids are missing or repeated.
-    name = F.struct(F.col(key).alias("id"), F.sha2(text, 256).alias("text"))
+    # Equal texts are judged alike, so the id and a hash of the text name a row's verdict
+    # even where ids are missing or repeated.
+    name = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text"))
     judged = contamination(documents.select(name.alias("name"), F.col(text).alias("text")), items, size, "name", "text")
     dirty = judged.where("n_hit > 0").select(F.col("name.id").alias("__id"), F.col("name.text").alias("__text")).distinct()
-    return documents.join(dirty, F.col(key).eqNullSafe(F.col("__id")) & F.sha2(text, 256).eqNullSafe(F.col("__text")), "left_anti")
+    # Stored, so that Spark knows how few they are and leaves the texts where they are.
+    folder = new_run_dir(documents.sparkSession, "contaminated")
+    dirty.write.parquet(folder)
+    dirty = documents.sparkSession.read.parquet(folder)
+    return documents.join(dirty, F.col(key).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__text")), "left_anti")

@@ -184,6 +184,33 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _compared_anew(compared: DataFrame, percent: int) -> DataFrame:
+    """Compare documents that are not linked with their centre with the smallest of them instead.
+
+    Two sets differ where exactly one of them differs from the old centre, so the stored
+    differences are enough and no full set is needed again.
+    """
+    apart = compared.where("NOT linked AND differences IS NOT NULL").select("centre", "id", "sketch", "n_id", "differences")
+    chosen = apart.groupBy("centre").agg(F.min("id").alias("next"), F.min_by(F.struct("n_id", "differences"), "id").alias("of_next"))
+    split = (
+        apart.join(chosen, "centre")
+        .where("id != next")
+        .select(
+            F.col("next").alias("centre"),
+            "id",
+            "sketch",
+            "n_id",
+            F.col("of_next.n_id").alias("n_centre"),
+            F.concat(F.array_except("differences", "of_next.differences"), F.array_except("of_next.differences", "differences")).alias(
+                "differences"
+            ),
+        )
+        .dropDuplicates(["centre", "id"])
+    )
+    both, apart_by = F.col("n_id") + F.col("n_centre"), F.size("differences")
+    return split.select("centre", "id", "sketch", "n_id", (100 * (both - apart_by) >= percent * (both + apart_by)).alias("linked"), "differences")
+
+
 def _links_around_centres(compared: DataFrame, components: DataFrame, percent: int, others: str) -> DataFrame:
     """Components ``(a, b)`` that similar documents around one centre link: one document
     is not linked with the centre, and the other meets the condition ``others``."""
@@ -236,7 +263,7 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     stars = buckets.join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        """Store a narrow table, so that Spark knows its size and joins it without moving the wide side where it is small."""
+        """Store a table and read it again: Spark then knows its size, and moves no wide side to a small one."""
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -247,16 +274,14 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
     sets = spark.read.parquet(f"{folder}/sets")
     links = equal.toDF("a", "b")
     rounds = []
+    sizes = stars.groupBy("centre").agg(F.count("*").alias("around"))
+    comparison = _compared(stored(stars.join(sizes, "centre"), "sized-stars"), sets, settings.percent)
     for turn in range(CENTRES):
-        sizes = stars.groupBy("centre").agg(F.count("*").alias("around"))
-        _compared(stored(stars.join(sizes, "centre"), f"stars-{turn}"), sets, settings.percent).write.parquet(f"{folder}/compared-{turn}")
-        compared = spark.read.parquet(f"{folder}/compared-{turn}")
+        compared = stored(comparison, f"compared-{turn}")
         links = links.union(compared.where("linked").select("centre", "id"))
         # Pairs of which neither is linked go on to the next centre, the last time they stay.
         rounds.append((compared, "linked" if turn < CENTRES - 1 else "true"))
-        apart = compared.where("NOT linked AND differences IS NOT NULL").select("centre", "id")
-        centres = apart.groupBy("centre").agg(F.min("id").alias("next"))
-        stars = apart.join(centres, "centre").where("id != next").select(F.col("next").alias("centre"), "id").distinct()
+        comparison = _compared_anew(compared, settings.percent)
     components = connected_components(links).toDF("id", "component")
     found = [_links_around_centres(compared, components, settings.percent, others) for compared, others in rounds]
     reduce(DataFrame.union, found).distinct().write.parquet(f"{folder}/links")
