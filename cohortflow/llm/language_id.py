@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,25 +168,30 @@ def train(
     key: str = "doc_id",
     text: str = "text",
     documents_per_language: int = 300,
-    words: int = 12_000,
+    words_per_language: int = 3_000,
     hidden: int = 16,
     passes: int = 8,
 ) -> ByteTagger:
     """Learn the values of ``label`` from labelled rows.
 
-    At most about ``documents_per_language`` rows of each language are read, and
-    of their distinct words the ``words`` most frequent go to the driver.
+    At most about ``documents_per_language`` rows of each language are read, and of the
+    distinct words of each the ``words_per_language`` most frequent go to the driver. Every
+    language has a share of its own, so one whose words are long and rare, as in scripts
+    without spaces, is learned as well. Longer words are cut as they are when predicting.
+    Without any labelled row nothing is learned, and no text's language is recognised.
     """
     sample = sample_per_class(documents.select(key, label, text), label, key, documents_per_language)
-    seen = (
+    pieces = F.expr(f"transform(sequence(0, octet_length(word) - 1, {RUN_BYTES}), i -> substring(encode(word, 'UTF-8'), i + 1, {RUN_BYTES}))")
+    counts = (
         sample.select(label, F.explode(F.split(F.lower(text), r"[\x00-@\[-`{-\x7f]+")).alias("word"))
         .where("word != ''")
+        .select(label, F.explode(pieces).alias("word"))
         .groupBy(label, "word")
         .count()
-        .orderBy(F.desc("count"), "word", label)
-        .limit(words)
-        .collect()
     )
+    most_frequent = Window.partitionBy(label).orderBy(F.desc("count"), "word")
+    seen = counts.withColumn("rank", F.row_number().over(most_frequent)).where(F.col("rank") <= words_per_language).drop("rank").collect()
+    seen.sort(key=lambda r: (-r[2], r[1], r[0]))
     languages = sorted({r[0] for r in seen})
     if not languages:
         return ByteTagger.fresh([UNDETERMINED], 1)
@@ -195,7 +200,7 @@ def train(
         totals[language] += n
     shares: dict[bytes, np.ndarray] = {}
     for language, word, n in seen:
-        row = shares.setdefault(word.encode()[:RUN_BYTES], np.zeros(len(languages), np.float32))
+        row = shares.setdefault(bytes(word), np.zeros(len(languages), np.float32))
         row[languages.index(language)] += n / totals[language]
     return fit(ByteTagger.fresh(languages, hidden), shares, passes)
 
@@ -228,6 +233,8 @@ def fit(model: ByteTagger, shares: dict[bytes, np.ndarray], passes: int, rate: f
 
 def _predictions(model: ByteTagger, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The best language's number (-1: none) and its probability for each text."""
+    if model.languages == [UNDETERMINED]:  # nothing was learned
+        return np.full(len(texts), -1), np.zeros(len(texts))
     scores = [model.document_scores(part) for part in text_slices(texts, SLICE_BYTES)]
     scores = np.concatenate(scores) if scores else np.zeros((0, len(model.languages)))
     best = scores.max(1, initial=0)

@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortflow.llm import (
@@ -120,6 +121,25 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
     assert near_duplicates.parity_sketches(pool[:0], np.zeros(3, int)).tolist() == [[0] * near_duplicates.SKETCH_WORDS] * 2
 
 
+def test_a_script_without_spaces_is_learned_beside_spaced_ones(spark):
+    rng = random.Random(8)
+    # Made-up texts: common characters of Chinese in clauses that hardly ever repeat, and syllables of two languages.
+    clause = lambda: "".join(rng.choices("的一是不了人我在有他这中大来上国个到说们", k=rng.randint(8, 30)))
+    word = lambda syllables: "".join(rng.choices(syllables, k=rng.randint(1, 3)))
+    make = {
+        "zh": lambda: "，".join(clause() for _ in range(12)) + ",",
+        "en": lambda: " ".join(word(["the", "ing", "wh", "ough", "and", "er", "sh"]) for _ in range(80)),
+        "de": lambda: " ".join(word(["sch", "ung", "ein", "ä", "ich", "kei", "zu"]) for _ in range(80)),
+    }
+    rows = [(i, make[lang](), lang) for i, lang in enumerate(["zh", "en", "de"] * 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(table.where("doc_id < 120"), words_per_language=300)
+    found = language_id.predict(table.where("doc_id >= 120"), model).join(table.select("doc_id", "lang"), "doc_id").collect()
+    assert sum(r.lang_pred == r.lang for r in found) >= 58
+    unlabelled = language_id.predict(table, language_id.train(table.withColumn("lang", F.lit(None).cast("string"))))
+    assert [tuple(r) for r in unlabelled.select("lang_pred", "score").distinct().collect()] == [("und", 0.0)]
+
+
 def test_near_duplicate_rows_without_or_with_equal_ids_are_judged_by_their_text(spark):
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join(words), " ".join(words[:-1] + ["other"]), " ".join(reversed(words)), "alone"]
