@@ -31,9 +31,9 @@ from pyspark.sql import types as T
 
 from cohortflow.llm.textbuffers import TextSlice, text_slices
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Distinct fragments whose ids a task's process remembers from one slice to the next.
-KNOWN_FRAGMENTS = 600_000
+KNOWN_FRAGMENTS = 300_000
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 ASCII_SPACES = (*range(0x09, 0x0E), *range(0x1C, 0x21))
