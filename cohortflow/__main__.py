@@ -23,6 +23,7 @@ JOBS = {
     "monthly_metrics": marts.monthly_metrics,
     "retention_build_all": marts.retention_build_all,
     "data_tests_run": checks.data_tests_run,
+    "master_data_worklist": checks.master_data_worklist,
     "check_customer_id_not_null": checks.check_customer_id_not_null,
     "check_activity_not_null": checks.check_activity_not_null,
     "check_customers_unique": checks.check_customers_unique,
@@ -55,6 +56,14 @@ JOBS = {
     "quarantine_invalid_periods": profiling.quarantine_invalid_periods,
     "load_seeds": profiling.load_seeds,
     "table_catalog": profiling.table_catalog,
+    "group_trend_as_recorded": history.group_trend_as_recorded,
+    "dashboard_kpi_cube": reports.dashboard_kpi_cube,
+    "monthly_metrics_restatement": reports.monthly_metrics_restatement,
+    "subscription_spells": reports.subscription_spells,
+    "daily_active_customers": reports.daily_active_customers,
+    "first_lapse_survival": reports.first_lapse_survival,
+    "cohort_revenue_free_ltv": reports.cohort_revenue_free_ltv,
+    "activity_load_watermark": reports.activity_load_watermark,
     "retention_trend_total": reports.retention_trend_total,
     "retention_trend_by_country": reports.retention_trend_by_country,
     "retention_heatmap": reports.retention_heatmap,
