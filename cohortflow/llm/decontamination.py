@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.llm.row_filter import without_rows
 from cohortflow.llm.textbuffers import ALPHANUMERIC, TextSlice, find_words, hash_spans, lower_ascii, text_slices
 from cohortflow.sources.storage import new_run_dir
 
@@ -263,11 +264,7 @@ def keep_uncontaminated(documents: DataFrame, items: DataFrame, size: int = 10,
     """The rows, with all their columns, that hold no window of any item."""
     # Equal texts are judged alike, so the id and a hash of the text name a row's verdict
     # even where ids are missing or repeated.
-    name = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text"))
-    judged = contamination(documents.select(name.alias("name"), F.col(text).alias("text")), items, size, "name", "text")
-    dirty = judged.where("n_hit > 0").select(F.col("name.id").alias("__id"), F.col("name.text").alias("__text")).distinct()
-    # Stored, so that Spark knows how few they are and leaves the texts where they are.
-    folder = new_run_dir(documents.sparkSession, "contaminated")
-    dirty.write.parquet(folder)
-    dirty = documents.sparkSession.read.parquet(folder)
-    return documents.join(dirty, F.col(key).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__text")), "left_anti")
+    name = [F.col(key), F.xxhash64(text)]
+    named = documents.select(F.struct(name[0].alias("id"), name[1].alias("text")).alias("name"), F.col(text).alias("text"))
+    dirty = contamination(named, items, size, "name", "text").where("n_hit > 0")
+    return without_rows(documents, name, dirty.select("name.id", "name.text"))

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.llm.components import connected_components
+from cohortflow.llm.row_filter import only_rows, without_rows
 from cohortflow.llm.textbuffers import TextSlice, find_words, hash_spans, lower_ascii, mix, shingle_hashes, text_slices
 from cohortflow.sources.storage import new_run_dir
 
@@ -268,9 +269,9 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings(), key:
         return spark.read.parquet(f"{folder}/{name}")
 
     stars = stored(stars, "stars")
-    candidates = stored(stars.select("id").union(stars.select("centre")).distinct(), "candidates")
+    candidates = stars.select("id").union(stars.select("centre"))
     field = T.StructType([id_field]).add("shingles", longs).add("sketch", longs)
-    source.join(candidates, "id", "left_semi").mapInArrow(_sets(settings.words), field).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+    only_rows(source, [F.col("id")], candidates).mapInArrow(_sets(settings.words), field).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = equal.toDF("a", "b")
     rounds = []
@@ -306,10 +307,7 @@ def keep_one_of_each(documents: DataFrame, settings: Settings = Settings(), key:
     Rows that share an id but not their text are different documents here, as are those without an id.
     """
     # The id and a hash of the text name a row.
-    name = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text"))
-    named = near_duplicates(documents.select(name.alias("name"), F.col(text).alias("text")), settings, "name", "text")
-    folder = new_run_dir(documents.sparkSession, "near-duplicates-dropped")
-    dropped = named.where("NOT kept").select(F.col("name.id").alias("__id"), F.col("name.text").alias("__text"))
-    dropped.distinct().write.parquet(folder)
-    dropped = documents.sparkSession.read.parquet(folder)
-    return documents.join(dropped, F.col(key).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__text")), "left_anti")
+    name = [F.col(key), F.xxhash64(text)]
+    named = documents.select(F.struct(name[0].alias("id"), name[1].alias("text")).alias("name"), F.col(text).alias("text"))
+    dropped = near_duplicates(named, settings, "name", "text").where("NOT kept")
+    return without_rows(documents, name, dropped.select("name.id", "name.text"))
