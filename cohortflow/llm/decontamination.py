@@ -35,6 +35,8 @@ from cohortflow.sources.storage import new_run_dir
 
 #: Items searched in one pass over the index; more are taken in further passes.
 ITEMS_PER_PASS = 50_000
+#: Bytes of text in a segment of the index.
+SEGMENT_BYTES = 1 << 20
 #: Candidate places that are compared together.
 BLOCK = 1 << 20
 
@@ -58,7 +60,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SEGMENT_BYTES):
                 hashes, rows = _hashed_words(part)
                 codes, terms = pd.factorize(hashes)
                 order = np.argsort(terms)
