@@ -64,6 +64,8 @@ JOBS = {
     "first_lapse_survival": reports.first_lapse_survival,
     "cohort_revenue_free_ltv": reports.cohort_revenue_free_ltv,
     "activity_load_watermark": reports.activity_load_watermark,
+    "retention_change_drivers": reports.retention_change_drivers,
+    "subscription_end_outcomes": reports.subscription_end_outcomes,
     "retention_trend_total": reports.retention_trend_total,
     "retention_trend_by_country": reports.retention_trend_by_country,
     "retention_heatmap": reports.retention_heatmap,

@@ -57,6 +57,12 @@ def observed_until(periods: DataFrame) -> date:
     return latest or date(1970, 1, 1)
 
 
+def data_day(periods: DataFrame) -> date:
+    """The latest period start that had come when its row was loaded. ``periods`` need ``loaded_at``."""
+    begun = periods.where(F.col("from_date") <= utc_date("loaded_at"))
+    return begun.agg(F.max("from_date")).first()[0] or date(1970, 1, 1)
+
+
 def data_month(periods: DataFrame) -> date:
     """The month of the latest period start."""
     return periods.agg(month_start(F.max("from_date"))).first()[0] or date(1970, 1, 1)

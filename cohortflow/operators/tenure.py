@@ -143,3 +143,34 @@ def remaining_months_by_cohort(periods: DataFrame, data_month: date) -> DataFram
         F.first(months_since(F.lit(data_month), "cohort_month")).alias("observable_months"),
         (F.sum("observed") / F.count(F.lit(1))).alias("observed_remaining_months"),
     )
+
+
+def subscription_end_outcomes(periods: DataFrame, segments: DataFrame, data_day: date) -> DataFrame:
+    """Per month and segment: subscriptions that ended, and whether the customer switched, returned or stayed away.
+
+    A subscription ends on its latest last day, and counts if that is before ``data_day``. The
+    customer switched if any period covers the day after (none of the ended subscription can).
+    ``segments`` has each customer's different (customer_country, business_group) once.
+    """
+    known = periods.where(F.col("customer_id").isNotNull())
+    starts = known.groupBy("customer_id", F.col("from_date").alias("day")).agg(F.max("to_date").alias("reach"), F.lit(0).cast("long").alias("ended"))
+    ends = (
+        known.groupBy("customer_id", "subscription_id")
+        .agg(F.max("to_date").alias("end"))
+        .where(F.col("end") < F.lit(data_day))
+        .groupBy("customer_id", F.date_add("end", 1).alias("day"))
+        .agg(F.lit(None).cast("date").alias("reach"), F.count(F.lit(1)).alias("ended"))
+    )
+    customer = Window.partitionBy("customer_id")
+    # Rows of one day are peers, so a period that starts on the day after the end counts.
+    reached = F.max("reach").over(customer.orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    latest_start = F.max(F.when(F.col("reach").isNotNull(), F.col("day"))).over(customer)
+    outcome = F.when(reached >= F.col("day"), "switched").when(latest_start > F.col("day"), "returned").otherwise("stayed_away")
+    ended = starts.unionByName(ends).withColumn("outcome", outcome).where("ended > 0")
+    by_month = ended.groupBy("customer_id", month_start(F.date_sub("day", 1)).alias("end_month"), "outcome").agg(F.sum("ended").alias("ended"))
+    of_outcome = lambda name: F.sum(F.when(F.col("outcome") == name, F.col("ended")).otherwise(0)).alias(name)
+    return (
+        by_month.join(segments.select("customer_id", "customer_country", "business_group"), "customer_id", "left")
+        .groupBy("end_month", "customer_country", "business_group")
+        .agg(F.sum("ended").alias("ended_subscriptions"), *(of_outcome(n) for n in ("switched", "returned", "stayed_away")))
+    )

@@ -185,3 +185,15 @@ def cohort_revenue_free_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected remaining active months per cohort, a lifetime value without prices."""
     periods = _staged(spark, data_dir)
     return tenure.remaining_months_by_cohort(periods, staging.data_month(periods))
+
+
+def retention_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment adds to the monthly change in retention: its own rate, and its share of customers."""
+    return reports.retention_change_drivers(_metrics(spark, data_dir))
+
+
+def subscription_end_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ended subscriptions per month and segment: switched to another, returned later or stayed away."""
+    st, periods = stage_all(spark, data_dir), _with_load_time(spark, data_dir)
+    segments = dimension.segment_copies(st.customers, st.acq_orders)
+    return tenure.subscription_end_outcomes(periods, segments, staging.data_day(periods))
