@@ -31,9 +31,11 @@ from pyspark.sql import types as T
 
 from cohortflow.llm.textbuffers import TextSlice, text_slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Distinct fragments whose ids a task's process remembers from one slice to the next.
 KNOWN_FRAGMENTS = 300_000
+#: Fragments given to the tokenizer at once; its results are far larger than the ids in them.
+ENCODED_TOGETHER = 2_000
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 ASCII_SPACES = (*range(0x09, 0x0E), *range(0x1C, 0x21))
@@ -99,9 +101,12 @@ class FragmentMemory:
         new = pieces.filter(found.is_null())
         if len(new):
             numbers[numbers < 0] = np.arange(len(self.known), len(self.known) + len(new))
-            encoded = self.encode(new.cast(pa.string()).to_pylist())
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())))
+            ids, lengths = [self.ids], []
+            for at in range(0, len(new), ENCODED_TOGETHER):
+                encoded = self.encode(new.slice(at, ENCODED_TOGETHER).cast(pa.string()).to_pylist())
+                lengths += map(len, encoded)
+                ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            self.ids = np.concatenate(ids)
             self.begins = np.concatenate((self.begins, self.begins[-1] + np.cumsum(lengths)))
             self.known = pa.concat_arrays([self.known, new])
         return numbers
