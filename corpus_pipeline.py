@@ -15,8 +15,21 @@ from cohortflow.sources.storage import new_run_dir
 from cohortflow.sources.tables import table_path
 
 
+#: Bytes of texts that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Bound what an executor holds of long texts, in the JVM and in its Python workers.
+
+    This is a setting of the session. It changes no result.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is recognised."""
+    _in_small_batches(spark)
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
@@ -27,16 +40,19 @@ def quality_checked(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def near_duplicates_removed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _in_small_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
 def benchmark_removed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents without benchmark passages."""
+    _in_small_batches(spark)
     return decontamination.keep_uncontaminated(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode what is left, decode it again and return digests of both."""
+    _in_small_batches(spark)
     return token_digests(docs)
 
 
