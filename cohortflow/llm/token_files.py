@@ -31,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.llm.bpe import SLICE_BYTES, load_codec
+from cohortflow.llm.bpe import load_codec
 from cohortflow.llm.textbuffers import text_slices
 from cohortflow.sources.storage import new_run_dir
 
 MOST_BITS = 20
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 20
+SLICE_BYTES = 4 << 20
 
 
 def code_lengths(counts: dict[int, int], most: int = MOST_BITS) -> dict[int, int]:
