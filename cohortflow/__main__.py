@@ -66,6 +66,8 @@ JOBS = {
     "activity_load_watermark": reports.activity_load_watermark,
     "retention_change_drivers": reports.retention_change_drivers,
     "subscription_end_outcomes": reports.subscription_end_outcomes,
+    "active_customers_nowcast": reports.active_customers_nowcast,
+    "conformed_customers": reports.conformed_customers,
     "retention_trend_total": reports.retention_trend_total,
     "retention_trend_by_country": reports.retention_trend_by_country,
     "retention_heatmap": reports.retention_heatmap,

@@ -9,6 +9,8 @@ TABLE_DOCS = {
     "business group, with rates; each segment's first month is left out.",
     "dashboard_kpi_cube": "The monthly metrics in total, per country, per business group and per both, with "
     "customers counted once at every level.",
+    "conformed_customers": "One row per customer, with country and business group as the accepted lists spell them.",
+    "unrecognised_customer_values": "Raw customer and acquisition rows whose value fits no accepted entry.",
 }
 
 COLUMN_DOCS = {
@@ -65,3 +67,17 @@ COLUMN_DOCS["dashboard_kpi_cube"] = {
     "level": "Which segment columns apply: total, country, group or country_and_group; the others are NULL.",
     **{c: text for c, text in COLUMN_DOCS["fct_monthly_metrics"].items() if c != "previous_month_retention_rate"},
 }
+
+COLUMN_DOCS["conformed_customers"] = {
+    "customer_id": "Customer; one row each.",
+    "customer_country": "The accepted country that the customer's rows stand for; NULL if there is none or more than one.",
+    "country_values": "Number of different accepted countries among the customer's rows; more than 1 is a contradiction.",
+    "business_group": "The accepted business group, 'Unknown' if there is none or more than one.",
+    "group_values": "Number of different accepted business groups among the customer's rows.",
+}
+
+COLUMN_DOCS["unrecognised_customer_values"] = {
+    "attribute": "customer_country or business_group.",
+    "customer_id": "Customer of the raw row.",
+    "as_read": "The value as delivered, which fits no entry of the accepted list.",
+}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
 from cohortflow.functions import months_since
-from cohortflow.operators import dimension, lifecycle, monthly, reports, retention, staging, tenure
+from cohortflow.operators import dimension, lifecycle, master_data, monthly, nowcast, reports, retention, staging, tenure
 from cohortflow.operators.activity import expand_months
 from cohortflow.plans.marts import FACT_SOURCES, stage_all, stored_mart
 from cohortflow.schemas import KPI_CUBE
@@ -18,6 +18,7 @@ from cohortflow.sources.sinks import publish_table, write_table
 from cohortflow.sources.seeds import COUNTRY_DISPLAY_ORDER, seed_values
 
 RESTATEMENT_CUTOFF = "2025-01-01T00:00:00Z"
+NOWCAST_MONTH = date(2024, 12, 1)
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,3 +198,33 @@ def subscription_end_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     st, periods = stage_all(spark, data_dir), _with_load_time(spark, data_dir)
     segments = dimension.segment_copies(st.customers, st.acq_orders)
     return tenure.subscription_end_outcomes(periods, segments, staging.data_day(periods))
+
+
+def active_customers_nowcast(spark: SparkSession, data_dir: str, month: date = NOWCAST_MONTH) -> DataFrame:
+    """Active customers that each month is expected to show once late activity is loaded, seen from the end of ``month``."""
+    periods = _with_load_time(spark, data_dir)
+    first = nowcast.first_load_month(periods) or month
+    run = new_run_dir(spark, "active_customers_nowcast")
+    by_delay = write_table(nowcast.customers_by_delay(periods, first, month), f"{run}/customers_by_delay").read(spark)
+    return nowcast.active_customers_nowcast(by_delay, first, month)
+
+
+def conformed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer with country and business group as the accepted lists spell them.
+
+    Published as table ``conformed_customers``; raw rows with a value that fits no list entry
+    are in table ``unrecognised_customer_values``.
+    """
+    run = new_run_dir(spark, "conformed_customers")
+    st = stage_all(spark, data_dir)
+    countries = seed_values(read_source(spark, data_dir, "customer_country"), "customer_country")
+    groups = seed_values(read_source(spark, data_dir, "taxonomy_business_category"), "business_group")
+    by_country = master_data.with_conformed(st.customers, "customer_country", countries)
+    by_group = master_data.with_conformed(st.acq_orders, "taxonomy_business_category_group", groups)
+    tables = {
+        "conformed_customers": master_data.conformed_customers(by_country, by_group),
+        "unrecognised_customer_values": master_data.unrecognised(by_country, by_group),
+    }
+    for name, rows in tables.items():
+        publish_table(spark, rows, name, f"{run}/{name}", column_comments=COLUMN_DOCS[name], table_comment=TABLE_DOCS[name])
+    return spark.table("conformed_customers")
