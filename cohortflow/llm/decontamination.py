@@ -92,7 +92,10 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         .add("places", "binary")
     )
     path = new_run_dir(documents.sparkSession, "word-index")
-    source.mapInArrow(run, schema).write.parquet(path)
+    # Rows are about as large as a page should be: its size is checked after each of them. Zstandard
+    # works in small buffers, where the default codec holds whole pages outside the heap.
+    pages = {"compression": "zstd", "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    source.mapInArrow(run, schema).write.options(**pages).parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
