@@ -18,6 +18,7 @@ from cohortflow.functions.flags import (
     flag_retained,
     flag_same_day,
 )
+from cohortflow.functions.partitions import spread
 
 __all__ = [
     "days_between",
@@ -33,6 +34,7 @@ __all__ = [
     "parse_dates",
     "pct_change",
     "safe_divide",
+    "spread",
     "utc_date",
     "utc_midnight",
     "year_start",

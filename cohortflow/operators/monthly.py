@@ -96,14 +96,15 @@ def monthly_metrics(fact: DataFrame) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FCT_MONTHLY_METRICS.fields])
 
 
-def kpi_cube(fact: DataFrame) -> DataFrame:
+def kpi_cube(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """The monthly metrics in total, per country, per group and per both, as one table with a ``level``.
 
     Customers are counted anew at every level, since one with two countries counts once in total.
-    The fact is shuffled once, by month and customer; every level counts from there.
+    The fact is shuffled once, by month and customer, into ``partitions`` if given; every level
+    counts from there.
     """
-    spread = fact.select(*MONTH_KEYS, "customer_id", *FLAGS).repartition("activity_month", "customer_id")
-    rows = spread.groupBy(*MONTH_KEYS, "customer_id").agg(*[F.max(flag).alias(flag) for flag in FLAGS])
+    dealt = fact.select(*MONTH_KEYS, "customer_id", *FLAGS).repartition(*filter(None, [partitions]), "activity_month", "customer_id")
+    rows = dealt.groupBy(*MONTH_KEYS, "customer_id").agg(*[F.max(flag).alias(flag) for flag in FLAGS])
     levels = []
     for level, segment in CUBE_LEVELS.items():
         metrics = drop_first_period(monthly_metrics_with_previous(rows, segment))

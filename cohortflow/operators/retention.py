@@ -31,6 +31,7 @@ from cohortflow.functions import (
     flag_retained,
     month_start,
     months_since,
+    spread,
     year_start,
 )
 from cohortflow.operators.activity import expand_months
@@ -40,28 +41,34 @@ from cohortflow.schemas import FCT_CUSTOMER_RETENTION
 FACT_COLUMNS = tuple(FCT_CUSTOMER_RETENTION.fieldNames())
 
 
-def customer_months(periods: DataFrame) -> DataFrame:
-    """Distinct active customer-months with the earliest period start seen in each."""
+def customer_months(periods: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct active customer-months with the earliest period start seen in each.
+
+    With ``partitions`` the periods are dealt out first, by their dates too, so that neither a
+    large file nor a busy account fills one task with months.
+    """
+    dates = periods.select("customer_id", "from_date", "to_date")
     return (
-        expand_months(periods, "from_date")
+        expand_months(spread(dates, partitions, "customer_id", "from_date", "to_date"), "from_date")
         .groupBy("customer_id", "activity_month")
         .agg(F.min("from_date").alias("month_first_start"))
     )
 
 
-def customer_retention_fact(periods: DataFrame, dim: DataFrame) -> DataFrame:
+def customer_retention_fact(periods: DataFrame, dim: DataFrame, partitions: int | None = None) -> DataFrame:
     """Label each active customer-month as new, retained or reactivated.
 
     ``periods`` are staged (valid) periods; ``dim`` is the customer dimension,
-    either row by row or already counted as ``segment_copies``.
+    either row by row or already counted as ``segment_copies``. ``partitions`` is the
+    number of tasks that share the customers of a large table.
     """
-    return label_months(customer_months(periods), dim)
+    return label_months(customer_months(periods, partitions), dim, partitions)
 
 
-def label_months(months: DataFrame, dim: DataFrame) -> DataFrame:
+def label_months(months: DataFrame, dim: DataFrame, partitions: int | None = None) -> DataFrame:
     """The fact from distinct customer-months, as ``customer_months`` gives them."""
-    segments = count_copies(dim)
-    joined = months.join(segments, "customer_id", "left")
+    segments = spread(count_copies(dim), partitions, "customer_id")
+    joined = spread(months, partitions, "customer_id").join(segments, "customer_id", "left")
 
     ordered = Window.partitionBy("customer_id").orderBy(
         F.asc_nulls_first("activity_month"),

@@ -24,7 +24,7 @@ def check_customer_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "check_customer_id_not_null")
     st = stage_all(spark, data_dir)
     dim = dimension.dim_customers(st.customers, st.acq_orders)
-    fact = retention.customer_retention_fact(st.activity, dim)
+    fact = retention.customer_retention_fact(st.activity, dim, st.partitions)
     relations = [
         ("stg_customers", st.customers),
         ("stg_acq_orders", st.acq_orders),
@@ -88,7 +88,7 @@ def check_one_group_per_customer(spark: SparkSession, data_dir: str) -> DataFram
 
 def _metrics(st: Staged) -> DataFrame:
     dim = dimension.dim_customers(st.customers, st.acq_orders)
-    return monthly.monthly_metrics(retention.customer_retention_fact(st.activity, dim))
+    return monthly.monthly_metrics(retention.customer_retention_fact(st.activity, dim, st.partitions))
 
 
 def check_active_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "data_tests_run")
     st = stage_all(spark, data_dir)
     dim = write_table(dimension.dim_customers(st.customers, st.acq_orders), f"{run}/dim_customers").read(spark)
-    fact = write_table(retention.customer_retention_fact(st.activity, dim), f"{run}/fct_customer_retention").read(spark)
+    fact = write_table(retention.customer_retention_fact(st.activity, dim, st.partitions), f"{run}/fct_customer_retention").read(spark)
     metrics = write_table(monthly.monthly_metrics(fact), f"{run}/fct_monthly_metrics").read(spark)
     checks = master_data_checks(spark, data_dir, st, dim)
     for rel, df in [

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
+from cohortflow.functions import spread
 from cohortflow.operators import activity, cohorts, dimension, monthly, retention, staging
 from cohortflow.plans.concurrency import run_together
 from cohortflow.schemas import (
@@ -17,7 +18,7 @@ from cohortflow.schemas import (
     FCT_MONTHLY_METRICS,
     SEGMENT,
 )
-from cohortflow.sources import new_run_dir, read_source, source_version
+from cohortflow.sources import new_run_dir, read_source, source_partitions, source_version
 from cohortflow.sources.sinks import (
     is_built_from,
     publish_table,
@@ -31,11 +32,12 @@ from cohortflow.sources.storage import StoredTable
 
 @dataclass
 class Staged:
-    """The three staged inputs of the marts, published as views."""
+    """The three staged inputs of the marts, published as views, and the partitions for work by customer."""
 
     customers: DataFrame
     acq_orders: DataFrame
     activity: DataFrame
+    partitions: int | None = None
 
 
 def stage_all(spark: SparkSession, data_dir: str) -> Staged:
@@ -43,13 +45,13 @@ def stage_all(spark: SparkSession, data_dir: str) -> Staged:
     customers = publish_view(staging.stage_customers(read_source(spark, data_dir, "raw_customers")), "stg_customers")
     acq = publish_view(staging.stage_acq_orders(read_source(spark, data_dir, "raw_acq_orders")), "stg_acq_orders")
     act = publish_view(staging.stage_activity(read_source(spark, data_dir, "raw_activity")), "stg_activity")
-    return Staged(customers, acq, act)
+    return Staged(customers, acq, act, source_partitions(spark, data_dir, "raw_activity"))
 
 
 def fact_from_staged(st: Staged) -> DataFrame:
     """The customer retention fact over staged inputs, as a lazy plan."""
     segments = dimension.segment_copies(st.customers, st.acq_orders)
-    return retention.customer_retention_fact(st.activity, segments)
+    return retention.customer_retention_fact(st.activity, segments, st.partitions)
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +147,12 @@ def stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def fact_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact for counts of distinct customers, a large one dealt out by customer once."""
+    fact = stored_mart(spark, data_dir, "fct_customer_retention")
+    return spread(fact, source_partitions(spark, data_dir, "raw_activity"), "customer_id")
+
+
 def customer_retention_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active customer-month labelled new, retained or reactivated, with cohort and segment; stored as ``fct_customer_retention``."""
     run, version = new_run_dir(spark, "customer_retention_fact"), source_version(spark, data_dir, *FACT_SOURCES)
@@ -184,12 +192,12 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
         schema=DIM_CUSTOMERS,
     )
     dim_df = dim.read(spark)
-    fact = store_fact(spark, retention.customer_retention_fact(st.activity, dim_df), run)
-    fact_df = fact.read(spark)
+    fact = store_fact(spark, retention.customer_retention_fact(st.activity, dim_df, st.partitions), run)
+    by_customer = spread(fact.read(spark), st.partitions, "customer_id")
     cohort, month = run_together(
         [
-            lambda: store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run),
-            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run),
+            lambda: store_cohort_retention(spark, cohorts.cohort_retention(by_customer), run),
+            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(by_customer), run),
         ]
     )
     for mart in (fact, cohort, month):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
+from cohortflow.functions import spread
 from cohortflow.operators import cohorts, dimension, monthly, retention
 from cohortflow.plans.concurrency import run_together
 from cohortflow.plans.marts import (
@@ -25,7 +26,7 @@ from cohortflow.schemas import (
     RAW_ACTIVITY,
     SEGMENT,
 )
-from cohortflow.sources import StoredTable, new_run_dir, read_source
+from cohortflow.sources import StoredTable, new_run_dir, read_source, source_partitions
 from cohortflow.sources.delimited import scan_csv
 from cohortflow.sources.sinks import publish_table, shuffle_partitions, write_table
 
@@ -66,7 +67,7 @@ def expire_partitions(spark: SparkSession, stored: StoredTable, days: int, as_of
 def build_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, StoredTable]:
     """Store the fact, then both marts from the stored fact."""
     fact = store_fact(spark, build_fact(spark, data_dir), run)
-    fact_df = fact.read(spark)
+    fact_df = spread(fact.read(spark), source_partitions(spark, data_dir, "raw_activity"), "customer_id")
     cohort, month = run_together(
         [
             lambda: store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run),
@@ -113,7 +114,7 @@ def publish_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Sto
         column_comments=COLUMN_DOCS["fct_customer_retention"],
         table_comment=TABLE_DOCS["fct_customer_retention"],
     )
-    stored_fact = out["fct_customer_retention"].read(spark)
+    stored_fact = spread(out["fct_customer_retention"].read(spark), source_partitions(spark, data_dir, "raw_activity"), "customer_id")
 
     def publish(name: str, mart: DataFrame) -> StoredTable:
         schema, month, cluster = MART_LAYOUT[name]
@@ -188,11 +189,11 @@ def apply_activity_increment(
     st = stage_all(spark, data_dir)
     periods = st.activity.join(affected, st.activity["customer_id"].eqNullSafe(affected["__affected_id"]), "left_semi")
     dim = dimension.dim_customers(st.customers, st.acq_orders)
-    recomputed = retention.customer_retention_fact(periods, dim)
+    recomputed = retention.customer_retention_fact(periods, dim, st.partitions)
     current = stored_fact.read(spark)
     kept = current.join(affected, current["customer_id"].eqNullSafe(affected["__affected_id"]), "left_anti")
     merged = store_fact(spark, kept.unionByName(recomputed.select(*current.columns)), run)
-    merged_df = merged.read(spark)
+    merged_df = spread(merged.read(spark), st.partitions, "customer_id")
     cohort, month = run_together(
         [
             lambda: store_cohort_retention(spark, cohorts.cohort_retention(merged_df), run),

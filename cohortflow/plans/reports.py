@@ -11,9 +11,9 @@ from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
 from cohortflow.functions import months_since
 from cohortflow.operators import dimension, lifecycle, master_data, monthly, nowcast, reports, retention, staging, tenure
 from cohortflow.operators.activity import expand_months
-from cohortflow.plans.marts import FACT_SOURCES, stage_all, stored_mart
+from cohortflow.plans.marts import FACT_SOURCES, fact_by_customer, stage_all, stored_mart
 from cohortflow.schemas import KPI_CUBE
-from cohortflow.sources import new_run_dir, read_source, source_version
+from cohortflow.sources import new_run_dir, read_source, source_partitions, source_version
 from cohortflow.sources.sinks import publish_table, write_table
 from cohortflow.sources.seeds import COUNTRY_DISPLAY_ORDER, seed_values
 
@@ -48,7 +48,7 @@ def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly metric rows whose previous segment row is not the month before."""
-    m = monthly.drop_first_period(monthly.monthly_metrics_with_previous(_fact(spark, data_dir)))
+    m = monthly.drop_first_period(monthly.monthly_metrics_with_previous(fact_by_customer(spark, data_dir)))
     gap = months_since("activity_month", "previous_month") - 1
     return m.where(gap >= 1).select(
         "activity_month",
@@ -117,7 +117,7 @@ def subscription_length_by_group(spark: SparkSession, data_dir: str) -> DataFram
 def customer_status_flow(spark: SparkSession, data_dir: str, observed_until: date | None = None) -> DataFrame:
     """New, retained, reactivated and churned customers per month and segment, churn dated when it happens."""
     until = observed_until or staging.observed_until(_with_load_time(spark, data_dir))
-    return lifecycle.customer_status_flow(_fact(spark, data_dir), until)
+    return lifecycle.customer_status_flow(fact_by_customer(spark, data_dir), until)
 
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "dashboard_kpi_cube"
     publish_table(
         spark,
-        monthly.kpi_cube(_fact(spark, data_dir)),
+        monthly.kpi_cube(_fact(spark, data_dir), source_partitions(spark, data_dir, "raw_activity")),
         name,
         f"{run}/{name}",
         schema=KPI_CUBE,
@@ -156,7 +156,7 @@ def monthly_metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     segments = dimension.segment_copies(st.customers, st.acq_orders)
     known = stored.where("known_first_start IS NOT NULL").withColumn("month_first_start", F.col("known_first_start"))
     over = F.col("activity_month") < F.to_date(F.lit(RESTATEMENT_CUTOFF[:10]))
-    published, current = (monthly.monthly_metrics(retention.label_months(m, segments)).where(over) for m in (known, stored))
+    published, current = (monthly.monthly_metrics(retention.label_months(m, segments, st.partitions)).where(over) for m in (known, stored))
     return monthly.restated_metrics(published, current)
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortflow.schemas import SOURCE_SCHEMAS
-from cohortflow.sources.storage import files_version
+from cohortflow.sources.storage import files_version, stored_bytes
+
+#: Stored bytes of a source table that one task sorts and hashes at a time, some hundred MB in memory.
+PARTITION_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,3 +30,13 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def source_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Identifies the present files of some source tables."""
     return files_version(spark, [table_path(data_dir, name) for name in names])
+
+
+def source_partitions(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """Partitions for work on a source table's shuffled rows; None if it is small enough for Spark's own choice.
+
+    Adaptive execution merges partitions by their compressed size. Rows of few small columns
+    take many times that in sorts and hash maps, so large tables get a number that grows with them.
+    """
+    wanted = -(-stored_bytes(spark, table_path(data_dir, name)) // PARTITION_BYTES)
+    return wanted if wanted > spark.sparkContext.defaultParallelism else None
