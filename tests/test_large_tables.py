@@ -41,3 +41,16 @@ def test_fact_of_a_large_table_is_dealt_by_its_size(spark, sf0001, small_partiti
 
 def test_small_tables_are_left_to_spark(spark, sf0001):
     assert source_partitions(spark, sf0001, "raw_activity") is None
+
+
+def test_churn_model_trains_on_distinct_rows_with_weights(spark, monkeypatch):
+    # Made-up customers, ten of each kind.
+    data = [(c, date(2024, m, 1), "PT", "G", m - 1, int(m == 1), int(m > 1), 0) for c in range(300) for m in range(1, 3 + c % 3)]
+    schema = (
+        "customer_id bigint, activity_month date, customer_country string, business_group string, months_since_cohort bigint, "
+        "is_cohort_month bigint, is_retained_from_previous_month bigint, is_reactivation bigint"
+    )
+    seen, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, df, *a: seen.append(df.count()) or fit(self, df, *a))
+    fitted = models.churn_propensity(models.customer_month_features(spark.createDataFrame(data, schema), "2025-01-01"))
+    assert seen[0] <= 8 and fitted.scores.count() == len(data)
