@@ -255,22 +255,16 @@ def customer_status_flow(fact: DataFrame, observed_until: str) -> DataFrame:
     following = F.add_months(F.col("activity_month"), 1)
     flagged = rows.withColumn("churns_next", F.coalesce(F.lead("activity_month").over(w) != following, F.lit(True)))
     seg = ["customer_country", "business_group"]
-    active = flagged.select(
-        "activity_month", *seg, "customer_id", "new", "retained", "reactivated", F.lit(0).alias("churned")
-    )
-    observed = F.col("activity_month") < F.lit(observed_until).cast("date")
-    churn = flagged.where(F.col("churns_next") & (following < F.lit(observed_until).cast("date"))).select(
-        following.alias("activity_month"),
-        *seg,
-        "customer_id",
-        F.lit(None).cast("long").alias("new"),
-        F.lit(None).cast("long").alias("retained"),
-        F.lit(None).cast("long").alias("reactivated"),
-        F.lit(1).alias("churned"),
-    )
+    until = F.lit(observed_until).cast("date")
+    observed = F.col("activity_month") < until
+    # A row speaks for its own month and, if the customer leaves, for the next one.
+    own = F.struct("activity_month", "new", "retained", "reactivated", F.lit(0).alias("churned"))
+    unknown = [F.lit(None).cast("long").alias(c) for c in ("new", "retained", "reactivated")]
+    left = F.struct(following.alias("activity_month"), *unknown, F.lit(1).alias("churned"))
+    events = F.when(F.col("churns_next") & (following < until), F.array(own, left)).otherwise(F.array(own))
     cid = F.col("customer_id")
     return (
-        active.unionByName(churn)
+        flagged.select(*seg, "customer_id", F.inline(events))
         .groupBy("activity_month", *seg)
         .agg(
             F.count(F.when(F.col("churned") == 0, cid)).alias("active_customers"),

@@ -43,6 +43,11 @@ def test_small_tables_are_left_to_spark(spark, sf0001):
     assert source_partitions(spark, sf0001, "raw_activity") is None
 
 
+def test_status_flow_reads_the_fact_once(spark, sf0001):
+    flow = lifecycle.customer_status_flow(marts.build_fact(spark, sf0001), "2025-06-01")
+    assert "Union" not in plan(flow)
+
+
 def test_churn_model_trains_on_distinct_rows_with_weights(spark, monkeypatch):
     # Made-up customers, ten of each kind.
     data = [(c, date(2024, m, 1), "PT", "G", m - 1, int(m == 1), int(m > 1), 0) for c in range(300) for m in range(1, 3 + c % 3)]
