@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions import utc_midnight
+from cohortflow.functions import spread, utc_midnight
 from cohortflow.schemas import SCD_ACQ_ORDERS
 
 KEY = "customer_id"
@@ -75,21 +75,24 @@ def apply_batches(history: DataFrame, extracts: DataFrame) -> DataFrame:
     return apply_observations(history, usable_observations(extracts))
 
 
-def apply_observations(history: DataFrame, usable: DataFrame) -> DataFrame:
-    """The history after applying usable observations (``usable_from``) in time order."""
+def apply_observations(history: DataFrame, usable: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The history after applying usable observations (``usable_from``) in time order.
+
+    Version ids follow from key and start, so they are computed afterwards rather than moved.
+    ``partitions`` is the number of tasks that share the customers of a large table.
+    """
     closed = history.where(F.col("valid_to").isNotNull())
     open_now = history.where(F.col("valid_to").isNull()).select(
-        KEY, VALUE, F.col("valid_from").alias("t"), "change_type", "version_id", F.lit(True).alias("stored")
+        KEY, VALUE, F.col("valid_from").alias("t"), "change_type", F.lit(True).alias("stored")
     )
     observed = usable.select(
         KEY,
         VALUE,
         "t",
         F.lit(None).cast("string").alias("change_type"),
-        F.lit(None).cast("string").alias("version_id"),
         F.lit(False).alias("stored"),
     )
-    timeline = open_now.unionByName(observed)
+    timeline = spread(open_now.unionByName(observed), partitions, KEY)
     w = Window.partitionBy(KEY).orderBy("t")
     marked = timeline.select(
         "*",
@@ -106,7 +109,7 @@ def apply_observations(history: DataFrame, usable: DataFrame) -> DataFrame:
         .when(F.col("position") == 1, F.lit("insert"))
         .otherwise(F.lit("update"))
         .alias("change_type"),
-        F.when(F.col("stored"), F.col("version_id")).otherwise(version_id(F.col(KEY), F.col("t"))).alias("version_id"),
+        version_id(F.col(KEY), F.col("t")).alias("version_id"),
     )
     return closed.select(*SCD_ACQ_ORDERS.fieldNames()).unionByName(versions.select(*SCD_ACQ_ORDERS.fieldNames()))
 

@@ -24,7 +24,7 @@ from cohortflow.operators.activity import customer_activity_monthly
 from cohortflow.plans.concurrency import run_together
 from cohortflow.plans.marts import stage_all
 from cohortflow.schemas import SCD_ACQ_ORDERS
-from cohortflow.sources import new_run_dir, read_source, source_version
+from cohortflow.sources import new_run_dir, read_source, source_partitions, source_version
 from cohortflow.sources.sinks import is_built_from
 from cohortflow.sources.storage import path_exists
 
@@ -106,7 +106,7 @@ def extract_times(extracts: DataFrame) -> list[datetime]:
     return sorted(r[0] for r in extracts.select(history.TIME).distinct().collect())
 
 
-def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFrame) -> DataFrame:
+def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Apply, one at a time, every extract later than the last one the store applied."""
     done = store.applied(spark)
     last = done[-1][0] if done else None
@@ -115,7 +115,7 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
             continue
         observations = history.batch_observations(extracts.where(F.col(history.TIME) == F.lit(t))).persist()
         try:
-            versions = history.apply_observations(store.latest(spark, only_open=True), history.usable_from(observations))
+            versions = history.apply_observations(store.latest(spark, only_open=True), history.usable_from(observations), partitions)
             store.commit(spark, t, versions, history.conflicts_from(observations))
         finally:
             observations.unpersist()
@@ -125,7 +125,7 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
 
 def _advance_and_publish(spark: SparkSession, data_dir: str, store: SnapshotStore) -> DataFrame:
     version = source_version(spark, data_dir, "acq_order_extracts")
-    current = advance_snapshot(spark, store, read_source(spark, data_dir, "acq_order_extracts"))
+    current = advance_snapshot(spark, store, read_source(spark, data_dir, "acq_order_extracts"), source_partitions(spark, data_dir, "acq_order_extracts"))
     store.publish(spark, version)
     return current
 

@@ -59,3 +59,12 @@ def test_churn_model_trains_on_distinct_rows_with_weights(spark, monkeypatch):
     monkeypatch.setattr(Pipeline, "fit", lambda self, df, *a: seen.append(df.count()) or fit(self, df, *a))
     fitted = models.churn_propensity(models.customer_month_features(spark.createDataFrame(data, schema), "2025-01-01"))
     assert seen[0] <= 8 and fitted.scores.count() == len(data)
+
+
+def test_history_moves_no_version_ids(spark):
+    at = [datetime(2025, m, 5, tzinfo=timezone.utc) for m in (1, 2)]
+    first, second = (spark.createDataFrame([(c, g, t) for c in range(9)], ACQ_ORDER_EXTRACTS) for g, t in zip("AB", at))
+    before = history.apply_batches(history.empty_history(spark), first)
+    dealt = history.apply_observations(before, history.usable_observations(second), 13)
+    assert "customer_id" in plan(dealt) and "13), REPARTITION_BY_NUM" in plan(dealt)
+    assert rows(dealt) == rows(history.apply_batches(before, second))
