@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions import month_range, month_start, year_start
+from cohortflow.functions import month_range, month_start, spread, year_start
 from cohortflow.operators.staging import STAGED_ACTIVITY_CTE
 
 
@@ -25,9 +25,25 @@ def expand_months(periods: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def customer_activity_monthly(periods: DataFrame) -> DataFrame:
+def month_spans(periods: DataFrame, partitions: int | None, *starts: str) -> DataFrame:
+    """Periods of a large table dealt by customer, those of one customer over the same months as one.
+
+    The earliest ``from_date`` and further ``starts`` of the merged periods are kept. Merging first
+    leaves a busy account few rows, so one task can take all of a customer's periods; their months
+    are then made and counted there without being moved. None leaves the periods as they are.
+    """
+    if partitions is None:
+        return periods
+    kept = ("from_date", *starts)
+    months = periods.select("customer_id", month_start("from_date").alias("first_month"), month_start("to_date").alias("to_date"), *kept)
+    span = ("customer_id", "first_month", "to_date")
+    merged = spread(months, partitions, *span).groupBy(*span).agg(*[F.min(c).alias(c) for c in kept])
+    return spread(merged.drop("first_month"), partitions, "customer_id")
+
+
+def customer_activity_monthly(periods: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct (customer_id, activity_month) over valid periods; NULL id is one value."""
-    return expand_months(periods).distinct()
+    return expand_months(month_spans(periods, partitions)).distinct()
 
 
 def customer_activity_first(periods: DataFrame) -> DataFrame:

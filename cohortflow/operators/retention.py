@@ -4,8 +4,8 @@ Plan, for a table where one account may hold a large share of all periods:
 
 1. Explode valid periods into months and aggregate to distinct
    ``(customer_id, activity_month)``, keeping the earliest period start seen in
-   each month. The partial aggregation runs map-side, so a busy account sends
-   at most one row per month and map task through the shuffle.
+   each month. Of a large table, periods over the same months are merged
+   before they are dealt out by customer, so a busy account fills no task.
 2. Left-join the customer dimension on ``customer_id`` as distinct segment
    rows with a ``copies`` count, so repeated dimension rows (however many)
    never multiply rows before the shuffle or the window; no match gives NULL
@@ -22,7 +22,7 @@ Plan, for a table where one account may hold a large share of all periods:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import (
@@ -34,7 +34,7 @@ from cohortflow.functions import (
     spread,
     year_start,
 )
-from cohortflow.operators.activity import expand_months
+from cohortflow.operators.activity import expand_months, month_spans
 from cohortflow.operators.dimension import count_copies
 from cohortflow.schemas import FCT_CUSTOMER_RETENTION
 
@@ -44,12 +44,10 @@ FACT_COLUMNS = tuple(FCT_CUSTOMER_RETENTION.fieldNames())
 def customer_months(periods: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct active customer-months with the earliest period start seen in each.
 
-    With ``partitions`` the periods are dealt out first, by their dates too, so that neither a
-    large file nor a busy account fills one task with months.
+    With ``partitions`` the customers are dealt into so many, and stay so.
     """
-    dates = periods.select("customer_id", "from_date", "to_date")
     return (
-        expand_months(spread(dates, partitions, "customer_id", "from_date", "to_date"), "from_date")
+        expand_months(month_spans(periods, partitions), "from_date")
         .groupBy("customer_id", "activity_month")
         .agg(F.min("from_date").alias("month_first_start"))
     )
@@ -65,10 +63,24 @@ def customer_retention_fact(periods: DataFrame, dim: DataFrame, partitions: int
     return label_months(customer_months(periods, partitions), dim, partitions)
 
 
+def cohort_columns() -> dict[str, Column]:
+    """Columns of the fact that follow from its month and the customer's first activity date."""
+    cohort = month_start("first_activity_date")
+    return {
+        "cohort_month": cohort,
+        "cohort_year": year_start("first_activity_date"),
+        "months_since_cohort": months_since("activity_month", cohort),
+        "is_active": F.lit(1).cast("long"),
+        "is_cohort_month": flag_cohort_month("activity_month", cohort),
+    }
+
+
 def label_months(months: DataFrame, dim: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The fact from distinct customer-months, as ``customer_months`` gives them."""
+    """The fact from distinct customer-months, as ``customer_months`` gives them, dealt by customer."""
     segments = spread(count_copies(dim), partitions, "customer_id")
-    joined = spread(months, partitions, "customer_id").join(segments, "customer_id", "left")
+    if partitions is not None:  # a task's share of the segments is small, and its months need no further sort
+        segments = segments.hint("shuffle_hash")
+    joined = months.join(segments, "customer_id", "left")
 
     ordered = Window.partitionBy("customer_id").orderBy(
         F.asc_nulls_first("activity_month"),
@@ -90,21 +102,6 @@ def label_months(months: DataFrame, dim: DataFrame, partitions: int | None = Non
     copy_no = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     staged = staged.select("*", copy_no.alias("copy_no"))
     first_copy = F.col("copy_no") == 1
-    return staged.select(
-        "customer_id",
-        "activity_month",
-        month_start("first_activity_date").alias("cohort_month"),
-        year_start("first_activity_date").alias("cohort_year"),
-        "first_activity_date",
-        "customer_country",
-        "business_group",
-        months_since("activity_month", month_start("first_activity_date")).alias("months_since_cohort"),
-        F.lit(1).cast("long").alias("is_active"),
-        flag_cohort_month("activity_month", month_start("first_activity_date")).alias("is_cohort_month"),
-        F.when(first_copy, flag_retained("activity_month", "previous_activity_month"))
-        .otherwise(F.lit(0).cast("long"))
-        .alias("is_retained_from_previous_month"),
-        F.when(first_copy, flag_reactivated("activity_month", "previous_activity_month"))
-        .otherwise(F.lit(0).cast("long"))
-        .alias("is_reactivation"),
-    )
+    on_first_copy = lambda flag: F.when(first_copy, flag("activity_month", "previous_activity_month")).otherwise(F.lit(0).cast("long"))
+    flags = {"is_retained_from_previous_month": on_first_copy(flag_retained), "is_reactivation": on_first_copy(flag_reactivated)}
+    return staged.withColumns(cohort_columns() | flags).select(*FACT_COLUMNS)

@@ -50,7 +50,7 @@ def stage_all(spark: SparkSession, data_dir: str) -> Staged:
 
 def fact_from_staged(st: Staged) -> DataFrame:
     """The customer retention fact over staged inputs, as a lazy plan."""
-    segments = dimension.segment_copies(st.customers, st.acq_orders)
+    segments = dimension.segment_copies(st.customers, st.acq_orders, st.partitions)
     return retention.customer_retention_fact(st.activity, segments, st.partitions)
 
 

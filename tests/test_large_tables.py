@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.ml import Pipeline
 
-from cohortflow.operators import dimension, history, lifecycle, models, monthly, retention
+from cohortflow.operators import activity, dimension, history, lifecycle, models, monthly, retention
 from cohortflow.plans import marts
 from cohortflow.schemas import ACQ_ORDER_EXTRACTS
 from cohortflow.sources import source_partitions, tables
@@ -39,6 +39,19 @@ def test_fact_of_a_large_table_is_dealt_by_its_size(spark, sf0001, small_partiti
     assert rows(monthly.kpi_cube(plain)) == rows(monthly.kpi_cube(dealt, n))
 
 
+def test_months_of_a_large_table_are_made_after_customers_are_dealt(spark):
+    # A made-up busy account with many periods over the same two months.
+    busy = [(1, date(2024, 1, 1 + d % 28), date(2024, 2, 1 + d % 20)) for d in range(500)]
+    others = [(c, date(2024, 1, 5), date(2024, 1 + c % 12, 5)) for c in range(2, 40)] + [(None, date(2024, 3, 1), date(2024, 3, 2))]
+    periods = spark.createDataFrame(busy + others, "customer_id bigint, from_date date, to_date date")
+    assert activity.month_spans(periods, 13).where("customer_id = 1").count() == 1
+    dealt = retention.customer_months(periods, 13)
+    above_explode = plan(dealt).split("Generate explode")[0]
+    assert "Exchange" not in above_explode
+    assert rows(dealt) == rows(retention.customer_months(periods))
+    assert rows(activity.customer_activity_monthly(periods, 13)) == rows(activity.customer_activity_monthly(periods))
+
+
 def test_small_tables_are_left_to_spark(spark, sf0001):
     assert source_partitions(spark, sf0001, "raw_activity") is None
 
