@@ -103,6 +103,7 @@ def store_fact(spark: SparkSession, fact: DataFrame, run: str):
         "activity_month",
         ("cohort_month", *SEGMENT),
         schema=FCT_CUSTOMER_RETENTION,
+        derived=retention.cohort_columns(),
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortflow.sources.storage import StoredTable, path_exists
@@ -55,10 +55,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(value) if value and value.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def layout(df: DataFrame, month_col: str, cluster_by: Sequence[str], writers: int | None) -> DataFrame:
-    """Rows arranged for a month-partitioned write (see the module notes)."""
-    spread = df.hint("rebalance", month_col) if writers is None else df.repartition(writers, month_col)
-    return spread.sortWithinPartitions(month_col, *cluster_by)
+def layout(
+    df: DataFrame, month_col: str, cluster_by: Sequence[str], writers: int | None, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Rows arranged for a month-partitioned write (see the module notes).
+
+    ``derived`` columns follow from the others and are computed after the rows have moved.
+    """
+    moved = df.drop(*derived) if derived else df
+    moved = moved.hint("rebalance", month_col) if writers is None else moved.repartition(writers, month_col)
+    if derived:
+        moved = moved.withColumns({name: column.cast(df.schema[name].dataType) for name, column in derived.items()}).select(*df.columns)
+    return moved.sortWithinPartitions(month_col, *cluster_by)
 
 
 def write_clustered(
@@ -70,14 +78,16 @@ def write_clustered(
     name: str | None = None,
     schema: T.StructType | None = None,
     writers: int | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> StoredTable:
     """Replace the table at ``target``: partitioned by month, sorted by ``cluster_by`` in files.
 
     ``writers`` None rebalances by size (large tables); a number hashes months
-    over that many tasks (small tables with many months).
+    over that many tasks (small tables with many months). ``derived`` gives columns that
+    follow from the others, which then need not be moved.
     """
     df = _conform(df, schema)
-    layout(df, month_col, cluster_by, writers).write.mode("overwrite").partitionBy(month_col).parquet(target)
+    layout(df, month_col, cluster_by, writers, derived).write.mode("overwrite").partitionBy(month_col).parquet(target)
     return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, (month_col,), True)
 
 

@@ -10,7 +10,8 @@ from pyspark.ml import Pipeline
 from cohortflow.operators import activity, dimension, history, lifecycle, models, monthly, retention
 from cohortflow.plans import marts
 from cohortflow.schemas import ACQ_ORDER_EXTRACTS
-from cohortflow.sources import source_partitions, tables
+from cohortflow.sources import new_run_dir, source_partitions, tables
+from cohortflow.sources.sinks import layout
 
 
 @pytest.fixture()
@@ -52,6 +53,15 @@ def test_months_of_a_large_table_are_made_after_customers_are_dealt(spark):
     assert rows(activity.customer_activity_monthly(periods, 13)) == rows(activity.customer_activity_monthly(periods))
 
 
+def test_stored_fact_moves_no_columns_that_follow_from_others(spark, sf0001):
+    fact = marts.build_fact(spark, sf0001)
+    arranged = layout(fact, "activity_month", (), None, retention.cohort_columns())
+    moved = arranged._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
+    assert "AS cohort_year" not in moved and "AS months_since_cohort" not in moved
+    assert arranged.schema == fact.schema
+    assert rows(marts.store_fact(spark, fact, new_run_dir(spark, "fact")).read(spark)) == rows(fact)
+
+
 def test_small_tables_are_left_to_spark(spark, sf0001):
     assert source_partitions(spark, sf0001, "raw_activity") is None
 
