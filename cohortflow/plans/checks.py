@@ -87,7 +87,7 @@ def check_one_group_per_customer(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _metrics(st: Staged) -> DataFrame:
-    dim = dimension.dim_customers(st.customers, st.acq_orders)
+    dim = dimension.dim_customers(st.customers, st.acq_orders, st.partitions)
     return monthly.monthly_metrics(retention.customer_retention_fact(st.activity, dim, st.partitions))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from cohortflow.operators import activity, dimension, history, lifecycle, models, monthly, retention
-from cohortflow.plans import marts
+from cohortflow.plans import checks, marts
 from cohortflow.schemas import ACQ_ORDER_EXTRACTS
 from cohortflow.sources import new_run_dir, source_partitions, tables
 from cohortflow.sources.sinks import layout
@@ -62,6 +62,16 @@ def test_stored_fact_moves_no_columns_that_follow_from_others(spark, sf0001):
     assert rows(marts.store_fact(spark, fact, new_run_dir(spark, "fact")).read(spark)) == rows(fact)
 
 
+def test_reports_and_checks_of_large_tables_have_the_same_rows(spark, sf0001, monkeypatch):
+    jobs = (checks.check_retained_bound, checks.check_active_components)
+    plain = [rows(job(spark, sf0001)) for job in jobs]
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 2048)
+    for job, expected in zip(jobs, plain):
+        dealt = job(spark, sf0001)
+        assert "REPARTITION_BY_NUM" in plan(dealt)
+        assert rows(dealt) == expected
+
+
 def test_small_tables_are_left_to_spark(spark, sf0001):
     assert source_partitions(spark, sf0001, "raw_activity") is None
 
