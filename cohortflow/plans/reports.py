@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
-from cohortflow.functions import months_since
+from cohortflow.functions import months_since, spread
 from cohortflow.operators import dimension, lifecycle, master_data, monthly, nowcast, reports, retention, staging, tenure
-from cohortflow.operators.activity import expand_months
+from cohortflow.operators.activity import expand_months, month_spans
 from cohortflow.plans.marts import FACT_SOURCES, fact_by_customer, stage_all, stored_mart
 from cohortflow.schemas import KPI_CUBE
 from cohortflow.sources import new_run_dir, read_source, source_partitions, source_version
@@ -144,16 +144,17 @@ def monthly_metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     beside the first of all; both versions of the metrics come from there.
     """
     loaded_in_time = F.col("loaded_at") < F.lit(RESTATEMENT_CUTOFF).cast("timestamp")
-    months = expand_months(_with_load_time(spark, data_dir), "from_date", "loaded_at").groupBy("customer_id", "activity_month")
+    st = stage_all(spark, data_dir)
+    periods = _with_load_time(spark, data_dir).withColumn("known_from_date", F.when(loaded_in_time, F.col("from_date")))
+    spans = month_spans(periods, st.partitions, "known_from_date")
+    months = expand_months(spans, "from_date", "known_from_date").groupBy("customer_id", "activity_month")
     run = new_run_dir(spark, "monthly_metrics_restatement")
     stored = write_table(
-        months.agg(
-            F.min("from_date").alias("month_first_start"), F.min(F.when(loaded_in_time, F.col("from_date"))).alias("known_first_start")
-        ),
+        months.agg(F.min("from_date").alias("month_first_start"), F.min("known_from_date").alias("known_first_start")),
         f"{run}/customer_months",
     ).read(spark)
-    st = stage_all(spark, data_dir)
-    segments = dimension.segment_copies(st.customers, st.acq_orders)
+    segments = dimension.segment_copies(st.customers, st.acq_orders, st.partitions)
+    stored = spread(stored, st.partitions, "customer_id")
     known = stored.where("known_first_start IS NOT NULL").withColumn("month_first_start", F.col("known_first_start"))
     over = F.col("activity_month") < F.to_date(F.lit(RESTATEMENT_CUTOFF[:10]))
     published, current = (monthly.monthly_metrics(retention.label_months(m, segments, st.partitions)).where(over) for m in (known, stored))
