@@ -143,14 +143,15 @@ def group_change_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def group_trend(months: DataFrame, history: DataFrame) -> DataFrame:
+def group_trend(months: DataFrame, history: DataFrame, partitions: int | None = None) -> DataFrame:
     """Active customers per month and group, as recorded by the month's end and as grouped today.
 
     A month before a customer's first version counts under that version's group. The few versions
-    of a customer travel as one list, so months are never multiplied by them.
+    of a customer travel as one list, so months are never multiplied by them. ``partitions`` is the
+    number of tasks that ``months`` are dealt into by customer, if they are.
     """
     version = F.struct("valid_from", "valid_to", F.col(VALUE).alias("group"))
-    versions = history.groupBy(KEY).agg(F.sort_array(F.collect_list(version)).alias("versions"))
+    versions = spread(history.select(KEY, VALUE, "valid_from", "valid_to"), partitions, KEY).groupBy(KEY).agg(F.sort_array(F.collect_list(version)).alias("versions"))
     month_end = utc_midnight(F.add_months("activity_month", 1))
     then = F.filter("versions", lambda v: (v["valid_from"] < month_end) & (v["valid_to"].isNull() | (v["valid_to"] >= month_end)))
     now = F.filter("versions", lambda v: v["valid_to"].isNull())

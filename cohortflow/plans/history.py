@@ -164,4 +164,5 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_trend_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly active customers per business group, as recorded at the time and as grouped today."""
-    return history.group_trend(customer_activity_monthly(stage_all(spark, data_dir).activity), stored_history(spark, data_dir))
+    st = stage_all(spark, data_dir)
+    return history.group_trend(customer_activity_monthly(st.activity, st.partitions), stored_history(spark, data_dir), st.partitions)

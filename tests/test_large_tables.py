@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline
 
 from cohortflow.operators import activity, dimension, history, lifecycle, models, monthly, retention
 from cohortflow.plans import checks, marts, reports
+from cohortflow.plans import history as history_jobs
 from cohortflow.schemas import ACQ_ORDER_EXTRACTS
 from cohortflow.sources import new_run_dir, source_partitions, tables
 from cohortflow.sources.sinks import layout
@@ -63,7 +64,7 @@ def test_stored_fact_moves_no_columns_that_follow_from_others(spark, sf0001):
 
 
 def test_reports_and_checks_of_large_tables_have_the_same_rows(spark, sf0001, monkeypatch):
-    jobs = (reports.monthly_metrics_restatement, checks.check_retained_bound, checks.check_active_components)
+    jobs = (reports.monthly_metrics_restatement, history_jobs.group_trend_as_recorded, checks.check_retained_bound, checks.check_active_components)
     plain = [rows(job(spark, sf0001)) for job in jobs]
     monkeypatch.setattr(tables, "PARTITION_BYTES", 2048)
     for job, expected in zip(jobs, plain):
