@@ -25,7 +25,7 @@ from cohortflow.plans.concurrency import run_together
 from cohortflow.plans.marts import stage_all
 from cohortflow.schemas import SCD_ACQ_ORDERS
 from cohortflow.sources import new_run_dir, read_source, source_partitions, source_version
-from cohortflow.sources.sinks import is_built_from
+from cohortflow.sources.sinks import is_built_from, write_table
 from cohortflow.sources.storage import path_exists
 
 LOG_SCHEMA = T.StructType(
@@ -113,12 +113,11 @@ def advance_snapshot(spark: SparkSession, store: SnapshotStore, extracts: DataFr
     for t in extract_times(extracts):
         if last is not None and t <= last:
             continue
-        observations = history.batch_observations(extracts.where(F.col(history.TIME) == F.lit(t))).persist()
-        try:
-            versions = history.apply_observations(store.latest(spark, only_open=True), history.usable_from(observations), partitions)
-            store.commit(spark, t, versions, history.conflicts_from(observations))
-        finally:
-            observations.unpersist()
+        # Stored, not cached: a cached table keeps every shuffle partition, and each would then write a file for every other.
+        observed = history.batch_observations(extracts.where(F.col(history.TIME) == F.lit(t)))
+        observations = write_table(observed, f"{store.root}/observations-{uuid.uuid4().hex[:12]}").read(spark)
+        versions = history.apply_observations(store.latest(spark, only_open=True), history.usable_from(observations), partitions)
+        store.commit(spark, t, versions, history.conflicts_from(observations))
         last = t
     return store.latest(spark)
 

@@ -89,3 +89,22 @@ def test_derived_views(spark, extracts):
     listing = history.snapshot_history(h).collect()
     assert [(r.customer_id, r.valid_from) for r in listing][:3] == [(1, T1), (2, T3), (2, T2)]
     assert all(r.is_closed == (r.valid_to is not None) for r in listing)
+
+
+def test_observations_of_a_small_extract_take_few_tasks(spark, monkeypatch):
+    used, apply = [], history.apply_observations
+
+    def noting(stored, usable, partitions=None):
+        used.append(usable.rdd.getNumPartitions())
+        return apply(stored, usable, partitions)
+
+    monkeypatch.setattr(history, "apply_observations", noting)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        extracts = spark.createDataFrame([(c, "a", T1) for c in range(200)], ACQ_ORDER_EXTRACTS)
+        got = advance_snapshot(spark, SnapshotStore(new_run_dir(spark, "few_tasks")), extracts)
+        assert got.count() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(used) < 60
