@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 from cohortflow.sources.storage import StoredTable, path_exists
 
+#: Most rows of one file. A fact row takes only a few bytes in a file, so a task that reads a
+#: usual share of bytes would otherwise get more rows than it can hold when it deals them out.
+ROWS_PER_FILE = 250_000
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under ``name`` without storing it."""
@@ -87,7 +91,8 @@ def write_clustered(
     follow from the others, which then need not be moved.
     """
     df = _conform(df, schema)
-    layout(df, month_col, cluster_by, writers, derived).write.mode("overwrite").partitionBy(month_col).parquet(target)
+    writer = layout(df, month_col, cluster_by, writers, derived).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.partitionBy(month_col).parquet(target)
     return StoredTable(name or target.rsplit("/", 1)[-1], target, schema or df.schema, (month_col,), True)
 
 
@@ -129,7 +134,7 @@ def publish_table(
         df = layout(df, partition_by[0], sort_by, writers)
     elif partition_by:
         df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -12,7 +12,7 @@ from cohortflow.operators import dimension, retention, staging
 from cohortflow.plans import publishing
 from cohortflow.plans.marts import stage_all, store_fact
 from cohortflow.schemas import RAW_ACTIVITY
-from cohortflow.sources import new_run_dir, read_source
+from cohortflow.sources import new_run_dir, read_source, sinks
 from cohortflow.sources.catalog import table_stats
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.sinks import publish_table, write_clustered
@@ -35,6 +35,14 @@ def test_clustered_write_partitions_and_sorts(spark):
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_large_months_are_stored_in_several_files(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    df = spark.range(25).selectExpr("DATE '2024-01-01' AS month", "id")
+    stored = write_clustered(df, f"{new_run_dir(spark, 'files')}/t", "month", ("id",), writers=1)
+    per_file = stored.read(spark).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [5, 10, 10]
+
+
 def test_publish_table_keeps_comments(spark):
     run = new_run_dir(spark, "test_publish")
     df = spark.createDataFrame([(date(2024, 1, 1), 1)], "m date, n long")
