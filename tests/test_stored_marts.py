@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators import monthly, retention
-from cohortflow.plans import checks, history, marts, reports
+from cohortflow.plans import checks, history, marts, models, reports
 from cohortflow.schemas import SOURCE_SCHEMAS
 from cohortflow.sources import new_run_dir, read_source
 
@@ -148,3 +148,12 @@ def test_an_extract_leaves_closed_versions_untouched(spark, sf0001):
     assert before and before.items() < after.items()
     replayed = history.history.apply_batches(history.history.empty_history(spark), extracts)
     assert values(whole) == values(replayed)
+
+
+def test_forecast_needs_no_stored_fact(spark, tables, monkeypatch):
+    with monkeypatch.context() as m:
+        m.setattr(marts, "is_built_from", lambda *_: False)
+        m.setattr(marts, "store_fact", lambda *_: pytest.fail("the fact was stored for a single count"))
+        planned = values(models.active_customers_forecast(spark, tables))
+    marts.customer_retention_fact(spark, tables)
+    assert planned and planned == values(models.active_customers_forecast(spark, tables))
