@@ -22,7 +22,13 @@ CURVE_KEYS = ("cohort_month", *SEGMENT, "months_since_cohort")
 
 
 def cohort_period_counts(fact: DataFrame) -> DataFrame:
-    """Distinct active, retained and reactivated customers per cohort, segment and age."""
+    """Distinct active, retained and reactivated customers per cohort, segment and age.
+
+    ``fact`` may be given already counted by ``monthly.count_by_cohort``.
+    """
+    if "active_customers" in fact.columns:
+        counts = ("active_customers", "retained_customers", "reactivated_customers")
+        return fact.groupBy(*CURVE_KEYS).agg(*[F.sum(c).alias(c) for c in counts])
     per_customer = fact.groupBy(*CURVE_KEYS, "customer_id").agg(
         F.max("is_retained_from_previous_month").alias("retained"),
         F.max("is_reactivation").alias("reactivated"),

@@ -22,6 +22,7 @@ from cohortflow.schemas import FCT_MONTHLY_METRICS, KPI_CUBE, SEGMENT
 
 MONTH_KEYS = ("activity_month", *SEGMENT)
 FLAGS = ("is_cohort_month", "is_retained_from_previous_month", "is_reactivation")
+COUNTS = ("active_customers", "new_customers", "retained_customers", "reactivated_customers")
 
 #: Levels of the dashboard's table, with the segment columns of each.
 CUBE_LEVELS = {
@@ -32,9 +33,26 @@ CUBE_LEVELS = {
 }
 
 
+def count_by_cohort(fact: DataFrame) -> DataFrame:
+    """Distinct customers per month, segment and cohort, from which both marts can be made.
+
+    A customer belongs to one cohort, so these counts add up to those of a month and segment.
+    """
+    return _count_customers(fact, (*MONTH_KEYS, "cohort_month", "months_since_cohort"))
+
+
 def monthly_counts(fact: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
-    """Distinct active, new, retained and reactivated customers per month and segment."""
+    """Distinct active, new, retained and reactivated customers per month and segment.
+
+    ``fact`` may be given already counted by ``count_by_cohort``, for the whole ``SEGMENT`` only.
+    """
     keys = ("activity_month", *segment)
+    if tuple(segment) == SEGMENT and "active_customers" in fact.columns:
+        return fact.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return _count_customers(fact, keys)
+
+
+def _count_customers(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_customer = fact.groupBy(*keys, "customer_id").agg(
         F.max("is_cohort_month").alias("new"),
         F.max("is_retained_from_previous_month").alias("retained"),

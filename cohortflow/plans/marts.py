@@ -26,6 +26,7 @@ from cohortflow.sources.sinks import (
     register_table,
     shuffle_partitions,
     write_clustered,
+    write_table,
 )
 from cohortflow.sources.storage import StoredTable
 
@@ -131,6 +132,23 @@ def store_monthly_metrics(spark: SparkSession, mart: DataFrame, run: str):
     )
 
 
+def counted_fact(spark: SparkSession, fact: StoredTable, partitions: int | None, run: str) -> DataFrame:
+    """The stored fact's customers, dealt out and counted once for both marts."""
+    by_customer = spread(fact.read(spark), partitions, "customer_id")
+    return write_table(monthly.count_by_cohort(by_customer), f"{run}/customer_counts").read(spark)
+
+
+def store_marts(spark: SparkSession, fact: StoredTable, partitions: int | None, run: str) -> list[StoredTable]:
+    """Write the cohort and the monthly mart from the stored fact."""
+    counts = counted_fact(spark, fact, partitions, run)
+    return run_together(
+        [
+            lambda: store_cohort_retention(spark, cohorts.cohort_retention(counts), run),
+            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(counts), run),
+        ]
+    )
+
+
 FACT_SOURCES = ("raw_activity", "raw_customers", "raw_acq_orders")
 
 
@@ -201,13 +219,7 @@ def retention_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dim_df = dim.read(spark)
     fact = store_fact(spark, retention.customer_retention_fact(st.activity, dim_df, st.partitions), run)
-    by_customer = spread(fact.read(spark), st.partitions, "customer_id")
-    cohort, month = run_together(
-        [
-            lambda: store_cohort_retention(spark, cohorts.cohort_retention(by_customer), run),
-            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(by_customer), run),
-        ]
-    )
+    cohort, month = store_marts(spark, fact, st.partitions, run)
     for mart in (fact, cohort, month):
         _named(spark, mart, version)
     counts = [

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.docs import COLUMN_DOCS, TABLE_DOCS
-from cohortflow.functions import spread
 from cohortflow.operators import cohorts, dimension, monthly, retention
 from cohortflow.plans.concurrency import run_together
 from cohortflow.plans.marts import (
     build_fact,
+    counted_fact,
     stage_all,
-    store_cohort_retention,
     store_fact,
-    store_monthly_metrics,
+    store_marts,
 )
 from cohortflow.schemas import (
     FCT_COHORT_RETENTION,
@@ -67,13 +66,7 @@ def expire_partitions(spark: SparkSession, stored: StoredTable, days: int, as_of
 def build_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, StoredTable]:
     """Store the fact, then both marts from the stored fact."""
     fact = store_fact(spark, build_fact(spark, data_dir), run)
-    fact_df = spread(fact.read(spark), source_partitions(spark, data_dir, "raw_activity"), "customer_id")
-    cohort, month = run_together(
-        [
-            lambda: store_cohort_retention(spark, cohorts.cohort_retention(fact_df), run),
-            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(fact_df), run),
-        ]
-    )
+    cohort, month = store_marts(spark, fact, source_partitions(spark, data_dir, "raw_activity"), run)
     return {"fct_customer_retention": fact, "fct_cohort_retention": cohort, "fct_monthly_metrics": month}
 
 
@@ -114,7 +107,7 @@ def publish_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Sto
         column_comments=COLUMN_DOCS["fct_customer_retention"],
         table_comment=TABLE_DOCS["fct_customer_retention"],
     )
-    stored_fact = spread(out["fct_customer_retention"].read(spark), source_partitions(spark, data_dir, "raw_activity"), "customer_id")
+    counts = counted_fact(spark, out["fct_customer_retention"], source_partitions(spark, data_dir, "raw_activity"), run)
 
     def publish(name: str, mart: DataFrame) -> StoredTable:
         schema, month, cluster = MART_LAYOUT[name]
@@ -133,8 +126,8 @@ def publish_marts(spark: SparkSession, data_dir: str, run: str) -> dict[str, Sto
 
     cohort, month_mart = run_together(
         [
-            lambda: publish("fct_cohort_retention", cohorts.cohort_retention(stored_fact)),
-            lambda: publish("fct_monthly_metrics", monthly.monthly_metrics(stored_fact)),
+            lambda: publish("fct_cohort_retention", cohorts.cohort_retention(counts)),
+            lambda: publish("fct_monthly_metrics", monthly.monthly_metrics(counts)),
         ]
     )
     out["fct_cohort_retention"] = cohort
@@ -193,13 +186,7 @@ def apply_activity_increment(
     current = stored_fact.read(spark)
     kept = current.join(affected, current["customer_id"].eqNullSafe(affected["__affected_id"]), "left_anti")
     merged = store_fact(spark, kept.unionByName(recomputed.select(*current.columns)), run)
-    merged_df = spread(merged.read(spark), st.partitions, "customer_id")
-    cohort, month = run_together(
-        [
-            lambda: store_cohort_retention(spark, cohorts.cohort_retention(merged_df), run),
-            lambda: store_monthly_metrics(spark, monthly.monthly_metrics(merged_df), run),
-        ]
-    )
+    cohort, month = store_marts(spark, merged, st.partitions, run)
     return {"fct_customer_retention": merged, "fct_cohort_retention": cohort, "fct_monthly_metrics": month}
 
 

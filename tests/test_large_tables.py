@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.ml import Pipeline
 
-from cohortflow.operators import activity, dimension, history, lifecycle, models, monthly, retention
+from cohortflow.operators import activity, cohorts, dimension, history, lifecycle, models, monthly, retention
 from cohortflow.plans import checks, marts, reports
 from cohortflow.plans import history as history_jobs
 from cohortflow.schemas import ACQ_ORDER_EXTRACTS
@@ -102,3 +102,20 @@ def test_history_moves_no_version_ids(spark):
     dealt = history.apply_observations(before, history.usable_observations(second), 13)
     assert "customer_id" in plan(dealt) and "13), REPARTITION_BY_NUM" in plan(dealt)
     assert rows(dealt) == rows(history.apply_batches(before, second))
+
+
+def test_months_of_a_large_table_are_not_removed_again_once_made(spark):
+    # Made-up periods that overlap, contain each other, touch and leave gaps.
+    months = [(1, 1, 3), (1, 2, 2), (1, 2, 6), (1, 9, 9), (1, 10, 12), (2, 5, 5), (None, 3, 4), (None, 1, 3)]
+    periods = spark.createDataFrame([(c, date(2024, a, 7), date(2024, b, 9)) for c, a, b in months], "customer_id bigint, from_date date, to_date date")
+    dealt = retention.customer_months(periods, 13)
+    assert "Aggregate" not in plan(dealt).split("Generate explode")[0]
+    assert rows(dealt) == rows(retention.customer_months(periods))
+
+
+def test_both_marts_come_from_one_count_of_customers(spark, sf0001):
+    fact = marts.build_fact(spark, sf0001)
+    counts = monthly.count_by_cohort(fact)
+    assert "customer_id" not in counts.columns
+    assert rows(monthly.monthly_metrics(counts)) == rows(monthly.monthly_metrics(fact))
+    assert rows(cohorts.cohort_retention(counts)) == rows(cohorts.cohort_retention(fact))
